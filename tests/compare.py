@@ -1,0 +1,43 @@
+"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+
+def _norm(v, digits):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, digits) + 0.0
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    return v
+
+
+def rows_of_spark(df, digits=6):
+    cols = df.columns
+    return cols, sorted((tuple(_norm(r[c], digits) for c in cols) for r in df.collect()), key=repr)
+
+
+def rows_of_duck(con, sql, cols, digits=6):
+    rel = con.sql(sql)
+    names = rel.columns
+    out = []
+    for r in rel.fetchall():
+        d = dict(zip(names, r))
+        out.append(tuple(_norm(d[c], digits) for c in cols))
+    return sorted(out, key=repr)
+
+
+def assert_same(df, con, sql, digits=6):
+    cols, got = rows_of_spark(df, digits)
+    want = rows_of_duck(con, sql, cols, digits)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"

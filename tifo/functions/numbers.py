@@ -18,7 +18,7 @@ def plain_int(c: Column | str) -> Column:
     """The integer spelled in plain digits by the stripped text, else null
     ('12.3K', '1,234', 'not available' and overflowing numbers are null)."""
     s = strip_ws(c)
-    return F.when(s.rlike("^[0-9]+$"), F.try_cast(s, "bigint"))
+    return F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint"))
 
 
 def zero_if_null(c: Column | str) -> Column:
@@ -30,7 +30,7 @@ def safe_num(df_columns: list[str], name: str, default=0) -> Column:
     default stands in for junk, null, NaN and a missing column."""
     if name not in df_columns:
         return F.lit(default)
-    v = F.try_cast(F.col(name).cast("string"), "double")
+    v = F.col(name).cast("string").try_cast("double")
     return F.coalesce(nan_to_null(v), F.lit(default))
 
 

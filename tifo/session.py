@@ -37,3 +37,20 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder")
     return os.path.join(base.rstrip("/"), "tifo", *parts)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make DataFrame.checkpoint() write under spark.checkpoint.dir.
+
+    The folder is the cluster's shared checkpoint location, read from the
+    session; the SparkContext is pointed at it when it has no folder yet.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir()

@@ -75,13 +75,16 @@ def merge_followers(profiles: DataFrame, aliases: dict[str, str] | None = None)
     """Follower sums per canonical club and source of a flat competitor
     export: spelling variants of a club merge; unreadable counts add 0;
     rows without club or source are dropped.  Copies of a profile_id count
-    once."""
+    once; a table without profile ids is taken as already free of copies."""
+    ids = ["profile_id"] if "profile_id" in profiles.columns else []
     rows = profiles.select(
-        "profile_id",
+        *ids,
         canonical_club("club", aliases).alias("club"),
         canonical_platform("source").alias("source"),
         F.coalesce(plain_int("followers"), F.lit(0)).alias("followers"),
-    ).dropDuplicates()
+    )
+    if ids:
+        rows = rows.dropDuplicates()
     return (
         rows.where(F.col("club").isNotNull() & F.col("source").isNotNull())
         .groupBy("club", "source")

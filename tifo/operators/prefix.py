@@ -1,0 +1,43 @@
+"""Running totals over ordered rows without a single-task window.
+
+A running total over a whole file (or table) in Spark's window functions
+needs every row of the partition in one task.  Here the rows are cut into
+chunks of consecutive positions; each chunk gets its running total in its
+own task, and the chunk totals (one row per chunk, far fewer than rows) give
+each chunk's offset.  A file of any length is thus spread over many tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Consecutive positions per chunk.
+CHUNK_ROWS = 1 << 16
+
+
+def with_running_sum(
+    df: DataFrame,
+    by: Sequence[str],
+    order: str,
+    value: str,
+    out: str,
+    inclusive: bool = True,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Add `out`, the sum of `value` over the rows of the same `by` group up
+    to this row in `order` (an integer position), this row included or not."""
+    by = list(by)
+    chunked = df.withColumn("_chunk", F.floor(F.col(order) / chunk_rows))
+    upper = 0 if inclusive else -1
+    inner = Window.partitionBy(*by, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
+    chunked = chunked.withColumn("_in_chunk", F.coalesce(F.sum(value).over(inner), F.lit(0)))
+    totals = chunked.groupBy(*by, "_chunk").agg(F.sum(value).alias("_chunk_total"))
+    before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *by, "_chunk", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset")
+    )
+    out_df = chunked.join(offsets, [*by, "_chunk"])
+    return out_df.withColumn(out, F.col("_offset") + F.col("_in_chunk")).drop("_chunk", "_in_chunk", "_offset")

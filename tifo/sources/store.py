@@ -84,4 +84,10 @@ def read_parts(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     parts = _committed_parts(spark, table_dir, "load-")
     if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*parts)
+    # Each load is its own root (it may be partitioned inside), so the loads
+    # are read one by one and unioned.
+    out = None
+    for p in parts:
+        part = spark.read.schema(schema).option("basePath", p).parquet(p)
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -98,25 +98,15 @@ def rank_index(
     return out.withColumn("player_index", index).drop(*keys)
 
 
-def player_index(
-    mentions: DataFrame,
-    posts: DataFrame,
-    by: Sequence[str] = (),
-    approximate: bool = False,
-) -> DataFrame:
-    """The index over cleaned mentions and unified posts.
-
-    `mentions` has side, topic and pos_pct (plus the `by` columns); `posts`
-    has likes, num_comments and num_shares (plus the `by` columns).  Topic
-    mentions are social plus news rows; sentiment is the 2:1 blend of the
-    positive sides; the pool is likes + comments + shares.
-    """
+def index_from_stats(stats: DataFrame, pool: DataFrame, by: Sequence[str] = (), approximate: bool = False) -> DataFrame:
+    """The index from per-topic side statistics (mentions_social,
+    mentions_news, pos_social, pos_news) and the engagement pool (one row
+    per group, column `pool`).  Topic mentions are social plus news rows;
+    sentiment is the 2:1 blend of the positive sides."""
     by = list(by)
-    stats = topic_stats(mentions, by)
     stats = stats.withColumn(
         "mentions", F.col("mentions_social") + F.col("mentions_news")
     ).withColumn("pos_sentiment", blend_sentiment("pos_social", "pos_news"))
-    pool = engagement_pool(posts, _post_engagement(True), by)
     stats = _share_of_pool(stats, pool, by)
     ranked = rank_index(stats, by, approximate=approximate)
     return ranked.select(
@@ -133,6 +123,23 @@ def player_index(
     )
 
 
+def player_index(
+    mentions: DataFrame,
+    posts: DataFrame,
+    by: Sequence[str] = (),
+    approximate: bool = False,
+) -> DataFrame:
+    """The index over cleaned mentions and unified posts.
+
+    `mentions` has side, topic and pos_pct (plus the `by` columns); `posts`
+    has likes, num_comments and num_shares (plus the `by` columns); the
+    pool is likes + comments + shares.
+    """
+    stats = topic_stats(mentions, by)
+    pool = engagement_pool(posts, _post_engagement(True), by)
+    return index_from_stats(stats, pool, by, approximate)
+
+
 def player_index_simple(mentions: DataFrame, overview_posts: DataFrame) -> DataFrame:
     """The simpler index variant.
 

@@ -27,6 +27,7 @@ CARRIED_COLUMNS = {
     "facebook_posts": ("likes", "num_comments", "num_shares", "views", "date_posted"),
     "tiktok_posts": (),
     "youtube_posts": (),
+    "socials_overview": ("likes", "num_comments", "num_shares", "date_posted"),
 }
 
 # How a common column is derived where the export does not carry it.

@@ -98,3 +98,17 @@ def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         rows, cols = write_csv_report(df, f"{out_dir.rstrip('/')}/{name}")
         written.append((name, rows, cols))
     return spark.createDataFrame(written, "report string, rows bigint, columns int")
+
+
+# Feed freshness, stated in SQL.
+DATA_FRESHNESS_SQL = """
+WITH f AS (
+  SELECT 'social_topics' AS feed, max(ingested_at) AS last_updated FROM social_topics
+  UNION ALL SELECT 'news_topics', max(ingested_at) FROM news_topics
+  UNION ALL SELECT 'match_pages', max(fetched_at) FROM match_pages
+)
+SELECT feed, last_updated,
+       CASE WHEN last_updated IS NULL THEN 'No data files found'
+            ELSE 'Last updated: ' || strftime(last_updated, '%Y-%m-%d %H:%M') END AS label
+FROM f
+"""

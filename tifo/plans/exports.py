@@ -90,3 +90,31 @@ def clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     the shared checkpoint location; one status row per file."""
     out_dir = shared_dir(spark, "tables", "clean_exports", store._new_part_name("run-"))
     return clean_export_files(spark, read_table(spark, data_dir, "export_lines"), out_dir)
+
+
+def _outside_quotes_count(ch: str) -> str:
+    bare = """regexp_replace(line, '"([^"]|"")*"', '', 'g')"""
+    return f"(length({bare}) - length(replace({bare}, '{ch}', '')))"
+
+
+# Delimiter sniffing, stated in SQL.
+SNIFF_DELIMITERS_SQL = f"""
+WITH h AS (
+  SELECT file_name, {_outside_quotes_count(',')} AS c1, {_outside_quotes_count(';')} AS c2,
+         {_outside_quotes_count(chr(9))} AS c3, {_outside_quotes_count('|')} AS c4
+  FROM export_lines WHERE line_no = 0
+),
+d AS (
+  SELECT file_name,
+    CASE WHEN c4 > greatest(c1, c2, c3) THEN '|'
+         WHEN c3 > greatest(c1, c2) THEN chr(9)
+         WHEN c2 > c1 THEN ';' ELSE ',' END AS delimiter,
+    c1, c2, c3, c4
+  FROM h
+)
+SELECT l.file_name, d.delimiter,
+  CAST(CASE d.delimiter WHEN ',' THEN c1 WHEN ';' THEN c2 WHEN '|' THEN c4 ELSE c3 END + 1 AS INTEGER) AS header_fields,
+  l.data_lines
+FROM (SELECT file_name, count(*) FILTER (WHERE line_no <> 0) AS data_lines FROM export_lines GROUP BY 1) l
+LEFT JOIN d USING (file_name)
+"""

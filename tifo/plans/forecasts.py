@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tifo.operators import forecast as fc
 from tifo.operators.posts import engagement
 from tifo.plans import common
+from tifo.plans import sqltext as sq
 
 
 def topic_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +35,16 @@ def forecast_topic_mentions(spark: SparkSession, data_dir: str, periods: int = 3
 def forecast_platform_engagement(spark: SparkSession, data_dir: str, periods: int = 30) -> DataFrame:
     """Each platform's daily post engagement forecast with an 80% band."""
     return fc.forecast(platform_series(spark, data_dir), "platform", periods)
+
+
+# The forecast days of each topic, stated in SQL.
+FUTURE_FRAME_SQL = f"""
+WITH {sq.MENTIONS_CTE},
+series AS (
+  SELECT topic, CAST(date AS DATE) AS ds FROM social_m WHERE topic IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2
+),
+last AS (SELECT topic, max(ds) AS l FROM series GROUP BY 1)
+SELECT topic, ds, false AS is_future FROM series
+UNION ALL
+SELECT topic, CAST(l + to_days(CAST(i AS INTEGER)) AS DATE), true FROM last, range(1, 31) t(i)
+"""

@@ -168,3 +168,118 @@ PLAYER_INDEX_SQL = _index_sql(
   FROM posts
 )""",
 )
+
+_BLEND = """CASE WHEN (CASE WHEN pos_social > 0 THEN 2 ELSE 0 END) + (CASE WHEN pos_news > 0 THEN 1 ELSE 0 END) > 0
+              THEN (2 * pos_social + pos_news)
+                   / ((CASE WHEN pos_social > 0 THEN 2 ELSE 0 END) + (CASE WHEN pos_news > 0 THEN 1 ELSE 0 END))
+              ELSE 0 END"""
+
+
+def _grouped_stats(source: str, key: str) -> str:
+    return f"""
+  SELECT {key}, topic AS player, mentions_social, mentions_news, pos_social, pos_news,
+         mentions_social + mentions_news AS mentions, {_BLEND} AS pos_sentiment
+  FROM (
+    SELECT {key}, topic,
+      count(*) FILTER (WHERE side = 'social') AS mentions_social,
+      count(*) FILTER (WHERE side = 'news') AS mentions_news,
+      coalesce(avg(pos_pct) FILTER (WHERE side = 'social'), 0) AS pos_social,
+      coalesce(avg(pos_pct) FILTER (WHERE side = 'news'), 0) AS pos_news
+    FROM {source} WHERE topic IS NOT NULL GROUP BY {key}, topic
+  ) g"""
+
+
+# The simpler index variant, stated in SQL.
+PLAYER_INDEX_SIMPLE_SQL = f"""
+WITH {sq.MENTIONS_CTE},
+overview AS (
+  SELECT DISTINCT ON (post_id) likes, num_comments FROM post_exports WHERE dataset = 'socials_overview'
+),
+stats AS (
+  SELECT topic AS player, count(*) FILTER (WHERE side = 'social') AS mentions,
+         (coalesce(avg(pos_pct) FILTER (WHERE side = 'social'), 0)
+          + coalesce(avg(pos_pct) FILTER (WHERE side = 'news'), 0)) / 2 AS pos_sentiment
+  FROM mentions WHERE topic IS NOT NULL GROUP BY topic
+),
+shared AS (
+  SELECT *, coalesce(CAST(mentions AS DOUBLE) / nullif((SELECT sum(mentions) FROM stats), 0)
+                     * (SELECT CAST(sum(coalesce(likes, 0) + coalesce(num_comments, 0)) AS DOUBLE) FROM overview), 0)
+            AS engagement
+  FROM stats
+),
+ranked AS (SELECT *, round(pos_sentiment, 9) AS k_s, round(engagement, 9) AS k_e FROM shared)
+SELECT player, mentions, pos_sentiment, engagement,
+  100 * (0.4 * {sq.avg_rank('mentions')} + 0.4 * {sq.avg_rank('k_s')} + 0.2 * {sq.avg_rank('k_e')}) AS player_index
+FROM ranked
+"""
+
+# The index of every social platform, stated in SQL.
+PLATFORM_PLAYER_INDEX_SQL = f"""
+WITH {sq.MENTIONS_CTE},
+{sq.POSTS_CTE},
+plats AS (SELECT DISTINCT platform FROM social_m WHERE platform IS NOT NULL),
+per_platform AS (
+  SELECT p.platform AS pl, m.side, m.topic, m.pos_pct
+  FROM plats p JOIN mentions m ON m.side = 'news' OR m.platform = p.platform
+),
+stats AS ({_grouped_stats('per_platform', 'pl')}),
+pool AS (
+  SELECT platform AS pl, CAST(sum(coalesce(likes, 0) + coalesce(num_comments, 0) + coalesce(num_shares, 0)) AS DOUBLE)
+         AS pool
+  FROM posts GROUP BY platform
+),
+shared AS (
+  SELECT s.*, coalesce(CAST(s.mentions AS DOUBLE) / nullif(t.total, 0) * p.pool, 0) AS engagement
+  FROM stats s LEFT JOIN (SELECT pl, sum(mentions) AS total FROM stats GROUP BY pl) t USING (pl)
+  LEFT JOIN pool p USING (pl)
+),
+ranked AS (SELECT *, round(pos_sentiment, 9) AS k_s, round(engagement, 9) AS k_e FROM shared)
+SELECT pl AS platform, player, mentions, pos_sentiment, engagement,
+  100 * (0.4 * {sq.avg_rank('mentions', 'pl')} + 0.4 * {sq.avg_rank('k_s', 'pl')}
+         + 0.2 * {sq.avg_rank('k_e', 'pl')}) AS player_index
+FROM ranked
+"""
+
+# The index of every week with mentions, stated in SQL.
+WEEKLY_PLAYER_INDEX_SQL = f"""
+WITH {sq.MENTIONS_CTE},
+{sq.POSTS_CTE},
+weekly AS (
+  SELECT CAST(date_trunc('week', date) AS DATE) AS wk, side, topic, pos_pct FROM mentions WHERE date IS NOT NULL
+),
+stats AS ({_grouped_stats('weekly', 'wk')}),
+pool AS (
+  SELECT CAST(date_trunc('week', date_posted) AS DATE) AS wk,
+         CAST(sum(coalesce(likes, 0) + coalesce(num_comments, 0) + coalesce(num_shares, 0)) AS DOUBLE) AS pool
+  FROM posts WHERE date_posted IS NOT NULL GROUP BY 1
+),
+shared AS (
+  SELECT s.*, coalesce(CAST(s.mentions AS DOUBLE) / nullif(t.total, 0) * p.pool, 0) AS engagement
+  FROM stats s LEFT JOIN (SELECT wk, sum(mentions) AS total FROM stats GROUP BY wk) t USING (wk)
+  LEFT JOIN pool p USING (wk)
+),
+ranked AS (SELECT *, round(pos_sentiment, 9) AS k_s, round(engagement, 9) AS k_e FROM shared)
+SELECT wk AS week_start, player, mentions, pos_sentiment, engagement,
+  100 * (0.4 * {sq.avg_rank('mentions', 'wk')} + 0.4 * {sq.avg_rank('k_s', 'wk')}
+         + 0.2 * {sq.avg_rank('k_e', 'wk')}) AS player_index
+FROM ranked
+"""
+
+PLAYER_LEADERBOARD_SQL = f"""
+WITH idx AS ({PLAYER_INDEX_SQL})
+SELECT CAST(place AS INTEGER) AS place, player, player_index FROM (
+  SELECT player, player_index, row_number() OVER (ORDER BY player_index DESC, player ASC) AS place FROM idx
+) WHERE place <= 10
+"""
+
+SEARCH_PLAYERS_SQL = f"""
+WITH idx AS ({PLAYER_INDEX_SQL})
+SELECT player, mentions, player_index FROM idx WHERE regexp_matches(player, 'ter ', 'i')
+"""
+
+VALUE_VS_INDEX_SQL = f"""
+WITH idx AS ({PLAYER_INDEX_SQL})
+SELECT player_id, name, position, market_value_eur, goals, assists, performance_score, player_index
+FROM players JOIN idx ON players.name = idx.player
+WHERE market_value_eur IS NOT NULL AND player_index IS NOT NULL
+"""

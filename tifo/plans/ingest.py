@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tifo.operators.mentions import MENTION_COLUMNS, clean_mentions, quarantine_reason
+from tifo.plans import sqltext as sq
 from tifo.session import shared_dir
 from tifo.sources import store
 from tifo.sources.tables import read_table
@@ -121,3 +122,13 @@ def load_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, read_table(spark, data_dir, "social_topics"), read_table(spark, data_dir, "news_topics"), table_dir
     )
     return mention_table(spark, table_dir)
+
+
+# The cleaned mention table, stated in SQL.
+LOAD_TOPIC_MENTIONS_SQL = f"""
+WITH {sq.MENTIONS_CTE}
+SELECT side, mention_id, date, topic, platform, pos_pct, neg_pct, neu_pct, ingested_at FROM mentions
+WHERE date IS NOT NULL AND topic IS NOT NULL
+  AND coalesce(pos_pct BETWEEN 0 AND 100, true) AND coalesce(neg_pct BETWEEN 0 AND 100, true)
+  AND coalesce(neu_pct BETWEEN 0 AND 100, true)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tifo.plans import common
+from tifo.plans import sqltext as sq
 from tifo.sources.tables import read_table
 
 
@@ -56,3 +57,15 @@ OUTPUT_BY_POSITION_SQL = """
 SELECT position, CAST(coalesce(sum(goals), 0) AS BIGINT) AS goals, CAST(coalesce(sum(assists), 0) AS BIGINT) AS assists
 FROM players WHERE position IS NOT NULL GROUP BY position
 """
+
+COMPARE_PLAYERS_SQL = f"""
+WITH {sq.MENTIONS_CTE},
+s AS (
+  SELECT topic, count(*) AS mentions, avg(pos_pct) AS pos_pct FROM mentions
+  WHERE topic IN ('Ruben Valkenier', 'Íñigo ter Dijkink') GROUP BY topic
+)
+SELECT player_id, name, market_value_eur, performance_score, goals, assists,
+       CAST(coalesce(s.mentions, 0) AS BIGINT) AS mentions, s.pos_pct
+FROM players LEFT JOIN s ON players.name = s.topic
+WHERE name IN ('Ruben Valkenier', 'Íñigo ter Dijkink')
+"""

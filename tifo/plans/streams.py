@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tifo.plans.ingest import mention_table
+from tifo.plans import sqltext as sq
 from tifo.plans.matches import read_match_table
 from tifo.session import shared_dir
 from tifo.sources import store
@@ -64,3 +65,15 @@ def stream_match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table, cp = _dirs(spark, "matches")
     jobs.match_upsert(spark, jobs.feed_stream(spark, data_dir, "match_pages"), table, cp).awaitTermination()
     return read_match_table(spark, table)
+
+
+# The hourly counts the stream ends with, stated in SQL.
+STREAM_HOURLY_MENTIONS_SQL = f"""
+WITH {sq.MENTIONS_CTE}
+SELECT CAST(date_trunc('hour', date) AS TIMESTAMP) AS window_start, topic, count(*) AS mentions,
+       avg(pos_pct) AS pos_pct
+FROM social_m
+WHERE date IS NOT NULL AND topic IS NOT NULL
+  AND ingested_at <= date_trunc('hour', date) + INTERVAL 1 HOUR + INTERVAL 7 DAY
+GROUP BY 1, 2
+"""

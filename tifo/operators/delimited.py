@@ -89,6 +89,13 @@ def reader_null(c: Column) -> Column:
     return F.when(~c.isin(*READER_NULL_TOKENS), c)
 
 
+def headers(lines: DataFrame, delimiter: Column | None = None) -> DataFrame:
+    """(file_name, header): the header names of each file, as written."""
+    delim = delimiter if delimiter is not None else export_delimiter()
+    recs = records(lines.where(F.col("line_no") < 64))
+    return recs.where(F.col("rec_idx") == 0).select("file_name", split_fields(F.col("record"), delim).alias("header"))
+
+
 def parse_rows(lines: DataFrame, delimiter: Column | None = None) -> DataFrame:
     """Data records of each export file as text fields, as a delimited-file
     reader gives them.

@@ -66,15 +66,11 @@ def clean_export_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> D
     status_dir = f"{out_dir.rstrip('/')}/_status"
     done = {r.file_name for r in store.read_parts(spark, status_dir, STATUS_SCHEMA).select("file_name").collect()}
     # One row per file: the file list and headers are metadata, not data.
-    headers = parsed.select("file_name", "header").distinct().collect()
-    all_files = [r.file_name for r in lines.select("file_name").distinct().collect()]
-    header_of = {r.file_name: list(r.header) for r in headers}
-    for name in sorted(set(all_files) - done):
+    header_of = {r.file_name: list(r.header) for r in dl.headers(lines).collect()}
+    for name in sorted(set(header_of) - done):
         dataset = re.sub(r"\.csv$", "", name.rsplit("/", 1)[-1])
         try:
-            header = header_of.get(name)
-            if header is None:
-                raise ValueError("file has no data records")
+            header = header_of[name]
             table = _clean_file(parsed.where(F.col("file_name") == name), header, dataset)
             path = store.write_version(table, f"{out_dir.rstrip('/')}/{_file_key(name)}")
             written = spark.read.parquet(path)

@@ -77,7 +77,7 @@ def test_golden_simple_index(spark):
 
 def test_rank_golden(spark):
     df = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 20.0), (4, 40.0), (5, None)], "id int, v double")
-    out = {r.id: r.r for r in with_pct_rank(df, "v", "r").collect()}
+    out = {r.id: r.r for r in with_pct_rank(df, "v", "r", ["id"]).collect()}
     assert out == {1: 0.25, 2: 0.625, 3: 0.625, 4: 1.0, 5: None}
 
 

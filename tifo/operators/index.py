@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tifo.functions.numbers import blend_sentiment
 from tifo.operators.mentions import SIDE_NEWS, SIDE_SOCIAL
 from tifo.operators.ranking import with_approx_pct_ranks, with_pct_ranks
+from tifo.session import ensure_checkpoint_dir
 
 # Weights of the three ranked measures.
 INDEX_WEIGHTS = (0.4, 0.4, 0.2)
@@ -104,10 +105,19 @@ def index_from_stats(stats: DataFrame, pool: DataFrame, by: Sequence[str] = (),
     per group, column `pool`).  Topic mentions are social plus news rows;
     sentiment is the 2:1 blend of the positive sides."""
     by = list(by)
-    stats = stats.withColumn(
-        "mentions", F.col("mentions_social") + F.col("mentions_news")
-    ).withColumn("pos_sentiment", blend_sentiment("pos_social", "pos_news"))
-    stats = _share_of_pool(stats, pool, by)
+    stats = stats.withColumns(
+        {
+            "mentions": F.col("mentions_social") + F.col("mentions_news"),
+            "pos_sentiment": blend_sentiment("pos_social", "pos_news"),
+        }
+    )
+    # One row per topic (and group): small, and read by the mention total
+    # and by every rank below.  Checkpointing it to the shared folder
+    # computes the mention aggregation once, keeps the later plans short,
+    # and lets a lost executor resume from the saved table instead of the
+    # raw mentions.
+    ensure_checkpoint_dir(stats.sparkSession)
+    stats = _share_of_pool(stats.checkpoint(), pool, by)
     ranked = rank_index(stats, by, approximate=approximate)
     return ranked.select(
         *by,
@@ -147,12 +157,12 @@ def player_index_simple(mentions: DataFrame, overview_posts: DataFrame) -> DataF
     sides' positive means (a one-sided topic is halved), and the pool is
     likes + comments of the overview posts.
     """
-    stats = topic_stats(mentions)
-    stats = stats.withColumn("mentions", F.col("mentions_social")).withColumn(
-        "pos_sentiment", (F.col("pos_social") + F.col("pos_news")) / 2
+    stats = topic_stats(mentions).withColumns(
+        {"mentions": F.col("mentions_social"), "pos_sentiment": (F.col("pos_social") + F.col("pos_news")) / 2}
     )
     pool = engagement_pool(overview_posts, _post_engagement(False))
-    stats = _share_of_pool(stats, pool, ())
+    ensure_checkpoint_dir(stats.sparkSession)
+    stats = _share_of_pool(stats.checkpoint(), pool, ())
     ranked = rank_index(stats)
     return ranked.select(
         F.col("topic").alias("player"), "mentions", "pos_sentiment", "engagement", "player_index"

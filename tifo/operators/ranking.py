@@ -9,17 +9,14 @@ so 10, 20, 20, 40 rank .25, .625, .625, 1.  This is neither `percent_rank`
 nor `cume_dist`, and a bare `Window.orderBy` would pull the whole table into
 one task.  Instead the exact rank is built from distributed pieces:
 
-1. count rows per distinct value (a partial + final aggregation);
-2. split the distinct values into buckets at approximate quantiles of the
-   values (a small array, computed by one aggregation and handed to the
-   tasks as a scalar subquery), so each bucket holds about the same number
-   of distinct values;
-3. a running total inside each bucket (a window partitioned by bucket), plus
-   the bucket's offset, a running total over the per-bucket counts, whose
-   size is the bucket count;
-4. join the rank of each distinct value back to the rows.
-
-The approximate rank skips steps 3 and 4: it reads a value's rank off a
+1. split the rows into buckets at approximate quantiles of the values (a
+   small array per measure, computed by one aggregation and broadcast), so
+   each bucket holds about the same number of rows;
+2. inside each bucket, a window gives the smaller values and the ties;
+3. each bucket's offset is a running total over the per-bucket counts,
+   whose size is the bucket count.
+
+The approximate rank skips steps 2 and 3: it reads a value's rank off a
 fine grid of approximate quantiles, so it costs one aggregation and a
 narrow projection, whatever the number of rows.
 """
@@ -38,61 +35,6 @@ APPROX_GRID = 1000
 APPROX_ACCURACY = 100_000
 
 
-def _value_counts(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    return (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count(F.lit(1)).alias("_ties"))
-    )
-
-
-def value_ranks(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    bounds_by: Sequence[str] = (),
-) -> DataFrame:
-    """(by..., value, _rank) for every distinct non-null value of `value`.
-
-    Ranks are the exact average-tie percentile ranks within each `by` group.
-    Bucket boundaries are taken over all groups, or per `bounds_by` group
-    (a few columns of `by` with a handful of values, such as the name of a
-    measure when several measures are ranked at once).
-    """
-    by = list(by)
-    bounds_by = list(bounds_by)
-    counts = _value_counts(df, value, by)
-    # Bucket boundaries: approximate quantiles of the distinct values.  Only
-    # the balance of the buckets depends on the approximation; ranks are exact.
-    qs = [i / buckets for i in range(1, buckets)]
-    bound = F.percentile_approx(value, qs, 10_000).alias("_bounds")
-    if bounds_by:
-        # One row per bounds group, of `buckets` values each: broadcast.
-        counts = counts.join(F.broadcast(counts.groupBy(*bounds_by).agg(bound)), bounds_by)
-    else:
-        counts = counts.withColumn("_bounds", counts.agg(bound).scalar())
-    counts = counts.withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
-    ).drop("_bounds")
-    below = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_below", F.coalesce(F.sum("_ties").over(below), F.lit(0)))
-    per_bucket = counts.groupBy(*by, "_bucket").agg(F.sum("_ties").alias("_in_bucket"))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(
-        *by,
-        "_bucket",
-        F.coalesce(F.sum("_in_bucket").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_in_bucket").over(Window.partitionBy(*by)).alias("_n"),
-    )
-    if by == bounds_by:
-        # At most `buckets` rows per bounds group: a bounded side.
-        per_bucket = F.broadcast(per_bucket)
-    ranked = counts.join(per_bucket, [*by, "_bucket"])
-    rank = (F.col("_offset") + F.col("_below") + (F.col("_ties") + 1) / 2) / F.col("_n")
-    return ranked.select(*by, value, rank.alias("_rank"))
-
-
 def with_pct_ranks(
     df: DataFrame,
     ranks: dict[str, Column],
@@ -101,45 +43,61 @@ def with_pct_ranks(
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Add one exact average-tie percentile rank column per entry of `ranks`
-    (output name -> numeric value to rank), within each `by` group.
-
-    `key` (with `by`) identifies a row of `df`.  All measures are ranked in
-    one pass: the values are unpivoted to (measure, value) rows, ranked per
-    measure, and pivoted back; so the plan does not grow with the number of
-    measures.  A null value gets a null rank.
+    (output name -> numeric value to rank), within each `by` group.  `key`
+    (with `by`) identifies a row of `df`.  A null value gets a null rank.
+
+    All measures are ranked in one pass over a long form of the rows
+    (group, measure, value).  Rows are split into buckets at approximate
+    quantiles of each measure (one aggregation computes all quantiles; its
+    small result reaches the tasks as a scalar subquery).  One window,
+    partitioned by (group, measure, bucket), gives each row the smaller
+    values in its bucket (rank - 1) and its ties (a count over a finer
+    partitioning of the same rows, so no further shuffle).  The per-bucket
+    counts, one row per bucket, give the bucket offsets and the group sizes.
+    The ranks are then pivoted back to one row per key.
     """
     by, key = list(by), list(key)
     names = list(ranks)
+    qs = [i / buckets for i in range(1, buckets)]
     cells = F.array(
-        *[F.struct(F.lit(n).alias("_measure"), c.cast("double").alias("_v")) for n, c in ranks.items()]
+        *[F.struct(F.lit(i).alias("_m"), c.cast("double").alias("_v")) for i, c in enumerate(ranks.values())]
     )
     long = df.select(*by, *key, F.inline(cells))
-    ranked = value_ranks(long, "_v", [*by, "_measure"], buckets, bounds_by=["_measure"])
-    wide = (
-        long.join(ranked, [*by, "_measure", "_v"])
-        .groupBy(*by, *key)
-        .pivot("_measure", names)
-        .agg(F.first("_rank"))
+    bounds = long.groupBy("_m").agg(F.percentile_approx("_v", qs, 10_000).alias("_bounds"))
+    # One row per measure, `buckets` values each: broadcast.
+    long = long.join(F.broadcast(bounds), "_m")
+    bucket = F.when(F.col("_v").isNotNull(), F.size(F.filter("_bounds", lambda b: b < F.col("_v"))))
+    long = long.withColumn("_bucket", bucket).drop("_bounds")
+    sizes = long.where(F.col("_v").isNotNull()).groupBy(*by, "_m", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*by, "_m").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *by,
+        "_m",
+        "_bucket",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy(*by, "_m")).alias("_n"),
+    )
+    if not by:
+        # One row per measure and bucket: a bounded side, safe to broadcast.
+        offsets = F.broadcast(offsets)
+    in_bucket = Window.partitionBy(*by, "_m", "_bucket").orderBy("_v")
+    same = Window.partitionBy(*by, "_m", "_bucket", "_v")
+    long = long.withColumn("_below", F.rank().over(in_bucket) - 1).withColumn("_ties", F.count(F.lit(1)).over(same))
+    long = long.join(offsets, [*by, "_m", "_bucket"], "left")
+    rank = (F.col("_offset") + F.col("_below") + (F.col("_ties") + 1) / 2) / F.col("_n")
+    long = long.withColumn("_r", F.when(F.col("_v").isNotNull(), rank))
+    wide = long.groupBy(*by, *key).agg(
+        *[F.max(F.when(F.col("_m") == i, F.col("_r"))).alias(n) for i, n in enumerate(names)]
     )
     return df.join(wide, [*by, *key], "left")
 
 
 def with_pct_rank(
-    df: DataFrame,
-    value: str,
-    out: str,
-    by: Sequence[str] = (),
-    key: Column | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    df: DataFrame, value: str, out: str, key: Sequence[str], by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Add `out`, the exact average-tie percentile rank of `value` (or of the
-    rank key `key`, e.g. a rounded value) within each `by` group.  A null
-    value gets a null rank."""
-    by = list(by)
-    key_name = f"_key_{out}"
-    keyed = df.withColumn(key_name, F.col(value) if key is None else key)
-    ranks = value_ranks(keyed, key_name, by, buckets).withColumnRenamed("_rank", out)
-    return keyed.join(ranks, [*by, key_name], "left").drop(key_name)
+    """Add `out`, the exact average-tie percentile rank of `value` within
+    each `by` group (`key` identifies a row); a null value gets a null rank."""
+    return with_pct_ranks(df, {out: F.col(value)}, key, by, buckets)
 
 
 def with_approx_pct_ranks(

@@ -90,7 +90,50 @@ def promote_numeric(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def clean_table(df: DataFrame) -> DataFrame:
+def numeric_decisions(df: DataFrame, by: str) -> dict:
+    """Per value of `by` (such as the source file): the type each candidate
+    column becomes, 'bigint', 'double' or None for text.  One aggregation,
+    grouped by `by`, checks all candidates of all groups."""
+    cands = [c for c in numeric_candidates(df.columns) if dict(df.dtypes)[c] == "string"]
+    if not cands:
+        return {}
+    checks = []
+    for i, c in enumerate(cands):
+        v = F.col(f"`{c}`")
+        checks.append(F.count_if(v.isNotNull() & ~v.rlike(NUMBER_PATTERN)).alias(f"bad{i}"))
+        checks.append(F.count_if(v.isNotNull() & ~v.rlike(INTEGER_PATTERN)).alias(f"frac{i}"))
+    out = {}
+    # One small row of counts per group.
+    for row in df.groupBy(by).agg(*checks).collect():
+        out[row[by]] = tuple(
+            None if row[f"bad{i}"] else ("bigint" if row[f"frac{i}"] == 0 else "double") for i in range(len(cands))
+        )
+    return {"columns": cands, "groups": out}
+
+
+def apply_numeric(df: DataFrame, columns: Sequence[str], kinds: Sequence[str | None]) -> DataFrame:
+    """Cast the named text columns to the given kinds (None keeps text)."""
+    kind_of = dict(zip(columns, kinds))
+    return df.select(
+        *[
+            F.col(f"`{c}`").try_cast(kind_of[c]).alias(c) if kind_of.get(c) else F.col(f"`{c}`")
+            for c in df.columns
+        ]
+    )
+
+
+def clean_table(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The generic steps, in order: empty rows, repeated rows, column names,
-    stripped values and null tokens."""
-    return trim_and_null(normalize_columns(dedup_rows(drop_empty_rows(df))))
+    stripped values and null tokens, in one projection after one
+    de-duplication.  `keep` columns (such as the source file) are carried
+    along unchanged: they do not make a row non-empty, and rows with
+    different `keep` values are never merged."""
+    keep = list(keep)
+    data = [c for c in df.columns if c not in keep]
+    df = df.na.drop(how="all", subset=data).dropDuplicates()
+    types = dict(df.dtypes)
+    cols = []
+    for c, name in zip(data, normalized_names(data)):
+        v = F.col(f"`{c}`")
+        cols.append((clean_text(v) if types[c] == "string" else v).alias(name))
+    return df.select(*[F.col(f"`{k}`") for k in keep], *cols)

@@ -71,13 +71,16 @@ def follower_benchmark(profiles: DataFrame, aliases: dict[str, str] | None = Non
     )
 
 
-def merge_followers(profiles: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+def merge_followers(profiles: DataFrame, aliases: dict[str, str] | None = None, by: list[str] | None = None) -> DataFrame:
     """Follower sums per canonical club and source of a flat competitor
     export: spelling variants of a club merge; unreadable counts add 0;
     rows without club or source are dropped.  Copies of a profile_id count
-    once; a table without profile ids is taken as already free of copies."""
+    once; a table without profile ids is taken as already free of copies.
+    `by` columns (such as the source file) split the sums further."""
+    by = list(by or [])
     ids = ["profile_id"] if "profile_id" in profiles.columns else []
     rows = profiles.select(
+        *by,
         *ids,
         canonical_club("club", aliases).alias("club"),
         canonical_platform("source").alias("source"),
@@ -87,6 +90,6 @@ def merge_followers(profiles: DataFrame, aliases: dict[str, str] | None = None)
         rows = rows.dropDuplicates()
     return (
         rows.where(F.col("club").isNotNull() & F.col("source").isNotNull())
-        .groupBy("club", "source")
+        .groupBy(*by, "club", "source")
         .agg(F.sum("followers").cast("bigint").alias("followers"))
     )

@@ -29,58 +29,117 @@ def sniff_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATUS_SCHEMA = "file_name string, dataset string, rows bigint, columns int, status string"
+TABLES_SCHEMA = "file_name string, path string"
 
 
 def _file_key(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9._-]", "_", name)
 
 
-def _clean_file(records: DataFrame, header: list[str], dataset: str) -> DataFrame:
-    """The cleaned table of one export file from its parsed records."""
-    raw = records.select(*[F.get("fields", i).alias(f"c{i}") for i in range(len(header))]).toDF(*header)
-    table = cleaning.clean_table(raw)
+def _dataset(name: str) -> str:
+    return re.sub(r"\.csv$", "", name.rsplit("/", 1)[-1])
+
+
+def _cleaned_parts(records: DataFrame, files: list[str], header: list[str], dataset: str) -> list[tuple]:
+    """The cleaned tables of export files of one kind (sharing `header`),
+    with the source file in column `_file`, as (files, DataFrame) parts.
+
+    Files whose numeric columns get the same types share one part; each
+    part is written in one job, partitioned by file.
+    """
+    raw = records.select(
+        F.col("file_name").alias("_file"), *[F.get("fields", i).alias(f"c{i}") for i in range(len(header))]
+    ).toDF("_file", *header)
+    table = cleaning.clean_table(raw, keep=["_file"])
     if dataset == "competitor_followers":
-        return comp.merge_followers(table)
+        return [(files, comp.merge_followers(table, by=["_file"]))]
     if dataset == "twitter_competitor_profiles":
-        profiles = table.withColumnRenamed("id", "profile_id")
-        return nst.flatten_twitter_posts(profiles)
-    table = cleaning.promote_numeric(table)
-    return table.select(*sorted(table.columns))
+        return [(files, nst.flatten_twitter_posts(table.withColumnRenamed("id", "profile_id"), carry=["_file"]))]
+    ordered = ["_file", *sorted(c for c in table.columns if c != "_file")]
+    decided = cleaning.numeric_decisions(table, "_file")
+    if not decided:
+        return [(files, table.select(*ordered))]
+    groups = {}
+    for f, kinds in decided["groups"].items():
+        groups.setdefault(kinds, []).append(f)
+    parts = [
+        (fs, cleaning.apply_numeric(table.where(F.col("_file").isin(fs)), decided["columns"], kinds).select(*ordered))
+        for kinds, fs in groups.items()
+    ]
+    # Files without records still get a (empty) table and a status.
+    empty = [f for f in files if f not in decided["groups"]]
+    if empty:
+        if parts:
+            parts[0] = (parts[0][0] + empty, parts[0][1])
+        else:
+            parts = [(empty, table.select(*ordered))]
+    return parts
+
+
+def _clean_kind(spark, parsed, files, header, dataset, out_dir) -> tuple[list, list]:
+    """Clean and write the files of one kind: status and table-path rows."""
+    status, tables = [], []
+    for covered, part in _cleaned_parts(parsed.where(F.col("file_name").isin(files)), files, header, dataset):
+        path = store.write_version(part, f"{out_dir}/{_file_key(dataset)}", partition_by="_file")
+        written = spark.read.schema(part.schema).parquet(path)
+        counts = {r["_file"]: r["n"] for r in written.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+        width = len(part.columns) - 1
+        for f in covered:
+            status.append((f, dataset, counts.get(f, 0), width, "ok"))
+            tables.append((f, path))
+    return status, tables
 
 
 def clean_export_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Clean every export file of `lines` into its own typed table under
     `out_dir`, and return the status of each file.
 
-    The parsed records are written once to the shared folder and each file's
-    table is cleaned from that copy.  A file's table is committed before
-    its status row; a rerun skips files that already have a status, so it
-    redoes only unfinished files.  A file that fails is reported as
-    'failed' with 0 rows and does not stop the others.
+    The parsed records are written once to the shared folder.  Files of one
+    kind (same name and header) are cleaned together in one job and written
+    partitioned by file, so each file's table is its own partition folder
+    (`TABLES` lists where).  Status rows are committed after the tables; a
+    rerun skips files that have a status, so it redoes only unfinished
+    files.  When a kind fails, its files are retried one by one, so a file
+    that fails is reported as 'failed' with 0 rows and stops no other.
     """
-    parsed_dir = f"{out_dir.rstrip('/')}/_records"
+    out_dir = out_dir.rstrip("/")
+    parsed_dir = f"{out_dir}/_records"
     parsed = store.read_current(spark, parsed_dir)
     if parsed is None:
         store.write_version(dl.parse_rows(lines).where("fits").drop("fits"), parsed_dir)
         parsed = store.read_current(spark, parsed_dir)
-    status_dir = f"{out_dir.rstrip('/')}/_status"
+    status_dir = f"{out_dir}/_status"
     done = {r.file_name for r in store.read_parts(spark, status_dir, STATUS_SCHEMA).select("file_name").collect()}
     # One row per file: the file list and headers are metadata, not data.
     header_of = {r.file_name: list(r.header) for r in dl.headers(lines).collect()}
+    kinds = {}
     for name in sorted(set(header_of) - done):
-        dataset = re.sub(r"\.csv$", "", name.rsplit("/", 1)[-1])
+        kinds.setdefault((_dataset(name), tuple(header_of[name])), []).append(name)
+    for (dataset, header), files in kinds.items():
         try:
-            header = header_of[name]
-            table = _clean_file(parsed.where(F.col("file_name") == name), header, dataset)
-            path = store.write_version(table, f"{out_dir.rstrip('/')}/{_file_key(name)}")
-            written = spark.read.parquet(path)
-            status = (name, dataset, written.count(), len(written.columns), "ok")
-        except Exception:  # a failing file is reported, not fatal
-            status = (name, dataset, 0, 0, "failed")
-        store.append_part(spark.createDataFrame([status], STATUS_SCHEMA).coalesce(1), status_dir)
+            status, tables = _clean_kind(spark, parsed, files, list(header), dataset, out_dir)
+        except Exception:  # retry the kind file by file to isolate the failure
+            status, tables = [], []
+            for f in files:
+                try:
+                    s1, t1 = _clean_kind(spark, parsed, [f], list(header), dataset, out_dir)
+                except Exception:  # this file fails; the others go on
+                    s1, t1 = [(f, dataset, 0, 0, "failed")], []
+                status += s1
+                tables += t1
+        if tables:
+            store.append_part(spark.createDataFrame(tables, TABLES_SCHEMA).coalesce(1), f"{out_dir}/_tables")
+        store.append_part(spark.createDataFrame(status, STATUS_SCHEMA).coalesce(1), status_dir)
     return store.read_parts(spark, status_dir, STATUS_SCHEMA)
 
 
+def cleaned_table(spark: SparkSession, out_dir: str, file_name: str) -> DataFrame:
+    """The cleaned table of one export file written by `clean_export_files`."""
+    paths = store.read_parts(spark, f"{out_dir.rstrip('/')}/_tables", TABLES_SCHEMA)
+    path = paths.where(F.col("file_name") == file_name).first().path
+    return spark.read.parquet(path).where(F.col("_file") == file_name).drop("_file")
+
+
 def clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every raw export file into a typed table in a new folder under
     the shared checkpoint location; one status row per file."""

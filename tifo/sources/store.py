@@ -48,13 +48,16 @@ def _new_part_name(prefix: str) -> str:
     return f"{prefix}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table_dir: str) -> str:
+def write_version(df: DataFrame, table_dir: str, partition_by: str | None = None) -> str:
     """Write `df` as the table's next version; returns the version's path.
 
     The previous version stays readable until this write has committed.
     """
     path = f"{table_dir.rstrip('/')}/{_new_part_name('version-')}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return path
 
 

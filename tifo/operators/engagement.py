@@ -14,11 +14,12 @@ HOURS = range(24)
 def engagement_efficiency(posts: DataFrame, own: DataFrame) -> DataFrame:
     """Engagement per follower on each platform of the posts.
 
-    `own` is the club's followers per platform, one row per platform (a few
-    labels), so it is broadcast.  efficiency_pct is null unless followers > 0.
+    `own` is the club's followers per platform, one row per platform label;
+    adaptive execution broadcasts it once its size is measured.
+    efficiency_pct is null unless followers > 0.
     """
     eng = posts.groupBy("platform").agg(F.sum(engagement()).cast("bigint").alias("engagement"))
-    out = eng.join(F.broadcast(own), "platform", "left")
+    out = eng.join(own, "platform", "left")
     eff = F.when(F.col("followers") > 0, 100.0 * F.col("engagement") / F.col("followers"))
     return out.select("platform", "engagement", "followers", eff.alias("efficiency_pct"))
 

@@ -164,3 +164,24 @@ def test_clean_exports_resumes_and_isolates(spark, sf001):
     assert followers and all(r.columns == 3 for r in followers)
     twitter = [r for n, r in first.items() if n.endswith("twitter_competitor_profiles.csv") and r.status == "ok"]
     assert twitter and all(r.columns == 12 for r in twitter)
+
+
+def test_export_reports_round_trip(spark, sf001):
+    import csv as csvmod
+    import glob
+
+    from tifo.plans import index as index_plans
+    from tifo.sources import store
+
+    out_dir = os.path.join(tempfile.mkdtemp(prefix="tifo-reports-"), "reports")
+    listed = {r.report: r for r in catalog.export_reports(spark, sf001, out_dir).collect()}
+    assert set(listed) == {"player_index", "negative_alerts", "sponsorship_report", "reputation_report", "matches"}
+    version = store.current_version(spark, os.path.join(out_dir, "player_index"))
+    rows = []
+    for f in glob.glob(os.path.join(version.replace("file:", ""), "part-*.csv")):
+        with open(f, encoding="utf-8", newline="") as fh:
+            reader = list(csvmod.reader(fh))
+        assert reader[0][0] == "player"
+        rows += reader[1:]
+    assert len(rows) == listed["player_index"].rows == index_plans.player_index(spark, sf001).count()
+    assert listed["player_index"].columns == 9

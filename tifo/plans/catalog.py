@@ -68,16 +68,16 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv_report(df: DataFrame, path: str) -> tuple[int, int]:
+def write_csv_report(df: DataFrame, report_dir: str) -> tuple[str, int, int]:
     """Write a report as UTF-8 CSV files with a header line, no row index and
-    nulls as empty fields; a rerun replaces the report whole.  Returns the
-    number of data rows written (counted while writing) and of columns."""
+    nulls as empty fields, as a new version of the report folder; a rerun
+    replaces the report whole (readers take the newest committed version).
+    Returns the version's path and the number of data rows written (counted
+    while writing) and of columns."""
     obs = Observation()
     ready = csv_ready(df).observe(obs, F.count(F.lit(1)).alias("rows"))
-    ready.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option(
-        "emptyValue", '""'
-    ).csv(path)
-    return int(obs.get["rows"]), len(df.columns)
+    path = store.write_version(ready, report_dir, fmt="csv", header=True, encoding="UTF-8", emptyValue='""')
+    return path, int(obs.get["rows"]), len(df.columns)
 
 
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     }
     written = []
     for name, df in reports.items():
-        rows, cols = write_csv_report(df, f"{out_dir.rstrip('/')}/{name}")
+        _, rows, cols = write_csv_report(df, f"{out_dir.rstrip('/')}/{name}")
         written.append((name, rows, cols))
     return spark.createDataFrame(written, "report string, rows bigint, columns int")
 

@@ -27,16 +27,22 @@ def build_session(master: str | None = None, app_name: str = "tifo", **conf) ->
     return builder.getOrCreate()
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint location: spark.checkpoint.dir, else
+    the checkpoint folder the SparkContext was given."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+    return base
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 
     Jobs that cut lineage or keep state write there, so any executor can read
     it back after another one is lost.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-    return os.path.join(base.rstrip("/"), "tifo", *parts)
+    return os.path.join(checkpoint_base(spark).rstrip("/"), "tifo", *parts)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -49,8 +55,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-    sc.setCheckpointDir(base)
+    sc.setCheckpointDir(checkpoint_base(spark))
     return sc.getCheckpointDir()

@@ -48,16 +48,19 @@ def _new_part_name(prefix: str) -> str:
     return f"{prefix}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table_dir: str, partition_by: str | None = None) -> str:
+def write_version(
+    df: DataFrame, table_dir: str, partition_by: str | None = None, fmt: str = "parquet", **options
+) -> str:
     """Write `df` as the table's next version; returns the version's path.
 
-    The previous version stays readable until this write has committed.
+    The previous version stays readable until this write has committed, and
+    is never deleted: the newest committed version replaces it for readers.
     """
     path = f"{table_dir.rstrip('/')}/{_new_part_name('version-')}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    writer.save(path)
     return path
 
 

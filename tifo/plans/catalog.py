@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tifo.plans import engagement, index, matches, sentiment
 from tifo.session import shared_dir
 from tifo.sources import store
-from tifo.sources.tables import TABLES, read_table
+from tifo.sources.tables import SCHEMAS, TABLES, read_table
 
 # Timed feeds and the column that holds each row's arrival time.
 FEEDS = (("social_topics", "ingested_at"), ("news_topics", "ingested_at"), ("match_pages", "fetched_at"))
@@ -112,3 +112,20 @@ SELECT feed, last_updated,
             ELSE 'Last updated: ' || strftime(last_updated, '%Y-%m-%d %H:%M') END AS label
 FROM f
 """
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for name, ddl in SCHEMAS.items():
+        for col_def in ddl.split(", "):
+            col, typ = col_def.split(" ", 1)
+            missing = f"{col} IS NULL OR isnan({col})" if typ in ("double", "float") else f"{col} IS NULL"
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{col}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE {missing}) AS nulls FROM {name}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Row and missing-value counts of every column, stated in SQL.
+NULL_PROFILE_SQL = _null_profile_sql()

@@ -14,7 +14,7 @@ from tifo.operators.mentions import clean_mentions, date_bounds
 from tifo.operators.posts import unify_comments
 from tifo.plans import common
 from tifo.plans import sqltext as sq
-from tifo.plans.index import player_index
+from tifo.plans.index import PLAYER_INDEX_SQL, player_index
 from tifo.sources.tables import read_table
 
 MENTION_OUT = ("side", "mention_id", "date", "topic", "platform", "pos_pct", "neg_pct", "neu_pct")
@@ -326,3 +326,12 @@ SELECT DISTINCT platform FROM (
   UNION ALL SELECT platform FROM posts
 ) WHERE platform IS NOT NULL
 """
+
+TOPIC_OVERVIEW_SQL = f"""
+WITH {sq.MENTIONS_CTE},
+idx AS ({PLAYER_INDEX_SQL}),
+neg AS (SELECT topic, avg(neg_pct) AS neg_pct FROM mentions WHERE topic IS NOT NULL GROUP BY topic)
+SELECT idx.player AS topic, mentions, engagement, pos_sentiment AS pos_pct, neg.neg_pct
+FROM idx LEFT JOIN neg ON idx.player = neg.topic
+ORDER BY mentions DESC, topic ASC LIMIT 10
+"""

@@ -106,3 +106,54 @@ def test_hourly_counts_follow_lateness_rule(spark, sf001):
         gn, gp = got[(w, topic)]
         assert gn == n
         assert (gp is None and p is None) or abs(gp - p) < 1e-9
+
+
+def test_index_stream_equals_batch_index(spark, sf001):
+    from tifo.plans import index as index_plans
+    from tifo.plans import streams
+
+    got = {r.player: r for r in streams.stream_player_index(spark, sf001).collect()}
+    want = {r.player: r for r in index_plans.player_index(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for p, r in got.items():
+        assert r.mentions == want[p].mentions
+        assert abs(r.player_index - want[p].player_index) < 1e-9
+        assert abs(r.engagement - want[p].engagement) < 1e-6
+
+
+def test_index_stream_restarts_over_new_files(spark, odd):
+    from tifo.plans import index as index_plans
+
+    land = tempfile.mkdtemp(prefix="tifo-land-")
+    out = tempfile.mkdtemp(prefix="tifo-stream-")
+    for t in ("social_topics", "news_topics", "post_exports"):
+        _split_feed_any(odd, t, land, 3)
+
+    def run():
+        jobs.player_index(
+            spark,
+            jobs.feed_stream(spark, land, "social_topics", 1),
+            jobs.feed_stream(spark, land, "news_topics", 1),
+            jobs.feed_stream(spark, land, "post_exports", 1),
+            os.path.join(out, "t"),
+            os.path.join(out, "cp"),
+        ).awaitTermination()
+
+    run()
+    # A redelivered copy of a file lands and the job restarts.
+    for t in ("social_topics", "post_exports"):
+        first = sorted(f for f in os.listdir(land) if f.startswith(t))[0]
+        pq.write_table(pq.read_table(os.path.join(land, first)), os.path.join(land, f"{t}_again.parquet"))
+    run()
+    got = {r.player: r.player_index for r in jobs.index_table(spark, os.path.join(out, "t")).collect()}
+    want = {r.player: r.player_index for r in index_plans.player_index(spark, odd).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[p] - want[p]) for p in got) < 1e-9
+
+
+def _split_feed_any(src_dir, table, folder, pieces):
+    t = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
+    n = t.num_rows
+    bounds = [round(i * n / pieces) for i in range(pieces + 1)]
+    for i in range(pieces):
+        pq.write_table(t.slice(bounds[i], bounds[i + 1] - bounds[i]), os.path.join(folder, f"{table}_{i:03d}.parquet"))

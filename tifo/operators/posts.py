@@ -84,6 +84,7 @@ def unify_posts(
     datasets=POST_DATASETS,
     where: Column | None = None,
     keep: list[str] | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """One post table with common engagement, view and date columns.
 
@@ -91,7 +92,8 @@ def unify_posts(
     on the unified columns, is applied before copies are removed, which keeps
     the shuffle small; copies are identical, so the result is the same.
     `keep` names the columns a caller needs besides post_id; copies are
-    removed by grouping on all kept columns (a hash aggregation).
+    removed by grouping on all kept columns (a hash aggregation), unless
+    `dedupe` is off (a stream removes copies with its own state).
     """
     df = posts.where(F.col("dataset").isin(list(datasets)))
     date_posted = F.when(
@@ -115,7 +117,7 @@ def unify_posts(
         out = out.where(where)
     if keep is not None:
         out = out.select("post_id", *[c for c in keep if c != "post_id"])
-    return out.dropDuplicates()
+    return out.dropDuplicates() if dedupe else out
 
 
 def engagement(likes="likes", comments="num_comments", shares: str | None = "num_shares") -> Column:

@@ -1,11 +1,14 @@
 """Structured Streaming jobs over the export feeds.
 
 Each job reads its feeds as file streams (new Parquet files landing in a
-folder), keeps its progress in a checkpoint folder, and writes its tables
-under the shared folder with exactly-once micro-batch output
-(`BatchStore`).  State that must survive restarts lives in those tables,
-not in memory, except for the hourly counts, whose state Spark bounds with
-an event-time watermark.
+folder), keeps its progress and its operator state (de-duplication keys,
+running aggregates) in its checkpoint folder, and writes its tables under
+the shared folder with exactly-once micro-batch output (`BatchStore`): a
+batch re-run after a failure finds its part committed and writes nothing.
+The hourly counts bound their state with an event-time watermark; the
+de-duplication of ids must remember every id ("seen again, however late,
+adds nothing"), so its state grows with the number of distinct ids and
+lives in the state store, not in memory.
 """
 
 from __future__ import annotations
@@ -48,17 +51,20 @@ def _start(df: DataFrame, handler, checkpoint: str, output_mode: str = "append",
 
 def mention_ingest(spark: SparkSession, social: DataFrame, news: DataFrame, table_dir: str, checkpoint: str, once=True):
     """Merge arriving mentions into the cleaned mention table (the same
-    table layout as the batch loader): copies and mentions already in the
-    table add nothing; unusable rows go to quarantine with a reason."""
+    table layout as the batch loader).
+
+    Copies are dropped by the stream's own de-duplication on (side,
+    mention_id): its state store keeps every key seen, so a mention arriving
+    again, however late, adds nothing, and each batch only looks up its own
+    keys.  Unusable rows go to quarantine with a reason.  Each batch's rows
+    are one committed part named by batch id, so a re-run batch changes
+    nothing.
+    """
     loads = BatchStore(spark, table_dir, LOAD_SCHEMA)
-    stream = clean_mentions(social, news, dedupe=False)
+    stream = clean_mentions(social, news, dedupe=False).dropDuplicates(["side", "mention_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if loads.part(batch_id):
-            return
-        known = loads.read_before(batch_id).select("side", "mention_id")
-        new = batch.dropDuplicates(["side", "mention_id"]).join(known, ["side", "mention_id"], "left_anti")
-        new = new.withColumn("reason", quarantine_reason(new))
+        new = batch.withColumn("reason", quarantine_reason(batch))
         new = new.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
         loads.write(batch_id, new.select(*LOAD_SCHEMA_COLUMNS), partition_by="status")
 
@@ -125,35 +131,30 @@ ALERT_SCHEMA = "mention_id bigint, date timestamp_ntz, topic string, platform st
 
 
 def negative_alerts(spark: SparkSession, social: DataFrame, table_dir: str, checkpoint: str, threshold=25, once=True):
-    """Raise each alert once: mentions at or above the threshold that the
-    alert table does not hold yet."""
+    """Raise each alert once: mentions at or above the threshold, with the
+    stream's de-duplication on mention_id (its state holds the ids of the
+    alerts raised, not of all mentions) and one batch-named part per batch."""
     alerts = BatchStore(spark, table_dir, ALERT_SCHEMA)
-    stream = social.select(
-        "mention_id",
-        F.col("date").cast("timestamp_ntz").alias("date"),
-        stripped_or_null("topic").alias("topic"),
-        canonical_platform("platform").alias("platform"),
-        nan_to_null("neg_pct").alias("neg_pct"),
-    ).where(F.col("neg_pct") >= F.lit(float(threshold)))
+    stream = (
+        social.select(
+            "mention_id",
+            F.col("date").cast("timestamp_ntz").alias("date"),
+            stripped_or_null("topic").alias("topic"),
+            canonical_platform("platform").alias("platform"),
+            nan_to_null("neg_pct").alias("neg_pct"),
+        )
+        .where(F.col("neg_pct") >= F.lit(float(threshold)))
+        .dropDuplicates(["mention_id"])
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if alerts.part(batch_id):
-            return
-        known = alerts.read_before(batch_id).select("mention_id")
-        new = batch.dropDuplicates(["mention_id"]).join(known, "mention_id", "left_anti")
-        alerts.write(batch_id, new)
+        alerts.write(batch_id, batch)
 
     return _start(stream, handle, checkpoint, once=once)
 
 
 # --- player index -----------------------------------------------------------
 
-STATE_SCHEMA = (
-    "topic string, mentions_social bigint, mentions_news bigint, pos_sum_social double, pos_n_social bigint, "
-    "pos_sum_news double, pos_n_news bigint"
-)
-POOL_SCHEMA = "pool bigint"
-POST_KEY_SCHEMA = "post_id string, likes bigint, num_comments bigint, num_shares bigint"
 INDEX_SCHEMA = "player string, mentions bigint, pos_sentiment double, engagement double, player_index double"
 
 
@@ -168,107 +169,64 @@ def player_index(
 ):
     """Keep the player index current.
 
-    Per batch: new mentions and posts (not seen before) are stored; their
-    per-topic counts and sentiment sums are added to the topic state (one
-    row per topic) and their engagement to the pool; then the index is
-    ranked from the topic state and written as the batch's version.  Only
-    the new rows and the topic state are touched, never the whole history.
+    Mentions and posts arrive on one stream.  The stream drops copies by id
+    (state store) and keeps running per-topic counts and sentiment sums and
+    the engagement pool in one streaming aggregation (one row per topic plus
+    one pool row).  After each batch the whole aggregate, a table of topic
+    size, is ranked and written as that batch's index version.
     """
-    base = table_dir.rstrip("/")
-    seen_mentions = BatchStore(spark, f"{base}/mentions", "side string, mention_id bigint, topic string, pos_pct double")
-    seen_posts = BatchStore(spark, f"{base}/posts", POST_KEY_SCHEMA)
-    state = BatchStore(spark, f"{base}/topic_state", STATE_SCHEMA)
-    pool = BatchStore(spark, f"{base}/pool", POOL_SCHEMA)
-    index = BatchStore(spark, f"{base}/index", INDEX_SCHEMA)
-
-    mentions = clean_mentions(social, news, dedupe=False, keep=("topic", "pos_pct"))
-    envelope = mentions.withColumn("kind", F.lit("mention")).unionByName(
-        posts.withColumn("kind", F.lit("post")), allowMissingColumns=True
+    index = BatchStore(spark, table_dir, INDEX_SCHEMA)
+    mentions = clean_mentions(social, news, dedupe=False, keep=("topic", "pos_pct")).select(
+        F.lit("mention").alias("kind"),
+        "side",
+        F.col("mention_id").cast("string").alias("id"),
+        "topic",
+        "pos_pct",
+        F.lit(None).cast("bigint").alias("eng"),
+    )
+    unified = unify_posts(posts, keep=["likes", "num_comments", "num_shares"], dedupe=False)
+    post_rows = unified.select(
+        F.lit("post").alias("kind"),
+        F.lit(None).cast("string").alias("side"),
+        F.col("post_id").alias("id"),
+        F.lit(None).cast("string").alias("topic"),
+        F.lit(None).cast("double").alias("pos_pct"),
+        (F.coalesce("likes", F.lit(0)) + F.coalesce("num_comments", F.lit(0)) + F.coalesce("num_shares", F.lit(0))).alias(
+            "eng"
+        ),
+    )
+    rows = mentions.unionByName(post_rows).dropDuplicates(["kind", "side", "id"])
+    rows = rows.where((F.col("kind") == "post") | F.col("topic").isNotNull())
+    social_row = F.col("side") == "social"
+    news_row = F.col("side") == "news"
+    totals = rows.groupBy("kind", "topic").agg(
+        F.count_if(social_row).alias("mentions_social"),
+        F.count_if(news_row).alias("mentions_news"),
+        F.avg(F.when(social_row, F.col("pos_pct"))).alias("pos_social"),
+        F.avg(F.when(news_row, F.col("pos_pct"))).alias("pos_news"),
+        F.sum("eng").alias("pool"),
     )
-    mention_cols = ["side", "mention_id", "topic", "pos_pct"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if index.part(batch_id):
             return
-        # New mentions and posts of this batch (reused if already stored).
-        if not seen_mentions.part(batch_id):
-            m = batch.where(F.col("kind") == "mention").select(*mention_cols).dropDuplicates(["side", "mention_id"])
-            known = seen_mentions.read_before(batch_id).select("side", "mention_id")
-            seen_mentions.write(batch_id, m.join(known, ["side", "mention_id"], "left_anti"))
-        if not seen_posts.part(batch_id):
-            raw = batch.where(F.col("kind") == "post").drop("kind", *[c for c in mention_cols if c != "topic"])
-            p = unify_posts(raw.drop("topic"), keep=["likes", "num_comments", "num_shares"])
-            known = seen_posts.read_before(batch_id).select("post_id")
-            seen_posts.write(batch_id, p.join(known, "post_id", "left_anti"))
-        new_m = seen_mentions.read_batch(batch_id)
-        new_p = seen_posts.read_batch(batch_id)
-
-        if not state.part(batch_id):
-            social = F.col("side") == "social"
-            news = F.col("side") == "news"
-            delta = (
-                new_m.where(F.col("topic").isNotNull())
-                .groupBy("topic")
-                .agg(
-                    F.count_if(social).alias("d_ms"),
-                    F.count_if(news).alias("d_mn"),
-                    F.coalesce(F.sum(F.when(social, F.col("pos_pct"))), F.lit(0.0)).alias("d_ss"),
-                    F.count(F.when(social, F.col("pos_pct"))).alias("d_ns"),
-                    F.coalesce(F.sum(F.when(news, F.col("pos_pct"))), F.lit(0.0)).alias("d_sn"),
-                    F.count(F.when(news, F.col("pos_pct"))).alias("d_nn"),
-                )
-            )
-            prev = state.latest_before(batch_id)
-            if prev is None:
-                prev = spark.createDataFrame([], STATE_SCHEMA)
-            merged = prev.join(delta, "topic", "full").select(
-                "topic",
-                *[
-                    (F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(d), F.lit(0))).alias(a)
-                    for a, d in (
-                        ("mentions_social", "d_ms"),
-                        ("mentions_news", "d_mn"),
-                        ("pos_sum_social", "d_ss"),
-                        ("pos_n_social", "d_ns"),
-                        ("pos_sum_news", "d_sn"),
-                        ("pos_n_news", "d_nn"),
-                    )
-                ],
-            )
-            state.write(batch_id, merged.select(*[c.split(" ")[0] for c in STATE_SCHEMA.split(", ")]))
-            prev_pool = pool.latest_before(batch_id)
-            prev_total = prev_pool.first()[0] if prev_pool is not None else 0
-            added = new_p.agg(
-                F.sum(
-                    F.coalesce("likes", F.lit(0)) + F.coalesce("num_comments", F.lit(0)) + F.coalesce("num_shares", F.lit(0))
-                )
-            ).first()[0]
-            total = (prev_total or 0) + (added or 0)
-            pool.write(batch_id, spark.createDataFrame([(int(total),)], POOL_SCHEMA))
-
-        topics = state.read_batch(batch_id)
-        pool_value = pool.read_batch(batch_id).first()[0]
-        stats = topics.select(
+        stats = batch.where(F.col("kind") == "mention").select(
             "topic",
             "mentions_social",
             "mentions_news",
-            F.coalesce(F.col("pos_sum_social") / F.when(F.col("pos_n_social") > 0, F.col("pos_n_social")), F.lit(0.0)).alias(
-                "pos_social"
-            ),
-            F.coalesce(F.col("pos_sum_news") / F.when(F.col("pos_n_news") > 0, F.col("pos_n_news")), F.lit(0.0)).alias(
-                "pos_news"
-            ),
+            F.coalesce("pos_social", F.lit(0.0)).alias("pos_social"),
+            F.coalesce("pos_news", F.lit(0.0)).alias("pos_news"),
         )
-        pool_df = spark.createDataFrame([(None if pool_value is None else float(pool_value),)], "pool double")
-        ranked = idx.index_from_stats(stats, pool_df)
+        pool = batch.where(F.col("kind") == "post").select(F.col("pool").cast("double").alias("pool"))
+        ranked = idx.index_from_stats(stats, pool)
         index.write(batch_id, ranked.select("player", "mentions", "pos_sentiment", "engagement", "player_index"))
 
-    return _start(envelope, handle, checkpoint, once=once)
+    return _start(totals, handle, checkpoint, output_mode="complete", once=once)
 
 
 def index_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest index version."""
-    latest = BatchStore(spark, f"{table_dir.rstrip('/')}/index", INDEX_SCHEMA).latest()
+    latest = BatchStore(spark, table_dir, INDEX_SCHEMA).latest()
     return latest if latest is not None else spark.createDataFrame([], INDEX_SCHEMA)
 
 

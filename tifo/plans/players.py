@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tifo.operators.shape import melt
 from tifo.plans import common
 from tifo.plans import sqltext as sq
 from tifo.sources.tables import read_table
@@ -69,3 +70,12 @@ SELECT player_id, name, market_value_eur, performance_score, goals, assists,
 FROM players LEFT JOIN s ON players.name = s.topic
 WHERE name IN ('Ruben Valkenier', 'Íñigo ter Dijkink')
 """
+
+
+def compare_players_long(
+    spark: SparkSession, data_dir: str, a: str = "Ruben Valkenier", b: str = "Íñigo ter Dijkink"
+) -> DataFrame:
+    """Goals and assists of the two compared players in long form:
+    (player_id, name, variable, value), for side-by-side bar charts."""
+    wide = compare_players(spark, data_dir, a, b)
+    return melt(wide, ["player_id", "name"], ["goals", "assists"])

@@ -217,3 +217,64 @@ def test_chain_component(spark):
     got = graph.connected_components(edges).collect()
     assert {r.component for r in got} == {"profile:p00"}
     assert {r.size for r in got} == {25}
+
+
+def brute_instagram(path):
+    rows = []
+    for r in pq.read_table(path).to_pylist():
+        if r["dataset"] != "instagram_competitors":
+            continue
+        for i, p in enumerate(_parse(r["posts"]) or []):
+            if not isinstance(p, dict):
+                continue
+            tags = p.get("hashtags")
+            rows.append(
+                (
+                    r["profile_id"],
+                    i,
+                    r["profile_name"],
+                    _followers(r["followers"]),
+                    p.get("id"),
+                    p.get("caption"),
+                    _count(p.get("likes")),
+                    _count(p.get("comments")),
+                    _date(p.get("date_posted")),
+                    tuple(tags) if isinstance(tags, list) else None,
+                )
+            )
+    return sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flatten_instagram_matches_python(spark, folder):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = _rows(plans.flatten_instagram_posts(spark, d))
+    assert got == brute_instagram(os.path.join(d, "nested_profiles.parquet"))
+
+
+def test_twitter_aggregates_match_python(spark, odd):
+    posts = brute_twitter(os.path.join(odd, "nested_profiles.parquet"))
+    per_day, per_profile, edges = {}, {}, set()
+    for (pid, idx, name, fol, post_id, desc, date, likes, views, reposts, replies, tags) in posts:
+        if date is not None and post_id is not None:
+            per_day[date.date()] = per_day.get(date.date(), 0) + 1
+        if name is not None:
+            acc = per_profile.setdefault(name, ([], [], []))
+            for lst, v in zip(acc, (likes, views, reposts)):
+                if v is not None:
+                    lst.append(v)
+        for t in tags or ():
+            if name is not None and t is not None:
+                edges.add((name, t))
+    assert {r.day: r.posts for r in plans.posts_per_day(spark, odd).collect()} == per_day
+    got = {r.profile_name: (r.likes, r.views, r.reposts) for r in plans.profile_engagement(spark, odd).collect()}
+    assert set(got) == set(per_profile)
+    for name, lists in per_profile.items():
+        for g, lst in zip(got[name], lists):
+            assert (g is None and not lst) or g == pytest.approx(sum(lst) / len(lst))
+    assert {(r.profile_name, r.tag) for r in plans.hashtag_edges(spark, odd).collect()} == edges
+    degree = {}
+    for name, tag in edges:
+        degree[("profile", name)] = degree.get(("profile", name), 0) + 1
+        degree[("tag", tag)] = degree.get(("tag", tag), 0) + 1
+    assert {(r.node_kind, r.node): r.degree for r in plans.hashtag_degree(spark, odd).collect()} == degree

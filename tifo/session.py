@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -29,11 +30,20 @@ def build_session(master: str | None = None, app_name: str = "tifo", **conf) ->
 
 def checkpoint_base(spark: SparkSession) -> str:
     """The cluster's shared checkpoint location: spark.checkpoint.dir, else
-    the checkpoint folder the SparkContext was given."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-    return base
+    the checkpoint folder the SparkContext was given.
+
+    A single-machine session (master local) with neither gets a new folder
+    of its own: there the local disk is shared by its only executor.  On a
+    cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if base:
+        return base
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tifo-checkpoints-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:

@@ -185,3 +185,25 @@ def test_export_reports_round_trip(spark, sf001):
         rows += reader[1:]
     assert len(rows) == listed["player_index"].rows == index_plans.player_index(spark, sf001).count()
     assert listed["player_index"].columns == 9
+
+
+def test_parse_dates(spark):
+    df = spark.createDataFrame(
+        [("2025-01-02 03:04:05", "21-07-2024"), ("2025-01-02T03:04:05", "junk"), (None, "21/07/2024")],
+        "date string, date_posted string",
+    )
+    got = [tuple(r) for r in cleaning.parse_dates(df).collect()]
+    assert got == [
+        (dt.datetime(2025, 1, 2, 3, 4, 5), dt.datetime(2024, 7, 21)),
+        (dt.datetime(2025, 1, 2, 3, 4, 5), None),
+        (None, dt.datetime(2024, 7, 21)),
+    ]
+
+
+def test_parse_hashtags(spark):
+    from tifo.operators.nested import parse_hashtags
+
+    # Made-up hashtag cells: JSON, a Python literal, junk and an empty list.
+    df = spark.createDataFrame([(1, '["a", "B"]'), (2, "['x', 'y']"), (3, "junk"), (4, "[]"), (5, None)], "id int, hashtags string")
+    got = {r.id: r.hashtags for r in parse_hashtags(df).collect()}
+    assert got == {1: ["a", "B"], 2: ["x", "y"], 3: None, 4: [], 5: None}

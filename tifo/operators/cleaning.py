@@ -137,3 +137,33 @@ def clean_table(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         v = F.col(f"`{c}`")
         cols.append((clean_text(v) if types[c] == "string" else v).alias(name))
     return df.select(*[F.col(f"`{k}`") for k in keep], *cols)
+
+
+# Columns that hold times in the exports, and the text layouts tried, in
+# order, after the ISO forms that a plain cast reads.
+DATE_COLUMNS = ("date", "date_posted", "create_time", "Date", "post_date")
+DATE_FORMATS = ("dd-MM-yyyy HH:mm:ss", "dd-MM-yyyy HH:mm", "dd-MM-yyyy", "dd/MM/yyyy HH:mm", "dd/MM/yyyy", "yyyy/MM/dd")
+
+
+def parse_dates(df: DataFrame, cols: Sequence[str] = DATE_COLUMNS, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Read the listed time columns that exist as wall-clock timestamps
+    (timestamp_ntz); text that fits no layout becomes null.
+
+    Text is tried as an ISO timestamp first, then in each layout; parsed
+    values are cast to timestamp_ntz, which keeps the wall clock in a UTC
+    session.
+    """
+    types = dict(df.dtypes)
+    out = {}
+    for c in cols:
+        if c not in types:
+            continue
+        v = F.col(f"`{c}`")
+        if types[c] in ("timestamp", "timestamp_ntz", "date"):
+            out[c] = v.cast("timestamp_ntz")
+            continue
+        s = v.cast("string")
+        tries = [s.try_cast("timestamp_ntz")]
+        tries += [F.try_to_timestamp(s, F.lit(f)).cast("timestamp_ntz") for f in formats]
+        out[c] = F.coalesce(*tries)
+    return df.withColumns(out) if out else df

@@ -81,3 +81,14 @@ def test_shape_helpers(spark, sf001):
     assert set(long.columns) == {"player_id", "name", "variable", "value"}
     assert long.count() == 2 * players.compare_players(spark, sf001).count()
     assert long.where(F.col("variable").isin("goals", "assists")).count() == long.count()
+
+
+def test_trend_reports(spark, sf001):
+    from tifo.plans import trends
+
+    form = trends.season_form(spark, sf001).collect()
+    assert form and all(1 <= r.form_matches <= 5 and 0 <= r.form_points <= 15 for r in form)
+    trend = trends.platform_sentiment_trend(spark, sf001).collect()
+    assert all(r.week_start.weekday() == 0 for r in trend)
+    shares = trends.competitor_share_of_voice(spark, sf001).toPandas()
+    assert (shares.groupby("platform")["share"].sum().round(9) == 1.0).all()

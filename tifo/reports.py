@@ -18,6 +18,7 @@ from tifo.plans import (
     players,
     sentiment,
     streams,
+    trends,
 )
 
 # Every report: a function of (spark, data folder) returning a DataFrame.
@@ -93,4 +94,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_negative_alerts": streams.stream_negative_alerts,
     "stream_player_index": streams.stream_player_index,
     "stream_match_upsert": streams.stream_match_upsert,
+    "season_form": trends.season_form,
+    "platform_sentiment_trend": trends.platform_sentiment_trend,
+    "competitor_share_of_voice": trends.competitor_share_of_voice,
 }

@@ -61,3 +61,21 @@ def test_schema_is_validated(spark):
     bad = spark.createDataFrame([(1, "x")], "mention_id bigint, topic string")
     with pytest.raises(ValueError, match="missing column date"):
         ingest.validate_feed(bad, "social feed", True)
+
+
+def test_compaction_keeps_rows(spark):
+    from tifo.sources import store
+
+    table = os.path.join(tempfile.mkdtemp(prefix="tifo-compact-"), "t")
+    schema = "k bigint, v string"
+    for i in range(5):
+        store.append_part(spark.createDataFrame([(i, f"v{i}")], schema), table)
+    assert store.compact(spark, table, schema, every=10) is None
+    snap = store.compact(spark, table, schema, every=3)
+    assert snap is not None
+    store.append_part(spark.createDataFrame([(9, "v9")], schema), table)
+    # A snapshot folder without a commit marker stands for one that stopped.
+    os.makedirs(os.path.join(table, "snapshot-load-999999999999999-deadbeef"))
+    rows = sorted(tuple(r) for r in store.read_parts(spark, table, schema).collect())
+    assert rows == [(0, "v0"), (1, "v1"), (2, "v2"), (3, "v3"), (4, "v4"), (9, "v9")]
+    assert len(store._current_parts(spark, table)) == 2

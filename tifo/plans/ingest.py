@@ -101,6 +101,7 @@ def load_mentions(
         return None
     path = f"{table_dir.rstrip('/')}/{store._new_part_name('load-')}"
     new.select(*LOAD_SCHEMA_COLUMNS).write.partitionBy("status").parquet(path)
+    store.compact(spark, table_dir, LOAD_SCHEMA, partition_by="status")
     return path
 
 

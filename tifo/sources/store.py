@@ -85,15 +85,55 @@ def append_part(df: DataFrame, table_dir: str) -> str:
     return path
 
 
+# Loads after which an append table's readers get a compacted snapshot.
+COMPACT_EVERY = 64
+
+
+def _name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _current_parts(spark: SparkSession, table_dir: str) -> list[str]:
+    """The newest committed snapshot (if any) and the loads after it."""
+    loads = _committed_parts(spark, table_dir, "load-")
+    snaps = _committed_parts(spark, table_dir, "snapshot-")
+    if not snaps:
+        return loads
+    covered = _name(snaps[-1])[len("snapshot-"):]
+    return [snaps[-1], *[p for p in loads if _name(p) > covered]]
+
+
 def read_parts(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The union of an append table's committed loads (empty if none)."""
-    parts = _committed_parts(spark, table_dir, "load-")
+    """An append table: its newest compacted snapshot plus the committed
+    loads after it (empty if none)."""
+    parts = _current_parts(spark, table_dir)
     if not parts:
         return spark.createDataFrame([], schema)
-    # Each load is its own root (it may be partitioned inside), so the loads
+    # Each part is its own root (it may be partitioned inside), so the parts
     # are read one by one and unioned.
     out = None
     for p in parts:
         part = spark.read.schema(schema).option("basePath", p).parquet(p)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def compact(
+    spark: SparkSession, table_dir: str, schema: str, partition_by: str | None = None, every: int = COMPACT_EVERY
+) -> str | None:
+    """Write the table's current rows as one snapshot once `every` loads have
+    piled up since the last one, so that readers union few parts.  Loads are
+    kept (nothing is deleted); the snapshot names the last load it covers,
+    and it only counts once committed.  Returns the snapshot's path, if
+    written."""
+    parts = _current_parts(spark, table_dir)
+    pending = [p for p in parts if _name(p).startswith("load-")]
+    if len(pending) < every:
+        return None
+    df = read_parts(spark, table_dir, schema)
+    path = f"{table_dir.rstrip('/')}/snapshot-{_name(pending[-1])}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return path

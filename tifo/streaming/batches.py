@@ -4,9 +4,10 @@ Streaming jobs here write from `foreachBatch`.  A micro-batch may run again
 after a failure (its output committed, its checkpoint not yet), so every
 write is named by the batch id: a part `load-<batch>-<random>` committed by
 Spark's commit protocol (`_SUCCESS`).  Before writing batch b, a job checks
-for a committed part of b and reuses it; earlier state is read from parts
-of batches before b only.  Re-running a batch therefore changes nothing,
-and a part left half-written by a stopped attempt is never read.
+for a committed part of b and, finding one, writes nothing.  Re-running a
+batch therefore changes nothing, and a part left half-written by a stopped
+attempt is never read.  Tables read whole are compacted into snapshots as
+parts pile up (see `sources.store.compact`).
 """
 
 from __future__ import annotations
@@ -50,27 +51,17 @@ class BatchStore:
             out = df if out is None else out.unionByName(df)
         return out
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        return self._read([p for p in self._parts() if _batch_of(p) < batch_id])
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        p = self.part(batch_id)
-        return self._read([p] if p else [])
-
     def read_all(self) -> DataFrame:
-        return self._read(self._parts())
-
-    def latest_before(self, batch_id: int) -> DataFrame | None:
-        """The newest committed part before a batch (for snapshot state)."""
-        parts = [p for p in self._parts() if _batch_of(p) < batch_id]
-        return self._read(parts[-1:]) if parts else None
+        """Every committed row: the newest snapshot plus later parts."""
+        return store.read_parts(self.spark, self.table_dir, self.schema)
 
     def latest(self) -> DataFrame | None:
         parts = self._parts()
         return self._read(parts[-1:]) if parts else None
 
-    def write(self, batch_id: int, df: DataFrame, partition_by: str | None = None) -> str:
-        """Commit a batch's part unless one is already committed."""
+    def write(self, batch_id: int, df: DataFrame, partition_by: str | None = None, compact: bool = True) -> str:
+        """Commit a batch's part unless one is already committed; then, for
+        tables read whole, compact once enough parts have piled up."""
         existing = self.part(batch_id)
         if existing:
             return existing
@@ -79,4 +70,6 @@ class BatchStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
+        if compact:
+            store.compact(self.spark, self.table_dir, self.schema, partition_by)
         return path

@@ -219,7 +219,10 @@ def player_index(
         )
         pool = batch.where(F.col("kind") == "post").select(F.col("pool").cast("double").alias("pool"))
         ranked = idx.index_from_stats(stats, pool)
-        index.write(batch_id, ranked.select("player", "mentions", "pos_sentiment", "engagement", "player_index"))
+        # Index versions replace each other; they are never read together.
+        index.write(
+            batch_id, ranked.select("player", "mentions", "pos_sentiment", "engagement", "player_index"), compact=False
+        )
 
     return _start(totals, handle, checkpoint, output_mode="complete", once=once)
 

@@ -122,18 +122,20 @@ def apply_numeric(df: DataFrame, columns: Sequence[str], kinds: Sequence[str | N
     )
 
 
-def clean_table(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_table(df: DataFrame, keep: Sequence[str] = (), names: Sequence[str] | None = None) -> DataFrame:
     """The generic steps, in order: empty rows, repeated rows, column names,
     stripped values and null tokens, in one projection after one
     de-duplication.  `keep` columns (such as the source file) are carried
     along unchanged: they do not make a row non-empty, and rows with
-    different `keep` values are never merged."""
+    different `keep` values are never merged.  `names`, when given, are the
+    raw names of the other columns (such as a file's header, which may
+    repeat a name); they are normalised instead of the column names."""
     keep = list(keep)
     data = [c for c in df.columns if c not in keep]
     df = df.na.drop(how="all", subset=data).dropDuplicates()
     types = dict(df.dtypes)
     cols = []
-    for c, name in zip(data, normalized_names(data)):
+    for c, name in zip(data, normalized_names(list(names) if names is not None else data)):
         v = F.col(f"`{c}`")
         cols.append((clean_text(v) if types[c] == "string" else v).alias(name))
     return df.select(*[F.col(f"`{k}`") for k in keep], *cols)

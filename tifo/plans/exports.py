@@ -48,9 +48,9 @@ def _cleaned_parts(records: DataFrame, files: list[str], header: list[str], data
     part is written in one job, partitioned by file.
     """
     raw = records.select(
-        F.col("file_name").alias("_file"), *[F.get("fields", i).alias(f"c{i}") for i in range(len(header))]
-    ).toDF("_file", *header)
-    table = cleaning.clean_table(raw, keep=["_file"])
+        F.col("file_name").alias("_file"), *[F.get("fields", i).alias(f"_c{i}") for i in range(len(header))]
+    )
+    table = cleaning.clean_table(raw, keep=["_file"], names=header)
     if dataset == "competitor_followers":
         return [(files, comp.merge_followers(table, by=["_file"]))]
     if dataset == "twitter_competitor_profiles":

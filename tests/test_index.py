@@ -158,3 +158,12 @@ def test_odd_rows_do_not_break_index(spark, odd):
     assert out.where(F.col("player").isNull() | (F.col("player") == "")).count() == 0
     assert out.where(F.col("player_index").isNull()).count() == 0
     assert os.path.isdir(odd)
+
+
+def test_allocated_engagement_sums_to_pool(spark, sf001):
+    out = plans.player_index(spark, sf001).agg(F.sum("engagement").alias("e")).first().e
+    posts = plans.common.posts(spark, sf001, keep=plans.POST_KEEP)
+    pool = posts.agg(
+        F.sum(F.coalesce("likes", F.lit(0)) + F.coalesce("num_comments", F.lit(0)) + F.coalesce("num_shares", F.lit(0)))
+    ).first()[0]
+    assert out == pytest.approx(pool, rel=1e-9)

@@ -59,3 +59,11 @@ def test_sniff(spark, sf001):
         head = text.split("\n", 1)[0]
         assert rows[name].header_fields == len(next(csv.reader([head], delimiter=_delim(name))))
         assert rows[name].data_lines == text.count("\n")
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 2, 3, 7])
+def test_records_do_not_depend_on_chunking(spark, odd, chunk_rows):
+    lines = spark.read.parquet(os.path.join(odd, "export_lines.parquet"))
+    whole = sorted(tuple(r) for r in dl.records(lines).collect())
+    chunked = sorted(tuple(r) for r in dl.records(lines, chunk_rows=chunk_rows).collect())
+    assert chunked == whole

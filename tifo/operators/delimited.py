@@ -3,21 +3,21 @@
 A record may span lines when a quoted field holds a line break.  Whether a
 line starts a new record depends on the quotes of every earlier line of its
 file: a line starts a record when the quotes before it are balanced.  So the
-reader counts quotes per line, takes a running total per file (spread over
-many tasks, see `prefix`), numbers records by a second running total, glues
-each record's lines back together and splits it into fields outside quotes.
-Files are never gathered into one task.
+reader counts quotes per line, takes running totals per file in chunks of
+lines (spread over many tasks), numbers the records, glues each record's
+lines back together and splits it into fields outside quotes.  Files are
+never gathered into one task.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tifo.functions.text import READER_NULL_TOKENS
-from tifo.operators.prefix import with_running_sum
+from tifo.operators.prefix import CHUNK_ROWS
 
 # Export files whose fields are separated by ';'; the others use ','.
 SEMICOLON_FILES = ("competitor_followers.csv", "twitter_competitor_profiles.csv", "youtube_comments.csv")
@@ -64,19 +64,53 @@ def count_outside_quotes(text: Column, ch: str) -> Column:
     return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
 
 
-def records(lines: DataFrame) -> DataFrame:
+def records(lines: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """(file_name, rec_idx, first_line, record): the file's records in order,
-    rec_idx 0 being the header; a record's lines are joined by line breaks."""
+    rec_idx 0 being the header; a record's lines are joined by line breaks.
+
+    A line starts a record when the quotes before it in its file are
+    balanced.  Lines are cut into chunks of consecutive line numbers; inside
+    a chunk one window gives the quotes before each line and, for both
+    possible parities at the chunk's start, which lines start records and
+    how many have started so far.  The per-chunk totals (one row per chunk)
+    then fix each chunk's real starting parity and the records started
+    before it, and the lines pick the matching case.  All lines pass through
+    one shuffle; a file of any length spreads over many tasks.
+    """
+    chunk = F.floor(F.col("line_no") / chunk_rows)
     q = lines.select(
         "file_name",
         "line_no",
         "line",
+        chunk.alias("_chunk"),
         (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))).alias("_quotes"),
     )
-    q = with_running_sum(q, ["file_name"], "line_no", "_quotes", "_quotes_before", inclusive=False)
-    q = q.withColumn("_starts", (F.col("_quotes_before") % 2 == 0).cast("int"))
-    q = with_running_sum(q, ["file_name"], "line_no", "_starts", "_rec", inclusive=True)
-    grouped = q.groupBy("file_name", (F.col("_rec") - 1).alias("rec_idx")).agg(
+    inner = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
+    before = inner.rowsBetween(Window.unboundedPreceding, -1)
+    upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    q = q.withColumn("_qb", F.coalesce(F.sum("_quotes").over(before), F.lit(0)))
+    q = q.withColumns(
+        {
+            "_s_even": (F.col("_qb") % 2 == 0).cast("int"),
+            "_s_odd": (F.col("_qb") % 2 == 1).cast("int"),
+        }
+    )
+    q = q.withColumns({"_r_even": F.sum("_s_even").over(upto), "_r_odd": F.sum("_s_odd").over(upto)})
+    totals = q.groupBy("file_name", "_chunk").agg(
+        F.sum("_quotes").alias("_tq"), F.sum("_s_even").alias("_te"), F.sum("_s_odd").alias("_to")
+    )
+    prior = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_even_in", F.coalesce(F.sum("_tq").over(prior), F.lit(0)) % 2 == 0)
+    totals = totals.withColumn("_started", F.when(F.col("_even_in"), F.col("_te")).otherwise(F.col("_to")))
+    offsets = totals.select(
+        "file_name",
+        "_chunk",
+        "_even_in",
+        F.coalesce(F.sum("_started").over(prior), F.lit(0)).alias("_before"),
+    )
+    q = q.join(offsets, ["file_name", "_chunk"])
+    rec = F.col("_before") + F.when(F.col("_even_in"), F.col("_r_even")).otherwise(F.col("_r_odd"))
+    grouped = q.groupBy("file_name", (rec - 1).alias("rec_idx")).agg(
         F.min("line_no").alias("first_line"),
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ def sniff_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATUS_SCHEMA = "file_name string, dataset string, rows bigint, columns int, status string"
 TABLES_SCHEMA = "file_name string, path string"
+# Export kinds cleaned at the same time.
+KIND_THREADS = 4
 
 
 def _file_key(name: str) -> str:
@@ -115,7 +118,9 @@ def clean_export_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> D
     kinds = {}
     for name in sorted(set(header_of) - done):
         kinds.setdefault((_dataset(name), tuple(header_of[name])), []).append(name)
-    for (dataset, header), files in kinds.items():
+
+    def run_kind(kind):
+        (dataset, header), files = kind
         try:
             status, tables = _clean_kind(spark, parsed, files, list(header), dataset, out_dir)
         except Exception:  # retry the kind file by file to isolate the failure
@@ -130,6 +135,11 @@ def clean_export_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> D
         if tables:
             store.append_part(spark.createDataFrame(tables, TABLES_SCHEMA).coalesce(1), f"{out_dir}/_tables")
         store.append_part(spark.createDataFrame(status, STATUS_SCHEMA).coalesce(1), status_dir)
+
+    # Kinds are independent: their jobs are submitted side by side so that
+    # small kinds do not leave the cluster idle.
+    with ThreadPoolExecutor(max_workers=KIND_THREADS) as pool:
+        list(pool.map(run_kind, kinds.items()))
     return store.read_parts(spark, status_dir, STATUS_SCHEMA)
 
 

@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tifo.functions.text import READER_NULL_TOKENS
-from tifo.operators.prefix import CHUNK_ROWS
 
 # Export files whose fields are separated by ';'; the others use ','.
 SEMICOLON_FILES = ("competitor_followers.csv", "twitter_competitor_profiles.csv", "youtube_comments.csv")
 
+# Consecutive lines per chunk when records are found: a file of any length
+# is spread over tasks chunk by chunk.
+CHUNK_ROWS = 1 << 16
+
 # Delimiters tried when a file's dialect is unknown, in order of preference.
 CANDIDATE_DELIMITERS = (",", ";", "\t", "|")
 

@@ -83,7 +83,7 @@ def write_csv_report(df: DataFrame, report_dir: str) -> tuple[str, int, int]:
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the index and report tables as CSV downloads, one folder of CSV
     files per report, and list what was written."""
-    out_dir = out_dir or shared_dir(spark, "reports", store._new_part_name("run-"))
+    out_dir = out_dir or shared_dir(spark, "reports", store.new_part_name("run-"))
     reports = {
         "player_index": index.player_index(spark, data_dir),
         "negative_alerts": sentiment.negative_alerts(spark, data_dir),

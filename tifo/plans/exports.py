@@ -153,7 +153,7 @@ def cleaned_table(spark: SparkSession, out_dir: str, file_name: str) -> DataFram
 def clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every raw export file into a typed table in a new folder under
     the shared checkpoint location; one status row per file."""
-    out_dir = shared_dir(spark, "tables", "clean_exports", store._new_part_name("run-"))
+    out_dir = shared_dir(spark, "tables", "clean_exports", store.new_part_name("run-"))
     return clean_export_files(spark, read_table(spark, data_dir, "export_lines"), out_dir)
 
 

@@ -99,7 +99,7 @@ def load_mentions(
     new = new.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     if new.isEmpty():
         return None
-    path = f"{table_dir.rstrip('/')}/{store._new_part_name('load-')}"
+    path = f"{table_dir.rstrip('/')}/{store.new_part_name('load-')}"
     new.select(*LOAD_SCHEMA_COLUMNS).write.partitionBy("status").parquet(path)
     store.compact(spark, table_dir, LOAD_SCHEMA, partition_by="status")
     return path
@@ -118,7 +118,7 @@ def quarantine_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def load_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both mention feeds into a new cleaned mention table in the shared
     folder and read the table back."""
-    table_dir = shared_dir(spark, "tables", "mentions", store._new_part_name("run-"))
+    table_dir = shared_dir(spark, "tables", "mentions", store.new_part_name("run-"))
     load_mentions(
         spark, read_table(spark, data_dir, "social_topics"), read_table(spark, data_dir, "news_topics"), table_dir
     )

@@ -18,7 +18,7 @@ from tifo.streaming import jobs
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = shared_dir(spark, "streams", name, store._new_part_name("run-"))
+    run = shared_dir(spark, "streams", name, store.new_part_name("run-"))
     return f"{run}/table", f"{run}/checkpoint"
 
 

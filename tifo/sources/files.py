@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tifo.functions.text import READER_NULL_TOKENS
 from tifo.operators.delimited import CANDIDATE_DELIMITERS, count_outside_quotes
 from tifo.plans.catalog import csv_ready
-from tifo.sources.store import _fs
+from tifo.sources.store import filesystem
 
 OVERFLOW = "_overflow"
 
@@ -62,7 +62,7 @@ def read_sniffed(spark: SparkSession, paths: list[str] | str, candidates=CANDIDA
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Files of a folder whose names end in `suffix` (no recursion)."""
-    fs, root = _fs(spark, folder)
+    fs, root = filesystem(spark, folder)
     if not fs.exists(root):
         return []
     return sorted(
@@ -109,7 +109,7 @@ def files_freshness(spark: SparkSession, folder: str, glob: str = "*.csv") -> Da
     """A one-row label of how recent a folder's files are: 'Last updated:
     YYYY-MM-DD HH:MM' from the newest modification time, 'No data folder'
     or 'No data files found'."""
-    fs, root = _fs(spark, folder)
+    fs, root = filesystem(spark, folder)
     if not fs.exists(root):
         return spark.createDataFrame([("No data folder",)], "label string")
     if not list_files(spark, folder, glob.lstrip("*")):

@@ -22,14 +22,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The session's Hadoop FileSystem for `path`, and the path itself."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _committed_parts(spark: SparkSession, table_dir: str, prefix: str) -> list[str]:
-    fs, root = _fs(spark, table_dir)
+def committed_parts(spark: SparkSession, table_dir: str, prefix: str) -> list[str]:
+    """Sub-folders of `table_dir` named with `prefix` that hold Spark's
+    `_SUCCESS` commit marker, in name order."""
+    fs, root = filesystem(spark, table_dir)
     if not fs.exists(root):
         return []
     jvm = spark.sparkContext._jvm
@@ -42,7 +45,8 @@ def _committed_parts(spark: SparkSession, table_dir: str, prefix: str) -> list[s
     return sorted(parts)
 
 
-def _new_part_name(prefix: str) -> str:
+def new_part_name(prefix: str) -> str:
+    """A new part folder name: `prefix`, the time in milliseconds, a random tail."""
     # Time first, so names sort in write order; a random tail keeps two
     # writers of the same millisecond apart.
     return f"{prefix}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -56,7 +60,7 @@ def write_version(
     The previous version stays readable until this write has committed, and
     is never deleted: the newest committed version replaces it for readers.
     """
-    path = f"{table_dir.rstrip('/')}/{_new_part_name('version-')}"
+    path = f"{table_dir.rstrip('/')}/{new_part_name('version-')}"
     writer = df.write.mode("errorifexists").format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -65,7 +69,7 @@ def write_version(
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    parts = _committed_parts(spark, table_dir, "version-")
+    parts = committed_parts(spark, table_dir, "version-")
     return parts[-1] if parts else None
 
 
@@ -80,7 +84,7 @@ def read_current(spark: SparkSession, table_dir: str, schema: str | None = None)
 
 def append_part(df: DataFrame, table_dir: str) -> str:
     """Add one committed load to an append table; returns its path."""
-    path = f"{table_dir.rstrip('/')}/{_new_part_name('load-')}"
+    path = f"{table_dir.rstrip('/')}/{new_part_name('load-')}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -95,8 +99,8 @@ def _name(path: str) -> str:
 
 def _current_parts(spark: SparkSession, table_dir: str) -> list[str]:
     """The newest committed snapshot (if any) and the loads after it."""
-    loads = _committed_parts(spark, table_dir, "load-")
-    snaps = _committed_parts(spark, table_dir, "snapshot-")
+    loads = committed_parts(spark, table_dir, "load-")
+    snaps = committed_parts(spark, table_dir, "snapshot-")
     if not snaps:
         return loads
     covered = _name(snaps[-1])[len("snapshot-"):]

@@ -33,7 +33,7 @@ class BatchStore:
         self.schema = schema
 
     def _parts(self) -> list[str]:
-        return store._committed_parts(self.spark, self.table_dir, "load-")
+        return store.committed_parts(self.spark, self.table_dir, "load-")
 
     def part(self, batch_id: int) -> str | None:
         """The committed part of a batch, if any."""

@@ -159,6 +159,11 @@ def forecast(series: DataFrame, key: str, periods: int = 30, min_days: int = 2)
     """
     counts = series.groupBy(key).agg(F.count(F.lit(1)).alias("_days"))
     kept = series.join(counts.where(F.col("_days") >= min_days), key, "left_semi")
+    # Series are small in bytes but costly to fit, so adaptive execution
+    # would pack them into a few tasks.  An explicit partition count by key
+    # keeps the fits spread over the cluster (and is the grouping the fit
+    # needs, so it adds no shuffle).
+    kept = kept.repartition(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
     key_type = dict(series.dtypes)[key]
     schema = f"{key} {key_type}, ds date, yhat double, yhat_lower double, yhat_upper double"
 

@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of buckets the distinct values are split into for the exact rank.
+# Number of buckets the rows of one measure are split into for the exact rank.
 DEFAULT_BUCKETS = 64
 # Quantile grid of the approximate rank and the accuracy of its sketch.
 APPROX_GRID = 1000
@@ -49,7 +49,7 @@ def with_pct_ranks(
     All measures are ranked in one pass over a long form of the rows
     (group, measure, value).  Rows are split into buckets at approximate
     quantiles of each measure (one aggregation computes all quantiles; its
-    small result reaches the tasks as a scalar subquery).  One window,
+    result, one row per measure, is broadcast).  One window,
     partitioned by (group, measure, bucket), gives each row the smaller
     values in its bucket (rank - 1) and its ties (a count over a finer
     partitioning of the same rows, so no further shuffle).  The per-bucket

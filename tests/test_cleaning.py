@@ -207,3 +207,10 @@ def test_parse_hashtags(spark):
     df = spark.createDataFrame([(1, '["a", "B"]'), (2, "['x', 'y']"), (3, "junk"), (4, "[]"), (5, None)], "id int, hashtags string")
     got = {r.id: r.hashtags for r in parse_hashtags(df).collect()}
     assert got == {1: ["a", "B"], 2: ["x", "y"], 3: None, 4: [], 5: None}
+
+
+@pytest.mark.parametrize("raw", ["snap chat", "we-chat", "3d tv", "ÉLAN vital", "don't"])
+def test_title_case_matches_python(spark, raw):
+    from tifo.functions.labels import title_case
+
+    assert _one(spark, title_case, raw) == raw.title()

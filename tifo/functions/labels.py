@@ -39,6 +39,19 @@ CLUB_ALIASES = {
 }
 
 
+def title_case(c: Column | str) -> Column:
+    """Title case as Python's str.title() gives it: a letter is upper-cased
+    when the character before it is not a letter, lower-cased otherwise."""
+    chars = F.split(col_of(c), "")
+
+    def one(ch: Column, i: Column) -> Column:
+        prev = F.get(chars, i - 1)
+        starts = (i == 0) | ~prev.rlike("^\\p{L}$")
+        return F.when(starts, F.upper(ch)).otherwise(F.lower(ch))
+
+    return F.when(col_of(c).isNotNull(), F.array_join(F.transform(chars, one), ""))
+
+
 def canonical_platform(c: Column | str) -> Column:
     """One spelling per platform: stripped, known labels mapped case-insensitively,
     other labels title-cased, empty or null as null."""
@@ -47,7 +60,7 @@ def canonical_platform(c: Column | str) -> Column:
     expr = F.when(s.isNull(), F.lit(None).cast("string"))
     for spelling, name in PLATFORM_SPELLINGS.items():
         expr = expr.when(low == spelling, F.lit(name))
-    return expr.otherwise(F.initcap(s))
+    return expr.otherwise(title_case(s))
 
 
 def platform_from_dataset(c: Column | str) -> Column:

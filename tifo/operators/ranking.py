@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 
 # Number of buckets the rows of one measure are split into for the exact rank.
 DEFAULT_BUCKETS = 64
-# Quantile grid of the approximate rank and the accuracy of its sketch.
-APPROX_GRID = 1000
+# Quantile grid of the approximate rank and the accuracy of its sketch: the
+# rank error stays below about 1/400 + 1/100000, inside the 0.005 allowed.
+APPROX_GRID = 400
 APPROX_ACCURACY = 100_000
 
 

@@ -129,7 +129,7 @@ class Pieces:
 def window_sum(hashes: np.ndarray, n: int) -> np.ndarray:
     """An order-dependent sum of each hash and the n - 1 after it (undefined where fewer follow)."""
     out = np.zeros(len(hashes), np.uint64)
-    for k in range(n):
+    for k in range(min(n, len(out))):
         out[: len(out) - k] += hashes[k:] * np.uint64(pow(_BASE, k + 1, 2**64))
     return out
 

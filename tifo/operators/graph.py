@@ -27,48 +27,40 @@ def node_degree(edges: DataFrame) -> DataFrame:
     )
 
 
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of any graph: (node, component), the component
+    being the smallest node in it.
+
+    `edges` has two columns of one type; nodes are its values.  Each round
+    links every node's larger neighbours, then its smaller ones, to the
+    smallest neighbour ("large star" and "small star"), which leaves one star
+    per component after about log(nodes) rounds, however long the paths are.
+    Rounds are checkpointed to the shared checkpoint folder, so a lost
+    executor only repeats the current one.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    u, v = edges.columns
+    links = edges.select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).where("u > v").distinct().checkpoint()
+    before = None
+    while (state := links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()) != before:
+        before = state
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(smallest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = small.unionByName(smallest.withColumnRenamed("m", "v")).distinct().checkpoint()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of the bipartite profile-tag graph.
 
     Each node is named 'profile:<name>' or 'tag:<tag>'; its component is the
-    smallest such name in it.  Labels are propagated by minimum across the
-    edges until no label changes: each round is one join and one
-    aggregation per side, the number of rounds is the graph's diameter, and
-    the labels are checkpointed to the shared checkpoint folder after every
-    round so that lineage stays short and a lost executor only repeats the
-    current round.
+    smallest such name in it.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(
-        F.concat(F.lit("profile:"), "profile_name").alias("p"), F.concat(F.lit("tag:"), "tag").alias("t")
-    ).checkpoint()
-    # Start: each profile takes the smallest of its own name and its tags'.
-    labels = e.groupBy("p").agg(F.least(F.min("t"), F.first("p")).alias("label")).checkpoint()
-    while True:
-        # Tags take the smallest label of their profiles, then profiles the
-        # smallest label of their tags.
-        tag_labels = (
-            e.join(labels, "p")
-            .groupBy("t")
-            .agg(F.min("label").alias("tlabel"))
-        )
-        new = (
-            e.join(tag_labels, "t")
-            .groupBy("p")
-            .agg(F.min("tlabel").alias("nlabel"))
-            .join(labels, "p")
-            .select("p", F.least("nlabel", "label").alias("label"), (F.col("nlabel") < F.col("label")).alias("_moved"))
-            .checkpoint()
-        )
-        moved = new.where("_moved").limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    tag_labels = e.join(labels, "p").groupBy("t").agg(F.min("label").alias("label"))
-    nodes = labels.select(F.col("p").alias("name"), "label").unionByName(
-        tag_labels.select(F.col("t").alias("name"), "label")
-    )
+    named = edges.select(F.concat(F.lit("profile:"), "profile_name").alias("p"), F.concat(F.lit("tag:"), "tag").alias("t"))
+    nodes = components(named).select(F.col("node").alias("name"), F.col("component").alias("label"))
     sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return nodes.join(sizes, "label").select(
         F.when(F.col("name").startswith("profile:"), F.lit("profile")).otherwise(F.lit("tag")).alias("node_kind"),

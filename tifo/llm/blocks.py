@@ -1,7 +1,8 @@
 """Whole-text scans inside Spark tasks: words, lines and windows as NumPy arrays.
 
 Spark partitions the rows; a task sees each Arrow batch as blocks of whole
-texts in UTF-8, about BLOCK_BYTES long (a longer text is a block of its own),
+texts in UTF-8, about BLOCK_BYTES long (a longer text is a block of its own, and a block has
+BLOCK_TEXTS texts at most),
 so the arrays of a scan stay small however large a batch is. Words are runs of
 bytes other than space and tab to carriage return.
 
@@ -24,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
+BLOCK_TEXTS = 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 1
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -150,7 +152,7 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, Blo
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     low = 0
     while low < len(texts):
-        high = max(low + 1, int(np.searchsorted(first, first[low] + limit, "right")) - 1)
+        high = min(max(low + 1, int(np.searchsorted(first, first[low] + limit, "right")) - 1), low + BLOCK_TEXTS)
         yield low, Block(data[first[low] : first[high]], first[low : high + 1] - first[low])
         low = high
 

@@ -100,7 +100,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id")
 
     def item_windows(rows: pa.RecordBatch, block: Block) -> dict:
         text, place, hashes, where = _windows(block, range(LEAST_WORDS, WINDOW + 1), True)
-        count = np.bincount(text, minlength=block.size)
+        count = np.bincount(text[np.unique(where[0], return_index=True)[1]], minlength=block.size)
         return {"item_id": rows.column("item_id").take(pa.array(text)), "hash": hashes.view(np.int64), "at": place, "windows": count[text], "span": where[1], "own": _values(*where)}
 
     items = explode_blocks(benchmark.select("item_id", "text").where("item_id is not null"), item_windows, "item_id long, hash long, at int, windows int, span int, own array<long>").distinct()

@@ -16,10 +16,9 @@ Every link that counts is verified on the sets themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,10 +36,11 @@ COMMON_CELLS = 1 << 18
 #: Sets that one tree holds at most; larger groups are compared part by part.
 TREE_SETS = 2048
 LEAF_SETS = 16
+_SHINGLE = np.uint64(2**48 - 1)
 
 
-def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' different shingles in order of their hashes, and where each text's begin; a short text is one shingle."""
+def _shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Text and 48-bit hash of every shingle; a text of fewer than SHINGLE_WORDS words is one shingle."""
     words = block.lower().words
     hashes, at = words.windows(SHINGLE_WORDS)
     text = words.text[at]
@@ -50,12 +50,15 @@ def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
         if len(short):
             hashes = np.concatenate((hashes, mix(window_sum(words.hash, size)[words.first[short]] + np.uint64(size))))
             text = np.concatenate((text, short))
-    order = np.lexsort((hashes, text))
-    hashes, text = hashes[order], text[order]
-    new = np.ones(len(text), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    hashes, text = hashes[new], text[new]
-    return hashes, np.searchsorted(text, np.arange(block.size + 1))
+    return text.astype(np.uint64), hashes >> np.uint64(16)
+
+
+def shingle_sets(block: Block, order: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' different shingles in order, and where each text's begin; order may turn the hashes into other 48-bit numbers first."""
+    text, hashes = _shingles(block)
+    both = np.sort(text << np.uint64(48) | (order(hashes) if order else hashes))
+    both = both[np.concatenate(([True], both[1:] != both[:-1]))] if len(both) else both
+    return both & _SHINGLE, np.searchsorted(both >> np.uint64(48), np.arange(block.size + 1))
 
 
 def _classes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -78,20 +81,26 @@ def _first_shingles(documents: DataFrame) -> DataFrame:
     """Rows (token, class) of the shingles that two similar sets can't both miss."""
 
     def cells(_, block: Block) -> np.ndarray:
-        return (shingle_sets(block)[0] & np.uint64(COMMON_CELLS - 1)).astype(np.int64)
+        return (_shingles(block)[1] & np.uint64(COMMON_CELLS - 1)).astype(np.int64)
 
     seen = count_table(documents, COMMON_CELLS, cells)
     usual = seen.mean()
-    common = np.where(seen > usual + 8 * np.sqrt(usual) + 8, seen, 0)
+    common = np.where(seen > usual + 8 * np.sqrt(usual) + 8, np.log2(np.maximum(seen, 1)) + 1, 0).astype(np.uint64) << np.uint64(42)
+
+    def rare_first(hashes: np.ndarray) -> np.ndarray:
+        return common[(hashes & np.uint64(COMMON_CELLS - 1)).astype(np.int64)] | hashes >> np.uint64(6)
+
+    seen_here: set[int] = set()  # each task fills its own, so that copies send their shingles once a task
 
     def scan(_, block: Block) -> dict:
-        hashes, first = shingle_sets(block)
+        classes = _classes(*shingle_sets(block))
+        tokens, first = shingle_sets(block, rare_first)
+        new = np.array([c not in seen_here and not seen_here.add(c) for c in classes.tolist()], bool)
         n = np.diff(first)
         text = np.repeat(np.arange(block.size), n)
-        order = np.lexsort((hashes, common[(hashes & np.uint64(COMMON_CELLS - 1)).astype(np.int64)], text))
         need = n - (MIN_PERCENT * n + 99) // 100 + 1
-        kept = np.arange(len(text)) - first[text] < need[text]
-        return {"token": hashes[order][kept].view(np.int64), "class": _classes(hashes, first)[text[kept]]}
+        kept = (np.arange(len(text)) - first[text] < need[text]) & new[text]
+        return {"token": tokens[kept].view(np.int64), "class": classes[text[kept]]}
 
     return explode_blocks(documents.select("text"), scan, "token long, class long")
 
@@ -188,24 +197,47 @@ class SignatureTree:
 def _tree_pairs(blocks: DataFrame) -> DataFrame:
     """Pairs that the signature trees of the blocks (block, step, part, class, n, group, bits) leave over."""
 
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("n")
-        width = int(_width(rows["step"].iloc[0])) // 64
-        bits = np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width), axis=0) for b in rows["bits"]])
-        found = list(SignatureTree(bits, rows["n"].to_numpy(np.int64), rows["group"].to_numpy()).pairs())
-        i, j = (np.concatenate([f[k] for f in found] or [np.zeros(0, np.int64)]) for k in (0, 1))
-        ids = rows["class"].to_numpy()
-        return pd.DataFrame({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
-
-    return blocks.groupBy("block", "step", "part").applyInPandas(search, "a long, b long").distinct()
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def search(rows: pa.Table) -> pa.RecordBatch:
+        """The pairs of some whole blocks."""
+        keys = np.stack([rows[c].to_numpy() for c in ("block", "step", "part")])
+        edge = np.concatenate(([0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [rows.num_rows]))
+        n, group, ids, bits = rows["n"].to_numpy().astype(np.int64), rows["group"].to_numpy(), rows["class"].to_numpy(), rows["bits"].to_pylist()
+        found = [np.zeros((2, 0), np.int64)]
+        for low, high in zip(edge, edge[1:]):
+            if (group[low:high] == group[low]).all():
+                continue
+            width = int(_width(keys[1, low])) // 64
+            signatures = np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width), axis=0) for b in bits[low:high]])
+            found += [ids[low + np.stack(pair)] for pair in SignatureTree(signatures, n[low:high], group[low:high]).pairs()]
+        pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+        return pa.record_batch(list(pairs), schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Searches whole blocks; the last one of a batch waits for the next batch."""
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            last = [rows[c][-1] for c in ("block", "step", "part")] if rows.num_rows else []
+            same = np.all([rows[c].to_numpy() == v.as_py() for c, v in zip(("block", "step", "part"), last)], axis=0) if last else np.ones(0, bool)
+            cut = int(np.argmax(same)) if len(same) else 0
+            if cut:
+                yield search(rows.slice(0, cut))
+            held = rows.slice(cut)
+        if held is not None and held.num_rows:
+            yield search(held)
+
+    key = ["block", "step", "part"]
+    return blocks.repartition(*key).sortWithinPartitions(*key, "n").mapInArrow(run, "a long, b long").distinct()
 
 
 def similar_classes(documents: DataFrame) -> DataFrame:
     """Links (a, b) that connect all classes of `documents` (text) as all pairs of similar sets would."""
     ensure_checkpoint_dir(documents.sparkSession)
     same = Window.partitionBy("token")
-    rows = _first_shingles(documents).distinct().withColumns({"first": F.min("class").over(same), "last": F.max("class").over(same)})
-    shared = rows.where("first < last").select("token", "class", "first").checkpoint()
+    rows = _first_shingles(documents).withColumns({"first": F.min("class").over(same), "last": F.max("class").over(same)})
+    shared = rows.where("first < last").select("token", "class", "first").distinct().checkpoint()
     sets = _sets(documents, shared.select("class").distinct()).checkpoint()
 
     best = shared.where("class > first").groupBy("class", "first").count().groupBy(F.col("class").alias("a")).agg(F.max_by("first", F.struct("count", "first")).alias("b"))
@@ -214,7 +246,7 @@ def similar_classes(documents: DataFrame) -> DataFrame:
 
     grouped = shared.join(groups, "class", "left").select("token", "class", F.coalesce("group", "class").alias("group"))
     # Tokens that the same classes share make one block.
-    told = grouped.withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same), "block": F.sum(F.xxhash64("class").cast("decimal(38,0)")).over(same)})
+    told = grouped.withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same), "block": F.sum(F.shiftright(F.xxhash64("class"), 20)).over(same)})
     left = told.where("low < high").select("block", "class", "group").distinct()
 
     def signatures(n: pa.Array, shingles: pa.Array) -> pa.Array:
@@ -228,7 +260,7 @@ def similar_classes(documents: DataFrame) -> DataFrame:
     sizes = stepped.groupBy("block", "step").agg(F.ceil(F.count("*") * 2 / TREE_SETS).cast("int").alias("parts"), F.count("*").alias("rows")).where("rows > 1")
     own = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
     parted = stepped.join(sizes, ["block", "step"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = parted.withColumn("part", F.struct(F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
+    blocks = parted.withColumn("part", F.least("own", "other") * F.col("parts") + F.greatest("own", "other"))
     more = _verified(_tree_pairs(blocks.select("block", "step", "part", "class", "n", "group", "bits")), sets)
     return links.unionByName(more)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BLOCK_TEXTS = 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 1
 SPACE = np.zeros(256, bool)
@@ -68,14 +68,14 @@ class Block:
 
     @cached_property
     def _sums(self) -> np.ndarray:
-        up, _ = _powers(1 << max(20, int(len(self.data)).bit_length()))
+        up, _ = _powers(1 << max(18, int(len(self.data)).bit_length()))
         out = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_CODES[self.data] * up[: len(self.data)], out=out[1:])
         return out
 
     def slices(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The hash of each slice of bytes; equal bytes give equal hashes in every block."""
-        _, down = _powers(1 << max(20, int(len(self.data)).bit_length()))
+        _, down = _powers(1 << max(18, int(len(self.data)).bit_length()))
         return mix((self._sums[end] - self._sums[start]) * down[np.minimum(start, len(down) - 1)] + (end - start).astype(np.uint64))
 
     def split(self, separators: np.ndarray) -> Pieces:

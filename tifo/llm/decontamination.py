@@ -69,9 +69,9 @@ def _windows(block: Block, spans: Iterable[int], whole: bool) -> tuple[np.ndarra
             at = at[n[text[at]] == span]
         at = at[2 * (slots[at + span] - slots[at]) <= span]
         found += [(text[at], at, mix(window_sum(template, span)[at] + np.uint64(span)), np.full(len(at), span))]
-        # Names can't be told in texts all in small or capital letters: windows with placeholders also go as written.
+        # Names can't be told in texts all in small or capital letters: windows with placeholders also go as written, without values.
         at = at[slots[at + span] > slots[at]]
-        found += [(text[at], at, mix(window_sum(written, span)[at] + np.uint64(span)), np.full(len(at), span))]
+        found += [(text[at], at, mix(window_sum(written, span)[at] + np.uint64(span)), np.zeros(len(at), np.int64))]
     if not found:
         found = [(text[:0], text[:0], written[:0], text[:0])]
     text, at, hashes, span = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -104,7 +104,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id")
         return {"item_id": rows.column("item_id").take(pa.array(text)), "hash": hashes.view(np.int64), "at": place, "windows": count[text], "span": where[1], "own": _values(*where)}
 
     items = explode_blocks(benchmark.select("item_id", "text").where("item_id is not null"), item_windows, "item_id long, hash long, at int, windows int, span int, own array<long>").distinct()
-    spans = [r.span for r in items.select("span").distinct().collect()]
+    spans = [r.span for r in items.where("span > 0").select("span").distinct().collect()]
     cells = items.select(F.pmod("hash", F.lit(FILTER_CELLS)).alias("cell")).distinct().toPandas()["cell"].to_numpy()
     known = np.zeros(FILTER_CELLS, bool)
     known[cells.astype(np.int64)] = True

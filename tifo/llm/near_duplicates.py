@@ -146,8 +146,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _width(step: np.ndarray | int) -> np.ndarray:
-    """Bits of the signatures in a size step: twice the shingles or more, a power of two."""
-    return 1 << np.ceil(np.log2(2 * (4 / 3) ** (np.asarray(step) + 1) + 64)).astype(np.int64)
+    """Bits of the signatures in a size step: as many as shingles or more, a power of two."""
+    return 1 << np.ceil(np.log2((4 / 3) ** (np.asarray(step) + 1) + 64)).astype(np.int64)
 
 
 def _signature(shingles: np.ndarray, width: int) -> np.ndarray:
@@ -253,14 +253,14 @@ def similar_classes(documents: DataFrame) -> DataFrame:
         steps = np.floor(np.log(n.to_numpy()) / np.log(4 / 3)).astype(int)
         return pa.array([_signature(np.frombuffer(s.as_buffer(), np.uint32), int(_width(k + 1))).tobytes() for k, s in zip(steps, shingles, strict=True)], pa.binary())
 
-    signed = sets.select("class", "n", F.arrow_udf(signatures, "binary")("n", "shingles").alias("bits"))
     # Similar sets are in the same size step or in neighbouring ones; each set goes to its own and the next.
     step = F.floor(F.log("n") / F.log(F.lit(4 / 3))).cast("int")
-    stepped = left.join(signed.select("class", "n", "bits", F.explode(F.array(step, step + 1)).alias("step")), "class")
-    sizes = stepped.groupBy("block", "step").agg(F.ceil(F.count("*") * 2 / TREE_SETS).cast("int").alias("parts"), F.count("*").alias("rows")).where("rows > 1")
+    stepped = left.join(sets.select("class", "n"), "class").withColumn("step", F.explode(F.array(step, step + 1)))
+    sizes = stepped.groupBy("block", "step").agg(F.ceil(F.count("*") * 2 / TREE_SETS).cast("int").alias("parts"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     own = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
-    parted = stepped.join(sizes, ["block", "step"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    parted = stepped.join(sizes.drop("low", "high"), ["block", "step"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     blocks = parted.withColumn("part", F.least("own", "other") * F.col("parts") + F.greatest("own", "other"))
+    blocks = blocks.join(sets.select("class", F.arrow_udf(signatures, "binary")("n", "shingles").alias("bits")), "class")
     more = _verified(_tree_pairs(blocks.select("block", "step", "part", "class", "n", "group", "bits")), sets)
     return links.unionByName(more)
 

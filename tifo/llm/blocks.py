@@ -87,11 +87,11 @@ class Block:
         start, end = np.flatnonzero(inside & ~before[:-1]), np.flatnonzero(inside & ~before[1:]) + 1
         return Pieces(self, start, end, np.searchsorted(start, self.first))
 
-    @cached_property
+    @property
     def words(self) -> Pieces:
         return self.split(SPACE)
 
-    @cached_property
+    @property
     def lines(self) -> Pieces:
         """What lies between line feeds; a text has one line more than line feeds."""
         feeds = np.flatnonzero(self.data == 10)
@@ -106,7 +106,11 @@ class Block:
 
 @dataclass
 class Pieces:
-    """Slices of a block in order; first tells where each text's slices begin."""
+    """Slices of a block in order; first tells where each text's slices begin.
+
+    Pieces hold their block, so a block keeps none of its pieces: arrays are
+    freed as soon as a scan is done with them.
+    """
 
     block: Block
     start: np.ndarray

@@ -105,23 +105,24 @@ def _first_shingles(documents: DataFrame) -> DataFrame:
     return explode_blocks(documents.select("text"), scan, "token long, class long")
 
 
-def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(class, n, shingles) of the wanted classes; shingles are the lower halves of the hashes in order of the whole ones."""
+def _sets(documents: DataFrame, wanted: DataFrame, form: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """(class, n, data) of the wanted classes; form turns a set's hashes into data."""
     cells = 1 << 24
     chosen = np.zeros(cells, bool)  # spares other texts the way to the JVM; its size is fixed
     chosen[_cells(wanted, cells)] = True
     packed = np.packbits(chosen)
+    seen_here: set[int] = set()
 
     def scan(_, block: Block) -> dict:
         hashes, first = shingle_sets(block)
         classes = _classes(hashes, first)
         cell = classes & (cells - 1)
         likely = np.flatnonzero(packed[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1)
-        low = np.ascontiguousarray(hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        return {"class": classes[likely], "n": np.diff(first)[likely], "shingles": [np.sort(low[first[k] : first[k + 1]]).tobytes() for k in likely]}
+        likely = [k for k in likely if classes[k] not in seen_here and not seen_here.add(classes[k])]
+        return {"class": classes[likely], "n": np.diff(first)[likely], "data": [form(hashes[first[k] : first[k + 1]].astype(np.uint32)) for k in likely]}
 
-    found = explode_blocks(documents.select("text"), scan, "class long, n int, shingles binary")
-    return found.join(wanted, "class", "left_semi").groupBy("class").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+    found = explode_blocks(documents.select("text"), scan, "class long, n int, data binary")
+    return found.join(wanted, "class", "left_semi").groupBy("class").agg(F.first("n").alias("n"), F.first("data").alias("data")).checkpoint()
 
 
 def _cells(wanted: DataFrame, cells: int) -> np.ndarray:
@@ -129,8 +130,11 @@ def _cells(wanted: DataFrame, cells: int) -> np.ndarray:
     return wanted.select(F.pmod("class", F.lit(cells)).cast("int").alias("cell")).distinct().toPandas()["cell"].to_numpy()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes that are similar enough."""
+def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (a, b) of classes that are similar enough, by the lower halves of their shingles' hashes."""
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.col("a").alias("class")).unionByName(pairs.select(F.col("b").alias("class"))).distinct()
+    sets = _sets(documents, wanted, lambda s: np.sort(s).tobytes())
 
     def similar(x: pa.Array, y: pa.Array) -> pa.Array:
         out = []
@@ -140,8 +144,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             out.append(100 * both >= MIN_PERCENT * (len(p) + len(q) - both))
         return pa.array(out, pa.bool_())
 
-    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
+    left = sets.select(F.col("class").alias("a"), F.col("data").alias("x"))
+    right = sets.select(F.col("class").alias("b"), F.col("data").alias("y"))
     return pairs.join(left, "a").join(right, "b").where(F.arrow_udf(similar, "boolean")("x", "y")).select("a", "b")
 
 
@@ -150,10 +154,12 @@ def _width(step: np.ndarray | int) -> np.ndarray:
     return 1 << np.ceil(np.log2((4 / 3) ** (np.asarray(step) + 1) + 64)).astype(np.int64)
 
 
-def _signature(shingles: np.ndarray, width: int) -> np.ndarray:
+def _signature(shingles: np.ndarray) -> bytes:
+    """The token bitmap of a set, wide enough for the size step after its own."""
+    width = int(_width(int(np.log(len(shingles)) / np.log(4 / 3)) + 1))
     bits = np.zeros(width, bool)
     bits[shingles & np.uint32(width - 1)] = True
-    return np.packbits(bits).view(np.uint64)
+    return np.packbits(bits).tobytes()
 
 
 class SignatureTree:
@@ -238,10 +244,12 @@ def similar_classes(documents: DataFrame) -> DataFrame:
     same = Window.partitionBy("token")
     rows = _first_shingles(documents).withColumns({"first": F.min("class").over(same), "last": F.max("class").over(same)})
     shared = rows.where("first < last").select("token", "class", "first").distinct().checkpoint()
-    sets = _sets(documents, shared.select("class").distinct()).checkpoint()
+    signed = _sets(documents, shared.select("class").distinct(), _signature)
 
-    best = shared.where("class > first").groupBy("class", "first").count().groupBy(F.col("class").alias("a")).agg(F.max_by("first", F.struct("count", "first")).alias("b"))
-    links = _verified(best, sets).checkpoint()
+    best = shared.where("class > first").groupBy("class", "first").count().groupBy("class").agg(F.max(F.struct("count", "first")).alias("best"))
+    # Copies share most of these shingles, not only those of a common passage; the others are left to the trees.
+    best = best.join(signed.select("class", "n"), "class").where("12 * best.count >= n").select(F.col("class").alias("a"), F.col("best.first").alias("b"))
+    links = _verified(best, documents).checkpoint()
     groups = components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
 
     grouped = shared.join(groups, "class", "left").select("token", "class", F.coalesce("group", "class").alias("group"))
@@ -249,19 +257,15 @@ def similar_classes(documents: DataFrame) -> DataFrame:
     told = grouped.withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same), "block": F.sum(F.shiftright(F.xxhash64("class"), 20)).over(same)})
     left = told.where("low < high").select("block", "class", "group").distinct()
 
-    def signatures(n: pa.Array, shingles: pa.Array) -> pa.Array:
-        steps = np.floor(np.log(n.to_numpy()) / np.log(4 / 3)).astype(int)
-        return pa.array([_signature(np.frombuffer(s.as_buffer(), np.uint32), int(_width(k + 1))).tobytes() for k, s in zip(steps, shingles, strict=True)], pa.binary())
-
     # Similar sets are in the same size step or in neighbouring ones; each set goes to its own and the next.
     step = F.floor(F.log("n") / F.log(F.lit(4 / 3))).cast("int")
-    stepped = left.join(sets.select("class", "n"), "class").withColumn("step", F.explode(F.array(step, step + 1)))
+    stepped = left.join(signed.select("class", "n"), "class").withColumn("step", F.explode(F.array(step, step + 1)))
     sizes = stepped.groupBy("block", "step").agg(F.ceil(F.count("*") * 2 / TREE_SETS).cast("int").alias("parts"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     own = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
     parted = stepped.join(sizes.drop("low", "high"), ["block", "step"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     blocks = parted.withColumn("part", F.least("own", "other") * F.col("parts") + F.greatest("own", "other"))
-    blocks = blocks.join(sets.select("class", F.arrow_udf(signatures, "binary")("n", "shingles").alias("bits")), "class")
-    more = _verified(_tree_pairs(blocks.select("block", "step", "part", "class", "n", "group", "bits")), sets)
+    blocks = blocks.join(signed.select("class", F.col("data").alias("bits")), "class")
+    more = _verified(_tree_pairs(blocks.select("block", "step", "part", "class", "n", "group", "bits")), documents)
     return links.unionByName(more)
 
 

@@ -162,6 +162,18 @@ def _signature(shingles: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def _may_match(na: pa.Array, nb: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
+    """Whether two sets' sizes and signatures leave room for enough overlap."""
+    out = []
+    for n, m, x, y in zip(na.to_pylist(), nb.to_pylist(), a, b, strict=True):
+        x, y = (np.frombuffer(bits.as_buffer(), np.uint64) for bits in (x, y))
+        width = min(len(x), len(y))
+        x, y = (np.bitwise_or.reduce(bits.reshape(-1, width), axis=0) for bits in (x, y))
+        both = int(np.bitwise_count(x & y).sum()) + min(n - int(np.bitwise_count(x).sum()), m - int(np.bitwise_count(y).sum()))
+        out.append((100 + MIN_PERCENT) * min(both, n, m) >= MIN_PERCENT * (n + m))
+    return pa.array(out, pa.bool_())
+
+
 class SignatureTree:
     """Sets in order of size under nodes that combine LEAF_SETS, then twice as many each: bitmap, sizes, groups."""
 
@@ -247,8 +259,9 @@ def similar_classes(documents: DataFrame) -> DataFrame:
     signed = _sets(documents, shared.select("class").distinct(), _signature)
 
     best = shared.where("class > first").groupBy("class", "first").count().groupBy("class").agg(F.max(F.struct("count", "first")).alias("best"))
-    # Copies share most of these shingles, not only those of a common passage; the others are left to the trees.
-    best = best.join(signed.select("class", "n"), "class").where("12 * best.count >= n").select(F.col("class").alias("a"), F.col("best.first").alias("b"))
+    sides = [signed.select(F.col("class").alias(c), F.col("n").alias(f"n{c}"), F.col("data").alias(f"bits{c}")) for c in "ab"]
+    best = best.select(F.col("class").alias("a"), F.col("best.first").alias("b")).join(sides[0], "a").join(sides[1], "b")
+    best = best.where(F.arrow_udf(_may_match, "boolean")("na", "nb", "bitsa", "bitsb")).select("a", "b")
     links = _verified(best, documents).checkpoint()
     groups = components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
 

@@ -79,3 +79,23 @@ def test_compaction_keeps_rows(spark):
     rows = sorted(tuple(r) for r in store.read_parts(spark, table, schema).collect())
     assert rows == [(0, "v0"), (1, "v1"), (2, "v2"), (3, "v3"), (4, "v4"), (9, "v9")]
     assert len(store._current_parts(spark, table)) == 2
+
+
+def test_load_committed_after_a_snapshot_is_read(spark, tmp_path):
+    from tifo.sources import store
+
+    table = str(tmp_path / "t")
+    for k in range(3):
+        spark.range(k, k + 1).write.parquet(f"{table}/load-{k}9")
+    assert store.compact(spark, table, "id long", every=3)
+    spark.range(99, 100).write.parquet(f"{table}/load-05")
+    assert sorted(r.id for r in store.read_parts(spark, table, "id long").collect()) == [0, 1, 2, 99]
+
+
+def test_feeds_may_load_one_after_the_other(spark, tmp_path, sf001):
+    social, news = (spark.read.parquet(os.path.join(sf001, f"{name}_topics.parquet")) for name in ("social", "news"))
+    ingest.load_mentions(spark, social, news, str(tmp_path / "once"))
+    for feeds in ((social, None), (None, news), (social, news)):
+        ingest.load_mentions(spark, *feeds, str(tmp_path / "split"))
+    keys = [sorted(tuple(r) for r in ingest.committed(spark, str(tmp_path / t)).select("side", "mention_id").collect()) for t in ("once", "split")]
+    assert keys[0] == keys[1]

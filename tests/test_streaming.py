@@ -157,3 +157,11 @@ def _split_feed_any(src_dir, table, folder, pieces):
     bounds = [round(i * n / pieces) for i in range(pieces + 1)]
     for i in range(pieces):
         pq.write_table(t.slice(bounds[i], bounds[i + 1] - bounds[i]), os.path.join(folder, f"{table}_{i:03d}.parquet"))
+
+
+def test_tables_stored_as_folders_are_streamed(spark, tmp_path, sf001):
+    rows = spark.read.parquet(os.path.join(sf001, "social_topics.parquet"))
+    rows.repartition(3).write.parquet(str(tmp_path / "social_topics.parquet"))
+    query = jobs.feed_stream(spark, str(tmp_path), "social_topics").writeStream.format("memory").queryName("from_folder").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("from_folder").count() == rows.count()

@@ -127,9 +127,9 @@ def reader_null(c: Column) -> Column:
 
 
 def headers(lines: DataFrame, delimiter: Column | None = None) -> DataFrame:
-    """(file_name, header): the header names of each file, as written."""
+    """(file_name, header): the header names of each file, as written, over however many lines it runs."""
     delim = delimiter if delimiter is not None else export_delimiter()
-    recs = records(lines.where(F.col("line_no") < 64))
+    recs = records(lines)
     return recs.where(F.col("rec_idx") == 0).select("file_name", split_fields(F.col("record"), delim).alias("header"))
 
 

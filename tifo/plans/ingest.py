@@ -74,20 +74,18 @@ def load_mentions(
     table_dir: str,
     up_to: dt.datetime | None = None,
 ) -> str | None:
-    """Run one load: feed rows that arrived after the last committed arrival
-    time (and at or before `up_to`, if given).  Returns the committed load's
+    """Run one load: feed rows (that arrived at or before `up_to`, if given)
+    whose keys the table does not have yet, whatever was loaded before and in
+    what order.  Returns the committed load's
     path, or None when there was nothing new."""
     if social is not None:
         validate_feed(social, "social feed", True)
     if news is not None:
         validate_feed(news, "news feed", False)
-    since = last_arrival(spark, table_dir)
 
     def window(df):
         if df is None:
             return None
-        if since is not None:
-            df = df.where(F.col("ingested_at") > F.lit(since).cast("timestamp_ntz"))
         if up_to is not None:
             df = df.where(F.col("ingested_at") <= F.lit(up_to).cast("timestamp_ntz"))
         return df

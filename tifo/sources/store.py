@@ -97,14 +97,25 @@ def _name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
+def _cover_list(snapshot: str) -> str:
+    """Where the names of the loads that a snapshot covers are written."""
+    folder, _, name = snapshot.rstrip("/").rpartition("/")
+    return f"{folder}/covers-{name}"
+
+
+def _covered(spark: SparkSession, snapshot: str) -> set[str]:
+    return {r.load for r in spark.read.schema("load string").parquet(_cover_list(snapshot)).collect()}
+
+
 def _current_parts(spark: SparkSession, table_dir: str) -> list[str]:
-    """The newest committed snapshot (if any) and the loads after it."""
+    """The newest committed snapshot (if any) and every committed load it
+    does not cover, however late it was committed."""
     loads = committed_parts(spark, table_dir, "load-")
     snaps = committed_parts(spark, table_dir, "snapshot-")
     if not snaps:
         return loads
-    covered = _name(snaps[-1])[len("snapshot-"):]
-    return [snaps[-1], *[p for p in loads if _name(p) > covered]]
+    covered = _covered(spark, snaps[-1])
+    return [snaps[-1], *[p for p in loads if _name(p) not in covered]]
 
 
 def read_parts(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
@@ -127,15 +138,19 @@ def compact(
 ) -> str | None:
     """Write the table's current rows as one snapshot once `every` loads have
     piled up since the last one, so that readers union few parts.  Loads are
-    kept (nothing is deleted); the snapshot names the last load it covers,
-    and it only counts once committed.  Returns the snapshot's path, if
+    kept (nothing is deleted); the names of the loads it covers are written
+    beside it first, and it only counts once committed.  Returns the snapshot's path, if
     written."""
     parts = _current_parts(spark, table_dir)
     pending = [p for p in parts if _name(p).startswith("load-")]
     if len(pending) < every:
         return None
     df = read_parts(spark, table_dir, schema)
-    path = f"{table_dir.rstrip('/')}/snapshot-{_name(pending[-1])}"
+    path = f"{table_dir.rstrip('/')}/{new_part_name('snapshot-')}"
+    covered = {_name(p) for p in pending}
+    if len(parts) > len(pending):
+        covered |= _covered(spark, parts[0])
+    spark.createDataFrame([(name,) for name in sorted(covered)], "load string").coalesce(1).write.parquet(_cover_list(path))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -33,11 +33,11 @@ LATENESS = "7 days"
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of `table`'s Parquet files landing in `folder`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of the rows of `table`'s Parquet files landing in `folder`; each may also be a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _start(df: DataFrame, handler, checkpoint: str, output_mode: str = "append", once: bool = True) -> StreamingQuery:

@@ -2,9 +2,11 @@
 
 Every window of LENGTH bytes is known by its anchor, the lowest hash among the
 SEED-byte strings in it, so equal windows have equal anchors, and neighbouring
-windows mostly share one. Anchors that only one document has can't belong to a
-repeat; only stretches around the others are sent on, grouped by anchor, and
-their windows compared. Nothing is compared across documents' ends.
+windows mostly share one. Anchors that only one text has can't belong to a
+repeat; only stretches around the others are compared. A task first settles the
+stretches that an earlier document of its own has, so a passage that very many
+documents share is sent on about once a task; the rest is grouped by anchor and
+compared window by window. Nothing is compared across documents' ends.
 """
 
 from __future__ import annotations
@@ -13,16 +15,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tifo.llm.blocks import Block, explode_blocks
+from tifo.llm.blocks import Block, blocks
 from tifo.sources.tables import read_table
 
 LENGTH, SEED = 50, 20
 #: Bits of the filter for shared anchors; its size is the same for any corpus.
-FILTER_BITS = 1 << 27
-_SLICE = 1 << 17
+#: Anchors are told apart by KEY_BITS bits; two that agree by chance are only compared in vain.
+FILTER_BITS, KEY_BITS = 27, 34
+#: The filter is made in slices, each by one task from the anchors that fall into it.
+SLICE_BITS = 17
+#: Anchors, and stretches, that a task holds before it sends them on.
+HELD_ANCHORS, HELD_STRETCHES = 1 << 21, 1 << 18
 
 
 def _anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -46,29 +53,92 @@ def _anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return low[first].view(np.int64), text[first], first, last
 
 
-def _bits(cells: DataFrame) -> np.ndarray:
-    """A bit for each cell number in the only column, packed; put together in slices by the executors."""
+def _send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors' keys by slice of the filter, packed; once for each text, twice at most."""
+    inner = KEY_BITS - FILTER_BITS + SLICE_BITS
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, np.ndarray] = {}
-        for batch in batches:
-            part, cell = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for k in np.unique(part).tolist():
-                found.setdefault(k, np.zeros(_SLICE, bool))[cell[part == k] % _SLICE] = True
-        yield pa.record_batch([pa.array(found, pa.int32()), pa.array([np.packbits(v).tobytes() for v in found.values()], pa.binary())], ["part", "bits"])
-
-    cell = F.col(cells.columns[0])
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    parts = cells.select(F.floor(cell / _SLICE).cast("int").alias("part"), cell).repartition("part").mapInArrow(collect, "part int, bits binary")
-    for k, bits in parts.collect():
-        out[k * _SLICE // 8 : (k + 1) * _SLICE // 8] = np.frombuffer(bits, np.uint8)
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.unique(np.concatenate(held)) >> np.uint64(64 - KEY_BITS) if held else np.zeros(0, np.uint64)
+        keys = keys[np.concatenate((np.ones(min(2, len(keys)), bool), keys[2:] != keys[:-2]))]
+        part = (keys >> np.uint64(inner)).astype(np.int32)
+        edge = np.flatnonzero(np.concatenate((part[:1] >= 0, part[1:] != part[:-1])))
+        values = (keys & np.uint64((1 << inner) - 1)).astype(np.uint32)
+        return pa.record_batch([pa.array(part[edge]), pa.array([v.tobytes() for v in np.split(values, edge[1:])] if len(edge) else [], pa.binary())], ["slice", "keys"])
+
+    held, size, texts = [], 0, 0
+    for batch in batches:
+        for _, block in blocks(batch.column("text")):
+            anchor, text, _, _ = _anchors(block)
+            number = (text + texts).astype(np.uint64) & np.uint64((1 << (64 - KEY_BITS)) - 1)
+            held.append(anchor.view(np.uint64) << np.uint64(64 - KEY_BITS) | number)
+            texts, size = texts + block.size, size + len(anchor)
+            if size >= HELD_ANCHORS:
+                yield packed(held)
+                held, size = [], 0
+    yield packed(held)
+
+
+def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A slice's bits for the keys that come twice; the rows of a slice follow one another."""
+    extra = np.uint32(KEY_BITS - FILTER_BITS)
+    seen = np.zeros(1 << (KEY_BITS - FILTER_BITS + SLICE_BITS), bool)
+    part, bits = None, np.zeros(1 << SLICE_BITS, bool)
+
+    def done() -> pa.RecordBatch:
+        return pa.record_batch([pa.array([part], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["slice", "bits"])
+
+    for batch in batches:
+        for k, keys in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            if k != part:
+                if part is not None:
+                    yield done()
+                part = k
+                seen[:] = bits[:] = False
+            keys = np.frombuffer(keys.as_buffer(), np.uint32)
+            bits[keys[seen[keys]] >> extra] = True
+            bits[keys[1:][keys[1:] == keys[:-1]] >> extra] = True
+            seen[keys] = True
+    if part is not None:
+        yield done()
+
+
+def _shared_anchors(documents: DataFrame) -> np.ndarray:
+    """The packed filter of anchors that two texts or more have."""
+    sent = documents.select("text").mapInArrow(_send_anchors, "slice int, keys binary")
+    found = sent.repartition("slice").sortWithinPartitions("slice").mapInArrow(_find_shared, "slice int, bits binary")
+    size = (1 << SLICE_BITS) // 8
+    out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for k, bits in found.collect():
+        out[k * size : (k + 1) * size] = np.frombuffer(bits, np.uint8)
     return out
 
 
+def _settle(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches to compare, and without bytes the ranges made of stretches that a smaller id among these rows has too."""
+    rows = pa.Table.from_batches(held).combine_chunks()
+    doc, text, start, end, content = (rows[c].to_numpy() for c in ("doc_id", "text_id", "start", "end", "content"))
+    order = np.lexsort((doc, content))
+    new = np.concatenate((order[:1] >= 0, content[order][1:] != content[order][:-1]))
+    least = np.empty(len(doc), np.int64)
+    least[order] = doc[order][new][np.cumsum(new) - 1]
+    settled = doc > least
+    yield from rows.filter(pa.array(~settled)).drop_columns("content").to_batches()
+    k = np.flatnonzero(settled)
+    k = k[np.lexsort((start[k], text[k], doc[k]))]
+    doc, text, start, end = doc[k], text[k], start[k], end[k]
+    new = np.concatenate((k[:1] >= 0, (doc[1:] != doc[:-1]) | (text[1:] != text[:-1]) | (start[1:] > end[:-1])))
+    last = np.concatenate((new[1:], k[:1] >= 0))
+    # They need no company, so they are dealt out by their place.
+    yield pa.record_batch([pa.array(doc[new] * 31 + start[new]), pa.array(doc[new]), pa.array(text[new]), pa.array(start[new]), pa.array(end[last]), pa.nulls(int(new.sum()), pa.binary())], ["anchor", "doc_id", "text_id", "start", "end", "bytes"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte ranges that an earlier document has, from stretches in order of anchor and document."""
     held, held_anchor = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), None
     for batch in batches:
+        settled = batch.column("bytes").is_null()
+        yield batch.filter(settled).select(["doc_id", "text_id", "start", "end"])
+        batch = batch.filter(pc.invert(settled))
         if not batch.num_rows:
             continue
         anchor, doc, start = (batch.column(c).to_numpy() for c in ("anchor", "doc_id", "start"))
@@ -99,25 +169,30 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_ranges(documents: DataFrame) -> DataFrame:
     """Byte ranges (doc_id, text_id, start, end), which may overlap, of `documents` (doc_id, text_id, text) that occur in documents with smaller ids."""
 
-    def anchors(rows: pa.RecordBatch, block: Block) -> dict:
-        anchor, text, _, _ = _anchors(block)
-        return {"anchor": anchor, "doc_id": rows.column("doc_id").take(pa.array(text))}
-
-    seen = explode_blocks(documents.select("doc_id", "text"), anchors, "anchor long, doc_id long")
-    shared = seen.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    packed = _bits(shared.select(F.pmod("anchor", F.lit(FILTER_BITS)).alias("cell")))
+    packed = _shared_anchors(documents)
 
-    def stretches(rows: pa.RecordBatch, block: Block) -> dict:
-        anchor, text, first, last = _anchors(block)
-        cell = anchor & (FILTER_BITS - 1)
-        k = np.flatnonzero(packed[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1)
-        text, first, last = text[k], first[k], last[k]
-        data = block.data.tobytes()
-        own = pa.array(text)
-        return {"anchor": anchor[k], "doc_id": rows.column("doc_id").take(own), "text_id": rows.column("text_id").take(own), "start": first - block.first[text], "bytes": [data[a : b + LENGTH] for a, b in zip(first, last, strict=True)]}
-
-    around = explode_blocks(documents.select("doc_id", "text_id", "text"), stretches, "anchor long, doc_id long, text_id long, start long, bytes binary")
-    return around.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(_compare, "doc_id long, text_id long, start long, end long")
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for low, block in blocks(batch.column("text")):
+                anchor, text, first, last = _anchors(block)
+                cell = (anchor & ((1 << KEY_BITS) - 1)) >> (KEY_BITS - FILTER_BITS)
+                k = np.flatnonzero(packed[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1)
+                text, first, end = text[k], first[k], last[k] + LENGTH
+                data, own, begin = block.data.tobytes(), pa.array(text + low), block.first[text]
+                each = [pa.array(anchor[k]), batch.column("doc_id").take(own), batch.column("text_id").take(own), pa.array(first - begin), pa.array(end - begin)]
+                each += [pa.array([data[a:b] for a, b in zip(first, end, strict=True)], pa.binary()), pa.array(block.slices(first, end))]
+                held.append(pa.record_batch(each, ["anchor", "doc_id", "text_id", "start", "end", "bytes", "content"]))
+                size += len(k)
+                if size >= HELD_STRETCHES:
+                    yield from _settle(held)
+                    held, size = [], 0
+        if held:
+            yield from _settle(held)
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text_id", "text")
+    around = rows.mapInArrow(stretches, "anchor long, doc_id long, text_id int, start long, end long, bytes binary")
+    return around.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(_compare, "doc_id long, text_id int, start long, end long")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -126,7 +201,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Null texts are empty. Rows without an id lose nothing and take nothing from
     others; rows of one id don't count as repeats of one another.
     """
-    rows = documents.withColumn("text_id", F.xxhash64("text"))
+    rows = documents.withColumn("text_id", F.hash("text"))
     ranges = repeated_ranges(rows.where("doc_id is not null")).groupBy("doc_id", "text_id").agg(F.array_distinct(F.collect_list(F.struct("start", "end"))).alias("ranges"))
 
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:

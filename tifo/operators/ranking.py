@@ -9,14 +9,16 @@ so 10, 20, 20, 40 rank .25, .625, .625, 1.  This is neither `percent_rank`
 nor `cume_dist`, and a bare `Window.orderBy` would pull the whole table into
 one task.  Instead the exact rank is built from distributed pieces:
 
-1. split the rows into buckets at approximate quantiles of the values (a
-   small array per measure, computed by one aggregation and broadcast), so
-   each bucket holds about the same number of rows;
-2. inside each bucket, a window gives the smaller values and the ties;
-3. each bucket's offset is a running total over the per-bucket counts,
-   whose size is the bucket count.
-
-The approximate rank skips steps 2 and 3: it reads a value's rank off a
+1. rows are counted per distinct value, with map-side partial counts, so a
+   value that very many rows share is one row from here on;
+2. each group's distinct values are split into buckets at approximate
+   quantiles of their own;
+3. inside each bucket, a running total over the values gives the rows below;
+   each bucket's offset is a running total over the per-bucket counts;
+4. the ranks are joined back to the rows by value (adaptive execution splits
+   the rows of a value that many share).
+
+The approximate rank skips all this: it reads a value's rank off a
 fine grid of approximate quantiles, so it costs one aggregation and a
 narrow projection, whatever the number of rows.
 """
@@ -28,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of buckets the rows of one measure are split into for the exact rank.
+# Number of buckets the distinct values of one measure and group are split into for the exact rank.
 DEFAULT_BUCKETS = 64
 # Quantile grid of the approximate rank and the accuracy of its sketch: the
 # rank error stays below about 1/400 + 1/100000, inside the 0.005 allowed.
@@ -48,14 +50,7 @@ def with_pct_ranks(
     (with `by`) identifies a row of `df`.  A null value gets a null rank.
 
     All measures are ranked in one pass over a long form of the rows
-    (group, measure, value).  Rows are split into buckets at approximate
-    quantiles of each measure (one aggregation computes all quantiles; its
-    result, one row per measure, is broadcast).  One window,
-    partitioned by (group, measure, bucket), gives each row the smaller
-    values in its bucket (rank - 1) and its ties (a count over a finer
-    partitioning of the same rows, so no further shuffle).  The per-bucket
-    counts, one row per bucket, give the bucket offsets and the group sizes.
-    The ranks are then pivoted back to one row per key.
+    (group, measure, value), and the ranks are pivoted back to one row per key.
     """
     by, key = list(by), list(key)
     names = list(ranks)
@@ -64,29 +59,25 @@ def with_pct_ranks(
         *[F.struct(F.lit(i).alias("_m"), c.cast("double").alias("_v")) for i, c in enumerate(ranks.values())]
     )
     long = df.select(*by, *key, F.inline(cells))
-    bounds = long.groupBy("_m").agg(F.percentile_approx("_v", qs, 10_000).alias("_bounds"))
-    # One row per measure, `buckets` values each: broadcast.
-    long = long.join(F.broadcast(bounds), "_m")
-    bucket = F.when(F.col("_v").isNotNull(), F.size(F.filter("_bounds", lambda b: b < F.col("_v"))))
-    long = long.withColumn("_bucket", bucket).drop("_bounds")
-    sizes = long.where(F.col("_v").isNotNull()).groupBy(*by, "_m", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*by, "_m").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    group = [*by, "_m"]
+    values = long.where(F.col("_v").isNotNull()).groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_ties"))
+    bounds = values.groupBy(*group).agg(F.percentile_approx("_v", qs, 10_000).alias("_bounds"))
+    # Without groups there is one row per measure: a bounded side, safe to broadcast.
+    values = values.join(bounds if by else F.broadcast(bounds), group)
+    values = values.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))).drop("_bounds")
+    sizes = values.groupBy(*group, "_bucket").agg(F.sum("_ties").alias("_size"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        *by,
-        "_m",
+        *group,
         "_bucket",
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy(*by, "_m")).alias("_n"),
+        F.sum("_size").over(Window.partitionBy(*group)).alias("_n"),
     )
-    if not by:
-        # One row per measure and bucket: a bounded side, safe to broadcast.
-        offsets = F.broadcast(offsets)
-    in_bucket = Window.partitionBy(*by, "_m", "_bucket").orderBy("_v")
-    same = Window.partitionBy(*by, "_m", "_bucket", "_v")
-    long = long.withColumn("_below", F.rank().over(in_bucket) - 1).withColumn("_ties", F.count(F.lit(1)).over(same))
-    long = long.join(offsets, [*by, "_m", "_bucket"], "left")
+    smaller = Window.partitionBy(*group, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    values = values.withColumn("_below", F.coalesce(F.sum("_ties").over(smaller), F.lit(0)))
+    values = values.join(offsets if by else F.broadcast(offsets), [*group, "_bucket"])
     rank = (F.col("_offset") + F.col("_below") + (F.col("_ties") + 1) / 2) / F.col("_n")
-    long = long.withColumn("_r", F.when(F.col("_v").isNotNull(), rank))
+    long = long.join(values.select(*group, "_v", rank.alias("_r")), [*group, "_v"], "left")
     wide = long.groupBy(*by, *key).agg(
         *[F.max(F.when(F.col("_m") == i, F.col("_r"))).alias(n) for i, n in enumerate(names)]
     )

@@ -278,3 +278,13 @@ def test_twitter_aggregates_match_python(spark, odd):
         degree[("profile", name)] = degree.get(("profile", name), 0) + 1
         degree[("tag", tag)] = degree.get(("tag", tag), 0) + 1
     assert {(r.node_kind, r.node): r.degree for r in plans.hashtag_degree(spark, odd).collect()} == degree
+
+
+def test_text_after_a_list_and_text_elements_give_no_posts(spark):
+    # Made-up cells: trailing text, an element that is text but looks like a record, two lists, and a good one.
+    cells = ['[{"id": "1"}] junk', '["{\\"id\\": 2}", {"id": "3"}]', '[{"id": "4"}], [1]', "[{'id': '5', 'x': None}]"]
+    df = spark.createDataFrame([(k, c) for k, c in enumerate(cells)], "k int, posts string")
+    found = nst.explode_posts(df, ["id"]).select("k", "post_index", "_post.id").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, "3"), (3, 0, "5")]
+    parsed = nst.parse_nested_fields(spark.createDataFrame([("[1] junk",), ("[1]",)], "a string"), ["a"])
+    assert sorted((r.a is None, r.raw_fields) for r in parsed.collect()) == [(False, []), (True, ["a"])]

@@ -33,11 +33,29 @@ def test_counts_and_bands(spark):
     assert 900 not in kept and kept >= {r.doc_id for r in out if r.doc_id < 150 and not r.base_failed}
 
 
-def test_model_is_a_distribution():
-    counts = np.random.default_rng(2).poisson(0.3, 64**3)
-    seen, known, backed = kneser_ney(counts)
-    backed[seen] = known
-    assert np.allclose(np.exp(backed).reshape(-1, 64).sum(axis=1), 1)
+def test_model_is_a_distribution(spark):
+    rng = np.random.default_rng(2)
+    contexts = rng.integers(0, 4, (20, 4)) @ (256 ** np.arange(1, 5))
+    rows = [(int(c) + k, int(n)) for c in set(contexts.tolist()) for k, n in enumerate(rng.poisson(0.3, 256))]
+    model = kneser_ney(spark.createDataFrame(rows, "gram long, n long"))
+    sums = model.groupBy(F.shiftright("gram", 8)).agg(F.sum(F.exp(-F.col("loss"))).alias("p"), F.count("*").alias("n")).collect()
+    assert {r.n for r in sums} == {256} and np.allclose([r.p for r in sums], 1, atol=1e-5)
+
+
+def test_junk_that_passes_the_counts_is_rejected(spark):
+    # Made-up junk: a symbol after each word, or a table without its cells' borders.
+    rng = random.Random(8)
+    rows = []
+    for k in range(600):
+        words = rng.choices(WORDS, k=80)
+        if k % 3 == 0:
+            words = [w + rng.choice(("###", "$$$", "&&&")) for w in words] if k % 2 else " | ".join(words).split(" ")
+        rows.append((k, "xx" if k % 5 else None, " ".join(words)))
+    good = spark.createDataFrame([(k,) for k in range(400) if k % 3], "doc_id long")
+    out = judge_quality(spark.createDataFrame(rows, "doc_id long, lang string, text string"), good).where("not base_failed").collect()
+    assert not [r.doc_id for r in out if r.kept and r.doc_id % 3 == 0]
+    fine = [r.kept for r in out if r.doc_id % 3]
+    assert sum(fine) > 0.97 * len(fine)
 
 
 def test_likeness_to_the_target(spark):

@@ -51,6 +51,13 @@ def test_disguises_keep_source_offsets():
         assert found not in redact(text)
 
 
+def test_partly_disguised_addresses_are_redacted_whole():
+    for address in ("jаne@example.com", "john dot doe@example.com", "jane@mail.example dot com"):
+        text = f"write to: {address}, please"
+        assert address in [text[s.start : s.end] for s in find_spans(text)[1]]
+        assert redact(text) == "write to: [EMAIL], please"
+
+
 def test_numbers_side_by_side_are_told_apart():
     text = "+1 (555) 010-9999 4111111111111111 10.0.0.1 end"
     plain, added = find_spans(text)

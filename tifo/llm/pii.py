@@ -169,7 +169,7 @@ def _compatible(char: str) -> str:
 
 
 def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and those that only the rewritten text shows; null texts have neither."""
+    """Plain spans, and those that only the rewritten text shows, wholly or in full length; null texts have neither."""
     text = text or ""
     plain = plain_spans(text)
     new = _undisguise(text)
@@ -177,7 +177,7 @@ def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     if new:
         for s in plain_spans(new.text):
             start, end = new.back(s.start, s.end)
-            if not any(p.start < end and start < p.end for p in plain if p.order in (s.order, 3)):
+            if not any(p.start <= start and end <= p.end for p in plain if p.order in (s.order, 3)):
                 added.append(Span(start, s.order, end))
     return plain, sorted(added)
 

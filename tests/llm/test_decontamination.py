@@ -26,6 +26,12 @@ def test_leaks(spark):
     assert leaks(spark, documents) == [(1, 1, True), (2, 1, False), (5, 1, True), (6, 2, True), (10, 1, True)]
 
 
+def test_items_of_little_but_values_are_found_as_written(spark):
+    items = [(1, "What is 12 + 7 * 3 - 45 / 9?"), (2, "Add 3 4 5 6 7 8 9 10 11 12 13 now.")]
+    documents = [(1, PLAIN + items[0][1] + " " + PLAIN), (2, PLAIN + items[0][1].replace("12", "13")), (3, PLAIN + items[1][1]), (4, PLAIN)]
+    assert leaks(spark, documents, items) == [(1, 1, True), (3, 2, True)]
+
+
 def test_empty_tables(spark):
     assert leaks(spark, [(1, PLAIN)], []) == []
     assert leaks(spark, []) == []

@@ -58,7 +58,10 @@ def templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 
 def _windows(block: Block, spans: Iterable[int], whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
-    """Text number, place and hash of each window with enough plain words, and what _values needs; whole: spans under WINDOW take whole texts only."""
+    """Text number, place, hash and length of each window, and what _values needs; whole: spans under WINDOW take whole texts only.
+
+    Windows with enough plain words go as templates, and those with placeholders as written.
+    """
     template, written, slot, first = templates(block)
     n, text = np.diff(first), np.repeat(np.arange(block.size), np.diff(first))
     slots = np.concatenate(([0], np.cumsum(slot)))
@@ -67,15 +70,16 @@ def _windows(block: Block, spans: Iterable[int], whole: bool) -> tuple[np.ndarra
         at = np.flatnonzero(np.arange(len(text)) + span <= first[1:][text]) if len(text) else np.zeros(0, np.int64)
         if whole and span < WINDOW:
             at = at[n[text[at]] == span]
-        at = at[2 * (slots[at + span] - slots[at]) <= span]
-        found += [(text[at], at, mix(window_sum(template, span)[at] + np.uint64(span)), np.full(len(at), span))]
-        # Names can't be told in texts all in small or capital letters: windows with placeholders also go as written, without values.
-        at = at[slots[at + span] > slots[at]]
-        found += [(text[at], at, mix(window_sum(written, span)[at] + np.uint64(span)), np.zeros(len(at), np.int64))]
+        filled = slots[at + span] - slots[at]
+        loose = at[2 * filled <= span]
+        found += [(text[loose], loose, mix(window_sum(template, span)[loose] + np.uint64(span)), np.full(len(loose), span), np.full(len(loose), span))]
+        # Names can't be told in texts all in small or capital letters, and windows of little but placeholders fit anything: these go without values.
+        at = at[filled > 0]
+        found += [(text[at], at, mix(window_sum(written, span)[at] + np.uint64(span)), np.full(len(at), span), np.zeros(len(at), np.int64))]
     if not found:
-        found = [(text[:0], text[:0], written[:0], text[:0])]
-    text, at, hashes, span = (np.concatenate(x) for x in zip(*found, strict=True))
-    return text, at - first[text], hashes, (at, span, slot, written)
+        found = [(text[:0], text[:0], written[:0], text[:0], text[:0])]
+    text, at, hashes, size, span = (np.concatenate(x) for x in zip(*found, strict=True))
+    return text, at - first[text], hashes, size, (at, span, slot, written)
 
 
 def _values(at: np.ndarray, span: np.ndarray, slot: np.ndarray, written: np.ndarray) -> pa.Array:
@@ -91,7 +95,8 @@ def _values(at: np.ndarray, span: np.ndarray, slot: np.ndarray, written: np.ndar
 def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """Rows (key, item_id, coverage, same_values): items of `benchmark` (item_id, text) found in `documents` (key, text).
 
-    coverage is the share of the item's windows found in one occurrence,
+    coverage is the share of the item's windows found in one occurrence (of all,
+    or of those that also match with other values, whichever is more),
     same_values tells whether its placeholders are filled as in the item. Null
     and empty texts match nothing; items of fewer than WINDOW words must occur
     as a whole. Repeated rows
@@ -99,28 +104,36 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id")
     """
 
     def item_windows(rows: pa.RecordBatch, block: Block) -> dict:
-        text, place, hashes, where = _windows(block, range(LEAST_WORDS, WINDOW + 1), True)
-        count = np.bincount(text[np.unique(where[0], return_index=True)[1]], minlength=block.size)
-        return {"item_id": rows.column("item_id").take(pa.array(text)), "hash": hashes.view(np.int64), "at": place, "windows": count[text], "span": where[1], "own": _values(*where)}
+        text, place, hashes, size, where = _windows(block, range(LEAST_WORDS, WINDOW + 1), True)
+        at, span = where[:2]
+        loose = np.isin(at, at[span > 0])
+
+        def count(chosen: np.ndarray) -> np.ndarray:
+            return np.bincount(text[chosen][np.unique(at[chosen], return_index=True)[1]], minlength=block.size)[text]
+
+        numbers = {"at": place, "loose": loose, "windows": count(np.full(len(at), True)), "loose_windows": count(loose), "size": size}
+        return {"item_id": rows.column("item_id").take(pa.array(text)), "hash": hashes.view(np.int64), **numbers, "own": _values(*where)}
 
-    items = explode_blocks(benchmark.select("item_id", "text").where("item_id is not null"), item_windows, "item_id long, hash long, at int, windows int, span int, own array<long>").distinct()
-    spans = [r.span for r in items.where("span > 0").select("span").distinct().collect()]
+    items = explode_blocks(benchmark.select("item_id", "text").where("item_id is not null"), item_windows, "item_id long, hash long, at int, loose boolean, windows int, loose_windows int, size int, own array<long>").distinct()
+    spans = [r.size for r in items.select("size").distinct().collect()]
     cells = items.select(F.pmod("hash", F.lit(FILTER_CELLS)).alias("cell")).distinct().toPandas()["cell"].to_numpy()
     known = np.zeros(FILTER_CELLS, bool)
     known[cells.astype(np.int64)] = True
     packed = np.packbits(known)
 
     def likely_windows(rows: pa.RecordBatch, block: Block) -> dict:
-        text, place, hashes, (at, span, slot, written) = _windows(block, spans, False)
+        text, place, hashes, _, (at, span, slot, written) = _windows(block, spans, False)
         cell = hashes.view(np.int64) & (FILTER_CELLS - 1)
         likely = np.flatnonzero(packed[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1)
         return {key: rows.column(key).take(pa.array(text[likely])), "hash": hashes[likely].view(np.int64), "place": place[likely], "found": _values(at[likely], span[likely], slot, written)}
 
     kind = documents.schema[key].dataType.simpleString()
     windows = explode_blocks(documents.select(key, "text").where(F.col(key).isNotNull()), likely_windows, f"`{key}` {kind}, hash long, place int, found array<long>")
-    both = windows.join(items.drop("span"), "hash").withColumn("pairs", F.arrays_zip("own", "found"))
+    both = windows.join(items.drop("size"), "hash").withColumn("pairs", F.arrays_zip("own", "found"))
+    share = F.count_distinct("at") / F.max("windows")
+    loose_share = F.count_distinct(F.when(F.col("loose"), F.col("at"))) / F.nullif(F.max("loose_windows"), F.lit(0))
     occurrence = both.groupBy(key, "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(
-        (F.count_distinct("at") / F.max("windows")).alias("coverage"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
+        F.greatest(share, loose_share).alias("coverage"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
     )
     one_each = F.size(F.array_distinct(F.transform("pairs", lambda p: p["own"]))) == F.size("pairs")
     same = F.forall("pairs", lambda p: p["own"] == p["found"])

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tifo.llm.main_text import extracted, main_text, minimum_cut
+from tifo.llm.main_text import extracted, main_text, minimum_cut, text_blocks
 
 
 def test_cut_is_the_cheapest_labelling():
@@ -30,6 +30,15 @@ def test_pages():
     assert main_text(plain) == ("A long story about nothing. " * 9 + "And so it ends.")
 
 
+def test_long_tables_without_end_tags_end_with_their_element():
+    story = "<article><p>" + "A long story about nothing. " * 9 + "</p></article>"
+    for rows in ("<tr><td>one<td>two" * 500, "<tr><td><div>one" * 500):
+        assert main_text(f"<body><aside><table>{rows}</table></aside>{story}</body>") == ("A long story about nothing. " * 9).strip()
+    assert [b.apart for b in text_blocks("<nav>" + "<div>" * 1000 + "menu</nav>story")] == [True, False]
+    nested = "<table><tr><td>a<table><tr><td>b</table>c<td>d</table>e"
+    assert [(b.text, b.tag) for b in text_blocks(nested)] == [("a", "td"), ("b", "td"), ("c", "td"), ("d", "td"), ("e", "")]
+
+
 def test_odd_rows(spark):
     pages = [None, "", "<", "<p", "&amp;" * 3, "</div></p>", "<div>" * 30_000 + "x", "<p>Some words here, and more.</p>" * 20_000, PAGE, PAGE]
     out = [r[0] for r in spark.createDataFrame([(p,) for p in pages], "html string").select(extracted(F.col("html"))).collect()]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import defaultdict, deque
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -25,6 +25,16 @@ _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textar
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_SECTIONS = frozenset("table ul ol menu dl article aside blockquote fieldset figure footer form header main nav section td th".split())
+#: Elements whose end tag may be left out: which open ones a new one ends, and the elements that these are not looked for beyond.
+ENDS = {
+    "td": (("td", "th"), ("table", "tr")),
+    "th": (("td", "th"), ("table", "tr")),
+    "tr": (("tr", "td", "th"), ("table",)),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot", "tr", "td", "th"), ("table",))),
+    "li": (("li",), tuple(_SECTIONS)),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), tuple(_SECTIONS))),
+}
 #: Elements that are never content, and those that mostly hold it.
 APART = frozenset("nav header footer aside form button select menu dialog iframe".split())
 MAIN = frozenset("article main".split())
@@ -49,6 +59,7 @@ def text_blocks(page: str) -> list[TextBlock]:
     out: list[TextBlock] = []
     # Open elements: name, whether apart, whether in a main element, number of the element.
     stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    places: defaultdict[str, list[int]] = defaultdict(lambda: [0])  # where in the stack elements of a name are, innermost last
     parts: list[str] = []
     linked = links = number = done = 0
 
@@ -61,6 +72,10 @@ def text_blocks(page: str) -> list[TextBlock]:
         parts.clear()
         linked = 0
 
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            places[stack.pop()[0]].pop()
+
     for m in _MARKUP.finditer(page):
         between = page[done : m.start()]
         done = m.end()
@@ -76,16 +91,20 @@ def text_blocks(page: str) -> list[TextBlock]:
         end_block()
         links = 0
         if m[2]:
-            depth = next((k for k in range(len(stack) - 1, max(0, len(stack) - 256), -1) if stack[k][0] == name), 0)
-            del stack[depth or len(stack) :]
+            close(places[name][-1] or len(stack))
         elif name not in EMPTY:
-            if stack[-1][0] == name and name in ("p", "li", "td", "th", "tr", "option", "dt", "dd"):
-                stack.pop()
+            if name in ENDS:
+                ended, within = ENDS[name]
+                least = max(places[x][-1] for x in within)
+                close(min((places[x][-1] for x in ended if places[x][-1] > least), default=len(stack)))
+            elif stack[-1][0] == name and name in ("p", "option"):
+                close(len(stack) - 1)
             number += 1
             _, apart, main, _ = stack[-1]
             names = " ".join(x or y or z for x, y, z in _NAMES.findall(m[4])) if "=" in m[4] else ""
             # The header of an article holds its title.
             own = name in APART and not (name == "header" and main) or bool(names and name not in ("html", "body", *MAIN) and NOISE_NAMES.search(names))
+            places[name].append(len(stack))
             stack.append((name, apart or own, main or name in MAIN, number))
     parts.append(page[done:])
     end_block()

@@ -4,10 +4,11 @@ A file holds documents in ascending order of their ids. The ids of each document
 are a zstandard frame of its own. Short documents compress badly alone, so all
 frames share one dictionary, trained on the ids of a sample of documents. After
 the frames comes an index: an Arrow stream with each document's id, place,
-length and number of tokens; then FOOTER: the place of the index, the bytes of a
-token id, the SHA-256 hash of the dictionary and MAGIC. A line feed follows each
-frame and the footer, as Spark's text writer, which commits the files whole or
-not at all on any file system, ends each of its rows with one.
+length and number of tokens; then FOOTER: the number of documents and tokens, the
+place of the index, the bytes of a token id, the SHA-256 hash of the dictionary
+and MAGIC. A line feed follows each frame and the footer, as Spark's text writer,
+which commits the files whole or not at all on any file system, ends each of its
+rows with one.
 
 The folder holds the files in `files` (their names sort like their documents),
 the dictionary in `dictionary`, and in `manifest`, a Parquet table, each file's
@@ -35,9 +36,9 @@ from tifo.session import ensure_checkpoint_dir, shared_dir
 from tifo.sources.tables import read_table
 
 MAGIC = b"TOKENS01"
-FOOTER = "<QB32s8s"
-#: Compressed bytes that a file should hold.
-FILE_BYTES = 1 << 26
+FOOTER = "<QQQB32s8s"
+#: Compressed bytes that a file should hold. Readers hold some whole files at once.
+FILE_BYTES = 1 << 24
 #: The dictionary is trained on about so many documents, on so many bytes of each at most.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 2000, 1 << 14
 DICTIONARY_BYTES = 1 << 16
@@ -136,7 +137,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, file_by
         out = pa.BufferOutputStream()
         with pa.ipc.new_stream(out, index.schema) as stream:
             stream.write_table(index)
-        footer = struct.pack(FOOTER, int(ends[-1]), width, hashlib.sha256(dictionary).digest(), MAGIC)
+        footer = struct.pack(FOOTER, len(index), sum(x.to_numpy().sum() for x in sizes), int(ends[-1]), width, hashlib.sha256(dictionary).digest(), MAGIC)
         yield pa.record_batch({"value": pa.array([out.getvalue().to_pybytes() + footer], pa.binary())})
 
     # Kept, so that the order below looks at small rows and no text is encoded twice.
@@ -150,11 +151,13 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, file_by
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            indexes = [TokenFile(x.as_buffer()).index for x in batch.column("content")]
-            yield pa.record_batch({"file": batch.column("file"), "n_documents": [len(x) for x in indexes], "n_tokens": [int(x["n_tokens"].to_numpy().sum()) for x in indexes]})
+            found = [struct.unpack(FOOTER, x.as_buffer()) for x in batch.column("footer")]
+            yield pa.record_batch({"file": batch.column("file"), "n_documents": pa.array([x[0] for x in found], pa.int64()), "n_tokens": pa.array([x[1] for x in found], pa.int64())})
 
     # One short row per file.
-    counted = _files(spark, folder).mapInArrow(count, "file string, n_documents long, n_tokens long").checkpoint()
+    size = struct.calcsize(FOOTER)
+    footers = _files(spark, folder).select("file", F.expr(f"substring(content, octet_length(content) - {size}, {size})").alias("footer"))
+    counted = footers.mapInArrow(count, "file string, n_documents long, n_tokens long").checkpoint()
     before = F.sum("n_tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     counted.withColumn("first_token", F.coalesce(before, F.lit(0))).coalesce(1).write.parquet(os.path.join(folder, "manifest"))
 
@@ -165,7 +168,7 @@ class TokenFile:
     def __init__(self, content: bytes | memoryview | pa.Buffer) -> None:
         self.data = memoryview(content)
         end, size = len(self.data) - 1, struct.calcsize(FOOTER)
-        place, self.width, self.dictionary_hash, magic = struct.unpack(FOOTER, self.data[end - size : end])
+        self.n_documents, self.n_tokens, place, self.width, self.dictionary_hash, magic = struct.unpack(FOOTER, self.data[end - size : end])
         if magic != MAGIC:
             raise ValueError("not a token file")
         self.index = pa.ipc.open_stream(self.data[place : end - size]).read_all()

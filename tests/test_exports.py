@@ -5,9 +5,11 @@ from __future__ import annotations
 import csv
 import io
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tifo.functions.text import READER_NULL_TOKENS
 from tifo.operators import delimited as dl
@@ -67,3 +69,26 @@ def test_records_do_not_depend_on_chunking(spark, odd, chunk_rows):
     whole = sorted(tuple(r) for r in dl.records(lines).collect())
     chunked = sorted(tuple(r) for r in dl.records(lines, chunk_rows=chunk_rows).collect())
     assert chunked == whole
+
+
+def test_any_quotes_match_csv_module(spark):
+    """Lines of made-up text in which quotes stand anywhere, cut into chunks anywhere."""
+    rng = random.Random(3)
+    lines, want = [], {}
+    for n in range(60):
+        name = f"made/{rng.choice(['players.csv', 'youtube_comments.csv'])[:-4]}-{n}.csv"
+        parts = ['"', '"', '""', ",", ",", "a", " ", 'tv 5"', "x" * 50]
+        text = ["h1,h2,h3"] + ["".join(rng.choices(parts, k=rng.randint(0, 7))) for _ in range(rng.randint(0, 25))]
+        lines += [(name, k, line) for k, line in enumerate(text)]
+        want[name] = [r or [""] for r in csv.reader([*(t + "\n" for t in text[:-1]), text[-1]])]
+    # A long cell with many doubled quotes, and one that a carriage return ends.
+    lines += [("long.csv", 0, "h"), ("long.csv", 1, '"' + '""k"": 1, ' * 20000), ("long.csv", 2, '"'), ("long.csv", 3, 'b"\r')]
+    want["long.csv"] = [["h"], ['"k": 1, ' * 20000 + "\n"], ['b"\r']]
+    rng.shuffle(lines)
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    for chunk_rows in (1, 4, 100):
+        out = dl.records(df, chunk_rows=chunk_rows).select("file_name", "rec_idx", dl.split_fields(F.col("record"), F.lit(",")).alias("f"))
+        got = {}
+        for r in sorted(out.collect()):
+            got.setdefault(r.file_name, []).append(r.f)
+        assert got == want

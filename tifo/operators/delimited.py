@@ -1,20 +1,23 @@
 """Raw CSV exports stored one physical line per row.
 
-A record may span lines when a quoted field holds a line break.  Whether a
-line starts a new record depends on the quotes of every earlier line of its
-file: a line starts a record when the quotes before it are balanced.  So the
-reader counts quotes per line, takes running totals per file in chunks of
-lines (spread over many tasks), numbers the records, glues each record's
-lines back together and splits it into fields outside quotes.  Files are
-never gathered into one task.
+A record may span lines when a quoted field holds a line break, and a quote
+only opens a field at its beginning; elsewhere it is text.  So whether a line
+starts a record depends on every earlier line of its file.  But a line can
+begin in two states only, at a record's start or inside a quoted field, and
+each line turns either into a state at its end.  These small maps are chained
+in chunks of lines, spread over many tasks, and then from chunk to chunk;
+records are numbered, their lines glued together and split into fields.
 """
 
 from __future__ import annotations
 
-import re
+import csv
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from tifo.functions.text import READER_NULL_TOKENS
 
@@ -40,25 +43,39 @@ def export_delimiter(file_col: str = "file_name") -> Column:
     return F.when(base_name(file_col).isin(*SEMICOLON_FILES), F.lit(";")).otherwise(F.lit(","))
 
 
-def _token_pattern(delim: str) -> str:
-    d = re.escape(delim)
-    return rf"(?s)(?:^|{d})({_QUOTED}(?={d}|$)|[^{d}]*)"
+def _csv_rows(lines: Iterable[str], delim: str) -> list[list[str]]:
+    """Rows of Python's csv reader, with fields of any length and carriage returns as text."""
+    csv.field_size_limit(2**31 - 1)
+    rows = csv.reader([line.replace("\r", "\ue000") for line in lines], delimiter=delim)
+    return [[field.replace("\ue000", "\r") for field in row] for row in rows]
 
 
-def split_fields(record: Column, delim: Column, delimiters=(";", ",")) -> Column:
-    """The fields of a record, split at delimiters outside double quotes;
-    a quoted field loses its quotes and a doubled quote inside becomes one."""
-    expr = None
-    for d in delimiters:
-        tokens = F.regexp_extract_all(record, F.lit(_token_pattern(d)), 1)
-        expr = F.when(delim == d, tokens) if expr is None else expr.when(delim == d, tokens)
-    return F.transform(expr, _unquote)
+@F.arrow_udf(ArrayType(StringType()))
+def _quoted_fields(records: pa.Array, delims: pa.Array) -> pa.Array:
+    pairs = zip(records.to_pylist(), delims.to_pylist(), strict=True)
+    return pa.array([None if r is None else _csv_rows([r], d)[0] for r, d in pairs], pa.list_(pa.string()))
 
 
-def _unquote(t: Column) -> Column:
-    inner = F.substring(t, F.lit(2), F.length(t) - 2)
-    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(t)
+@F.arrow_udf(StructType().add("fresh", BooleanType()).add("quoted", BooleanType()))
+def _quoted_ends(lines: pa.Array, delims: pa.Array) -> pa.Array:
+    """Whether a line with quotes ends inside a quoted field, if it begins a record and if it begins inside such a field."""
+    kind = pa.struct([("fresh", pa.bool_()), ("quoted", pa.bool_())])
+
+    def is_open(line: str, delim: str) -> bool:
+        # Another line becomes a row of its own unless a quoted field takes it in.
+        return len(_csv_rows([line + "\n", "x"], delim)) == 1
+
+    pairs = zip(lines.to_pylist(), delims.to_pylist(), strict=True)
+    return pa.array([None if r is None else {"fresh": is_open(r, d), "quoted": is_open('"' + r, d)} for r, d in pairs], kind)
+
+
+def split_fields(record: Column, delim: Column) -> Column:
+    """The fields of a record as Python's csv module reads them: a field that
+    begins with a quote may hold delimiters, line breaks and doubled quotes
+    (one quote each); other quotes are text."""
+    quoted = record.contains('"')
+    plain = F.split(record, F.concat(F.lit("["), delim, F.lit("]")))
+    return F.when(quoted, _quoted_fields(F.when(quoted, record), delim)).otherwise(plain)
 
 
 def count_outside_quotes(text: Column, ch: str) -> Column:
@@ -67,52 +84,59 @@ def count_outside_quotes(text: Column, ch: str) -> Column:
     return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
 
 
-def records(lines: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def _states(df: DataFrame, fresh: str, quoted: str, rows: WindowSpec) -> DataFrame:
+    """Adds _in_fresh and _in_quoted: whether a row begins inside a quoted
+    field, if the window's first row begins a record or inside such a field.
+
+    `fresh` and `quoted` tell how a row ends in either case.  A row that ends
+    alike in both fixes the state; after it, only rows that swap the states
+    matter, by whether their number is odd.
+    """
+    upto = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swaps = F.sum((F.col(fresh) & ~F.col(quoted)).cast("int")).over(upto)
+    df = df.withColumn("_odd", swaps % 2 == 1)
+    df = df.withColumn("_fixed", F.when(F.col(fresh) == F.col(quoted), F.col(fresh) != F.col("_odd")))
+    last = F.last("_fixed", ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, -1))
+    df = df.withColumns({"_last": last, "_before": F.coalesce(F.lag("_odd").over(rows), F.lit(False))})
+    start = {"_in_fresh": F.lit(False), "_in_quoted": F.lit(True)}
+    return df.withColumns({k: F.coalesce("_last", v) != F.col("_before") for k, v in start.items()}).drop("_fixed", "_odd", "_last", "_before")
+
+
+def records(lines: DataFrame, delimiter: Column | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """(file_name, rec_idx, first_line, record): the file's records in order,
     rec_idx 0 being the header; a record's lines are joined by line breaks.
 
-    A line starts a record when the quotes before it in its file are
-    balanced.  Lines are cut into chunks of consecutive line numbers; inside
-    a chunk one window gives the quotes before each line and, for both
-    possible parities at the chunk's start, which lines start records and
-    how many have started so far.  The per-chunk totals (one row per chunk)
-    then fix each chunk's real starting parity and the records started
-    before it, and the lines pick the matching case.  All lines pass through
-    one shuffle; a file of any length spreads over many tasks.
+    Lines are cut into chunks of consecutive line numbers.  Inside a chunk,
+    windows give for both possible states at its start which lines start
+    records and how many have started so far.  One row per chunk then fixes
+    each chunk's real state and the records started before it, and the lines
+    pick the matching case.  All lines pass through one shuffle; a file of any
+    length spreads over many tasks.  A quoted field that never ends takes in
+    the rest of its file, as in any reader.
     """
-    chunk = F.floor(F.col("line_no") / chunk_rows)
-    q = lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        chunk.alias("_chunk"),
-        (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))).alias("_quotes"),
-    )
+    delim = delimiter if delimiter is not None else export_delimiter()
+    has_quote = F.col("line").contains('"')
+    ends = _quoted_ends(F.when(has_quote, F.col("line")), delim)
+    q = lines.select("file_name", "line_no", "line", F.floor(F.col("line_no") / chunk_rows).alias("_chunk"), ends.alias("_ends"))
+    # A line without quotes keeps the state it begins in.
+    q = q.select("*", F.coalesce("_ends.fresh", F.lit(False)).alias("_fresh"), F.coalesce("_ends.quoted", F.lit(True)).alias("_quoted")).drop("_ends")
     inner = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
-    before = inner.rowsBetween(Window.unboundedPreceding, -1)
     upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    q = q.withColumn("_qb", F.coalesce(F.sum("_quotes").over(before), F.lit(0)))
-    q = q.withColumns(
-        {
-            "_s_even": (F.col("_qb") % 2 == 0).cast("int"),
-            "_s_odd": (F.col("_qb") % 2 == 1).cast("int"),
-        }
-    )
-    q = q.withColumns({"_r_even": F.sum("_s_even").over(upto), "_r_odd": F.sum("_s_odd").over(upto)})
-    totals = q.groupBy("file_name", "_chunk").agg(
-        F.sum("_quotes").alias("_tq"), F.sum("_s_even").alias("_te"), F.sum("_s_odd").alias("_to")
-    )
-    prior = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_even_in", F.coalesce(F.sum("_tq").over(prior), F.lit(0)) % 2 == 0)
-    totals = totals.withColumn("_started", F.when(F.col("_even_in"), F.col("_te")).otherwise(F.col("_to")))
-    offsets = totals.select(
-        "file_name",
-        "_chunk",
-        "_even_in",
-        F.coalesce(F.sum("_started").over(prior), F.lit(0)).alias("_before"),
+    q = _states(q, "_fresh", "_quoted", inner)
+    cases = ("fresh", "quoted")
+    q = q.withColumns({f"_n_{c}": F.sum((~F.col(f"_in_{c}")).cast("int")).over(upto) for c in cases})
+    # Where each line, and so the chunk's last one, ends.
+    q = q.withColumns({f"_end_{c}": F.when(F.col(f"_in_{c}"), F.col("_quoted")).otherwise(F.col("_fresh")) for c in cases})
+    chunks = q.groupBy("file_name", "_chunk").agg(
+        *[F.max_by(f"_end_{c}", "line_no").alias(f"_end_{c}") for c in cases], *[F.max(f"_n_{c}").alias(f"_total_{c}") for c in cases]
     )
-    q = q.join(offsets, ["file_name", "_chunk"])
-    rec = F.col("_before") + F.when(F.col("_even_in"), F.col("_r_even")).otherwise(F.col("_r_odd"))
+    order = Window.partitionBy("file_name").orderBy("_chunk")
+    chunks = _states(chunks, "_end_fresh", "_end_quoted", order).withColumnRenamed("_in_fresh", "_open")
+    started = F.when(F.col("_open"), F.col("_total_quoted")).otherwise(F.col("_total_fresh"))
+    before = F.sum(started).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    chunks = chunks.select("file_name", "_chunk", "_open", F.coalesce(before, F.lit(0)).alias("_before"))
+    q = q.join(chunks, ["file_name", "_chunk"])
+    rec = F.col("_before") + F.when(F.col("_open"), F.col("_n_quoted")).otherwise(F.col("_n_fresh"))
     grouped = q.groupBy("file_name", (rec - 1).alias("rec_idx")).agg(
         F.min("line_no").alias("first_line"),
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
@@ -129,7 +153,7 @@ def reader_null(c: Column) -> Column:
 def headers(lines: DataFrame, delimiter: Column | None = None) -> DataFrame:
     """(file_name, header): the header names of each file, as written, over however many lines it runs."""
     delim = delimiter if delimiter is not None else export_delimiter()
-    recs = records(lines)
+    recs = records(lines, delim)
     return recs.where(F.col("rec_idx") == 0).select("file_name", split_fields(F.col("record"), delim).alias("header"))
 
 
@@ -144,7 +168,7 @@ def parse_rows(lines: DataFrame, delimiter: Column | None = None) -> DataFrame:
     reader skips).
     """
     delim = delimiter if delimiter is not None else export_delimiter()
-    recs = records(lines).withColumn("_fields", split_fields(F.col("record"), delim))
+    recs = records(lines, delim).withColumn("_fields", split_fields(F.col("record"), delim))
     header = recs.where(F.col("rec_idx") == 0).select("file_name", F.col("_fields").alias("header"))
     data = recs.where(F.col("rec_idx") > 0).join(header, "file_name")
     n = F.size("header")

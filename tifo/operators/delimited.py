@@ -150,14 +150,7 @@ def reader_null(c: Column) -> Column:
     return F.when(~c.isin(*READER_NULL_TOKENS), c)
 
 
-def headers(lines: DataFrame, delimiter: Column | None = None) -> DataFrame:
-    """(file_name, header): the header names of each file, as written, over however many lines it runs."""
-    delim = delimiter if delimiter is not None else export_delimiter()
-    recs = records(lines, delim)
-    return recs.where(F.col("rec_idx") == 0).select("file_name", split_fields(F.col("record"), delim).alias("header"))
-
-
-def parse_rows(lines: DataFrame, delimiter: Column | None = None) -> DataFrame:
+def parse_rows(lines: DataFrame, delimiter: Column | None = None, headers: bool = False) -> DataFrame:
     """Data records of each export file as text fields, as a delimited-file
     reader gives them.
 
@@ -165,12 +158,12 @@ def parse_rows(lines: DataFrame, delimiter: Column | None = None) -> DataFrame:
     included), header (names as written), fields (the header's count of
     values, padded with nulls; reader null tokens as null), n_fields, and
     `fits` (false for records with more fields than the header, which a
-    reader skips).
+    reader skips).  With `headers`, each file's header is a record too, number -1.
     """
     delim = delimiter if delimiter is not None else export_delimiter()
     recs = records(lines, delim).withColumn("_fields", split_fields(F.col("record"), delim))
     header = recs.where(F.col("rec_idx") == 0).select("file_name", F.col("_fields").alias("header"))
-    data = recs.where(F.col("rec_idx") > 0).join(header, "file_name")
+    data = (recs if headers else recs.where(F.col("rec_idx") > 0)).join(header, "file_name")
     n = F.size("header")
     padded = F.transform(
         F.sequence(F.lit(0), n - 1), lambda i: reader_null(F.get(F.col("_fields"), i))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tifo.operators import cleaning
 from tifo.operators import competitors as comp
@@ -29,8 +31,9 @@ def sniff_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.sniff(read_table(spark, data_dir, "export_lines"))
 
 
-STATUS_SCHEMA = "file_name string, dataset string, rows bigint, columns int, status string"
-TABLES_SCHEMA = "file_name string, path string"
+STATUS_COLUMNS = ("file_name", "dataset", "rows", "columns", "status")
+# One row per cleaned file: its status, and where its rows lie and their schema.
+CATALOG_SCHEMA = "file_name string, dataset string, rows bigint, columns int, status string, path string, schema string"
 # Export kinds cleaned at the same time.
 KIND_THREADS = 4
 
@@ -79,81 +82,98 @@ def _cleaned_parts(records: DataFrame, files: list[str], header: list[str], data
     return parts
 
 
-def _clean_kind(spark, parsed, files, header, dataset, out_dir) -> tuple[list, list]:
-    """Clean and write the files of one kind: status and table-path rows."""
-    status, tables = [], []
+def _clean_kind(spark, parsed, files, header, dataset, out_dir) -> list[tuple]:
+    """Clean and write the files of one kind: their catalog rows."""
+    found = []
     for covered, part in _cleaned_parts(parsed.where(F.col("file_name").isin(files)), files, header, dataset):
         path = store.write_version(part, f"{out_dir}/{_file_key(dataset)}", partition_by="_file")
         written = spark.read.schema(part.schema).parquet(path)
         counts = {r["_file"]: r["n"] for r in written.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()}
         width = len(part.columns) - 1
-        for f in covered:
-            status.append((f, dataset, counts.get(f, 0), width, "ok"))
-            tables.append((f, path))
-    return status, tables
+        found += [(f, dataset, counts.get(f, 0), width, "ok", path, part.schema.json()) for f in covered]
+    return found
+
+
+def read_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The files cleaned so far under `out_dir` (CATALOG_SCHEMA)."""
+    path = f"{out_dir.rstrip('/')}/_catalog"
+    fs, root = store.filesystem(spark, path)
+    if not fs.exists(root):
+        return spark.createDataFrame([], CATALOG_SCHEMA)
+    return spark.read.schema(CATALOG_SCHEMA).parquet(path)
 
 
 def clean_export_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Clean every export file of `lines` into its own typed table under
     `out_dir`, and return the status of each file.
 
-    The parsed records are written once to the shared folder.  Files of one
-    kind (same name and header) are cleaned together in one job and written
-    partitioned by file, so each file's table is its own partition folder
-    (`TABLES` lists where).  Status rows are committed after the tables; a
-    rerun skips files that have a status, so it redoes only unfinished
-    files.  When a kind fails, its files are retried one by one, so a file
-    that fails is reported as 'failed' with 0 rows and stops no other.
+    The lines are parsed once, into records partitioned by dataset.  Files of
+    one kind (same name and header) are cleaned together in one job and written
+    partitioned by file, so each file's table is its own partition folder.
+    Rows are added to the catalog after the tables; a rerun skips files that
+    it lists, so it redoes only unfinished files.  When a kind fails, its files
+    are retried one by one, so a file that fails is reported as 'failed' with 0
+    rows and stops no other.
     """
     out_dir = out_dir.rstrip("/")
     parsed_dir = f"{out_dir}/_records"
     parsed = store.read_current(spark, parsed_dir)
     if parsed is None:
-        store.write_version(dl.parse_rows(lines).where("fits").drop("fits"), parsed_dir)
+        dataset = F.regexp_replace(dl.base_name("file_name"), r"\.csv$", "")
+        rows = dl.parse_rows(lines, headers=True).where("fits").drop("fits").withColumn("_dataset", dataset)
+        store.write_version(rows, parsed_dir, partition_by="_dataset")
         parsed = store.read_current(spark, parsed_dir)
-    status_dir = f"{out_dir}/_status"
-    done = {r.file_name for r in store.read_parts(spark, status_dir, STATUS_SCHEMA).select("file_name").collect()}
+    done = read_catalog(spark, out_dir).select("file_name")
     # One row per file: the file list and headers are metadata, not data.
-    header_of = {r.file_name: list(r.header) for r in dl.headers(lines).collect()}
+    left = parsed.where("record_no = -1").select("file_name", "header").join(done, "file_name", "left_anti")
     kinds = {}
-    for name in sorted(set(header_of) - done):
-        kinds.setdefault((_dataset(name), tuple(header_of[name])), []).append(name)
+    for r in sorted(left.collect()):
+        kinds.setdefault((_dataset(r.file_name), tuple(r.header)), []).append(r.file_name)
 
     def run_kind(kind):
         (dataset, header), files = kind
+        records = parsed.where((F.col("_dataset") == dataset) & (F.col("record_no") >= 0))
         try:
-            status, tables = _clean_kind(spark, parsed, files, list(header), dataset, out_dir)
+            return _clean_kind(spark, records, files, list(header), dataset, out_dir)
         except Exception:  # retry the kind file by file to isolate the failure
-            status, tables = [], []
+            found = []
             for f in files:
                 try:
-                    s1, t1 = _clean_kind(spark, parsed, [f], list(header), dataset, out_dir)
+                    found += _clean_kind(spark, records, [f], list(header), dataset, out_dir)
                 except Exception:  # this file fails; the others go on
-                    s1, t1 = [(f, dataset, 0, 0, "failed")], []
-                status += s1
-                tables += t1
-        if tables:
-            store.append_part(spark.createDataFrame(tables, TABLES_SCHEMA).coalesce(1), f"{out_dir}/_tables")
-        store.append_part(spark.createDataFrame(status, STATUS_SCHEMA).coalesce(1), status_dir)
+                    found.append((f, dataset, 0, 0, "failed", None, None))
+            return found
 
     # Kinds are independent: their jobs are submitted side by side so that
     # small kinds do not leave the cluster idle.
     with ThreadPoolExecutor(max_workers=KIND_THREADS) as pool:
-        list(pool.map(run_kind, kinds.items()))
-    return store.read_parts(spark, status_dir, STATUS_SCHEMA)
+        for found in pool.map(run_kind, kinds.items()):
+            spark.createDataFrame(found, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out_dir}/_catalog")
+    return read_catalog(spark, out_dir).select(*STATUS_COLUMNS)
 
 
 def cleaned_table(spark: SparkSession, out_dir: str, file_name: str) -> DataFrame:
     """The cleaned table of one export file written by `clean_export_files`."""
-    paths = store.read_parts(spark, f"{out_dir.rstrip('/')}/_tables", TABLES_SCHEMA)
-    path = paths.where(F.col("file_name") == file_name).first().path
-    return spark.read.parquet(path).where(F.col("_file") == file_name).drop("_file")
+    row = read_catalog(spark, out_dir).where(F.col("file_name") == file_name).first()
+    return read_cleaned(spark, row.path, row.schema).where(F.col("_file") == file_name).drop("_file")
+
+
+def read_cleaned(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The cleaned files of one kind, with the source file in `_file`."""
+    return spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path)
+
+
+def empty_cleaned(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, with the columns of a kind's cleaned files."""
+    return spark.createDataFrame([], StructType.fromJson(json.loads(schema)))
+
 
+def clean_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean every raw export file into a typed table; one status row per file.
 
-def clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every raw export file into a typed table in a new folder under
-    the shared checkpoint location; one status row per file."""
-    out_dir = shared_dir(spark, "tables", "clean_exports", store.new_part_name("run-"))
+    Tables go to `out_dir`, where a run that stopped is taken up again, or to
+    a new folder under the shared checkpoint location."""
+    out_dir = out_dir or shared_dir(spark, "tables", "clean_exports", store.new_part_name("run-"))
     return clean_export_files(spark, read_table(spark, data_dir, "export_lines"), out_dir)
 
 

@@ -131,7 +131,7 @@ UNIFY_POSTS_SQL = f"WITH {sq.POSTS_CTE} SELECT * FROM posts"
 
 UNIFY_COMMENTS_SQL = f"WITH {sq.COMMENTS_CTE} SELECT * FROM comments"
 
-_PROFILES_CTE = f"""
+PROFILES_CTE = f"""
 profiles AS (
   SELECT DISTINCT ON (profile_id) profile_id, dataset AS source_key, {sq.stripped_or_null('club')} AS club,
     CAST(NULL AS VARCHAR) AS profile_name,
@@ -144,7 +144,7 @@ profiles AS (
   FROM nested_profiles
 )"""
 
-UNIFY_COMPETITORS_SQL = f"WITH {_PROFILES_CTE} SELECT * FROM profiles"
+UNIFY_COMPETITORS_SQL = f"WITH {PROFILES_CTE} SELECT * FROM profiles"
 
 _OWN_CTE = """
 own AS (
@@ -154,10 +154,10 @@ own AS (
   GROUP BY platform
 )"""
 
-OWN_FOLLOWERS_SQL = f"WITH {_PROFILES_CTE}, {_OWN_CTE} SELECT * FROM own"
+OWN_FOLLOWERS_SQL = f"WITH {PROFILES_CTE}, {_OWN_CTE} SELECT * FROM own"
 
 ENGAGEMENT_EFFICIENCY_SQL = f"""
-WITH {_PROFILES_CTE}, {_OWN_CTE}, {sq.POSTS_CTE},
+WITH {PROFILES_CTE}, {_OWN_CTE}, {sq.POSTS_CTE},
 e AS (
   SELECT platform, CAST(sum(coalesce(likes, 0) + coalesce(num_comments, 0) + coalesce(num_shares, 0)) AS BIGINT)
          AS engagement
@@ -169,21 +169,21 @@ FROM e LEFT JOIN own USING (platform)
 """
 
 
-def _club_sql(x: str) -> str:
+def club_sql(x: str) -> str:
     up = f"upper({sq.stripped_or_null(x)})"
     whens = " ".join(f"WHEN {up} = '{k}' THEN '{v}'" for k, v in CLUB_ALIASES.items())
     return f"(CASE {whens} ELSE {up} END)"
 
 
 FOLLOWER_BENCHMARK_SQL = f"""
-WITH {_PROFILES_CTE}
-SELECT coalesce({_club_sql('club')}, 'Unknown') AS club, platform, CAST(sum(followers) AS BIGINT) AS followers
+WITH {PROFILES_CTE}
+SELECT coalesce({club_sql('club')}, 'Unknown') AS club, platform, CAST(sum(followers) AS BIGINT) AS followers
 FROM profiles WHERE followers IS NOT NULL GROUP BY 1, 2
 """
 
 MERGE_COMPETITOR_FOLLOWERS_SQL = f"""
 WITH p AS (
-  SELECT DISTINCT ON (profile_id) {_club_sql('club')} AS club, {sq.platform('source')} AS source,
+  SELECT DISTINCT ON (profile_id) {club_sql('club')} AS club, {sq.platform('source')} AS source,
          coalesce({sq.plain_int('followers')}, 0) AS followers
   FROM competitor_profiles WHERE dataset = 'competitor_profiles'
 )

@@ -16,9 +16,11 @@ from tifo.plans import (
     matches,
     nested,
     players,
+    press,
     sentiment,
     streams,
     trends,
+    typed_catalog,
 )
 
 # Every report: a function of (spark, data folder) returning a DataFrame.
@@ -97,4 +99,10 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "season_form": trends.season_form,
     "platform_sentiment_trend": trends.platform_sentiment_trend,
     "competitor_share_of_voice": trends.competitor_share_of_voice,
+    "load_catalog": typed_catalog.load_catalog,
+    "match_reaction": trends.match_reaction,
+    "follower_growth": trends.follower_growth,
+    "topic_velocity": trends.topic_velocity,
+    "press_coverage": press.press_coverage,
+    "sponsor_exposure": press.sponsor_exposure,
 }

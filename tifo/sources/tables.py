@@ -24,6 +24,7 @@ SCHEMAS = {
     "date_posted timestamp_ntz, date timestamp_ntz, likes bigint",
     "competitor_profiles": "profile_id string, dataset string, club string, source string, platform string, "
     "followers string, snapshot_date date, top_videos string, top_posts_data string, discovery_input string",
+    "follower_snapshots": "snapshot_id bigint, profile_id string, snapshot_date date, followers bigint",
     "nested_profiles": "profile_id string, dataset string, profile_name string, followers string, posts string",
     "players": "player_id bigint, name string, club string, position string, age bigint, market_value_eur double, "
     "goals bigint, assists bigint, performance_score double",

@@ -59,8 +59,8 @@ def test_canonical_club(spark, raw, want):
 
 
 def test_club_aliases_parameter(spark):
-    out = _one(spark, lambda c: canonical_club(c, {"PSV EINDHOVEN": "PSV"}), "psv eindhoven")
-    assert out == "PSV"
+    out = _one(spark, lambda c: canonical_club(c, {"HVS HAVENSTAD": "HVS"}), "hvs havenstad")
+    assert out == "HVS"
 
 
 @pytest.mark.parametrize(

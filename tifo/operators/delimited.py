@@ -12,15 +12,20 @@ records are numbered, their lines glued together and split into fields.
 from __future__ import annotations
 
 import csv
+import sys
 from collections.abc import Iterable
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from tifo.functions.text import READER_NULL_TOKENS
 
+# Workers need no installed copy of the Python helpers below.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Export files whose fields are separated by ';'; the others use ','.
 SEMICOLON_FILES = ("competitor_followers.csv", "twitter_competitor_profiles.csv", "youtube_comments.csv")
 

@@ -3,14 +3,17 @@ batch boundaries, and restarts neither lose nor repeat rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 
 from tifo.operators.mentions import clean_mentions, quarantine_reason
 from tifo.plans import ingest
 from tifo.plans import sentiment
+from tifo.sources.tables import SCHEMAS
 from tifo.streaming import jobs
 
 
@@ -108,6 +111,29 @@ def test_hourly_counts_follow_lateness_rule(spark, sf001):
         assert (gp is None and p is None) or abs(gp - p) < 1e-9
 
 
+def test_future_dated_mention_drops_no_later_ones(spark):
+    """Made-up mentions, one per batch: one dated years ahead, then late ones that still count, then one too late."""
+    day = dt.datetime(2025, 3, 10, 12)
+    rows = [
+        (1, day, day),
+        (2, dt.datetime(2030, 1, 1), day + dt.timedelta(hours=1)),
+        (3, day - dt.timedelta(days=6), day + dt.timedelta(hours=2)),
+        (3, day - dt.timedelta(days=6), day + dt.timedelta(hours=2)),
+        (4, day + dt.timedelta(minutes=1), day + dt.timedelta(days=7)),
+        (5, dt.datetime(2030, 1, 1, 0, 5), day + dt.timedelta(days=8)),
+        (6, day, day + dt.timedelta(days=9)),
+    ]
+    land, out = tempfile.mkdtemp(prefix="tifo-land-"), tempfile.mkdtemp(prefix="tifo-stream-")
+    for k, (mention, date, arrived) in enumerate(rows):
+        row = spark.createDataFrame([(mention, date, "t", "x", 10.0 * mention, 0.0, 0.0, arrived)], SCHEMAS["social_topics"])
+        row.coalesce(1).write.parquet(os.path.join(land, f"b{k}"))
+        time.sleep(0.05)
+    feed = spark.readStream.schema(SCHEMAS["social_topics"]).option("maxFilesPerTrigger", 1).parquet(f"{land}/*")
+    jobs.hourly_mentions(spark, feed, os.path.join(out, "t"), os.path.join(out, "cp")).awaitTermination()
+    got = {r.window_start: (r.mentions, r.pos_pct) for r in jobs.hourly_table(spark, os.path.join(out, "t")).collect()}
+    assert got == {day: (2, 25.0), dt.datetime(2030, 1, 1): (2, 35.0), day - dt.timedelta(days=6): (1, 30.0)}
+
+
 def test_index_stream_equals_batch_index(spark, sf001):
     from tifo.plans import index as index_plans
     from tifo.plans import streams

@@ -73,31 +73,36 @@ def mention_ingest(spark: SparkSession, social: DataFrame, news: DataFrame, tabl
 
 # --- hourly mention counts --------------------------------------------------
 
-HOURLY_SCHEMA = "window_start timestamp_ntz, topic string, mentions bigint, pos_pct double, batch_id bigint"
+HOURLY_SCHEMA = (
+    "seen_hour timestamp_ntz, window_start timestamp_ntz, topic string, mentions bigint, pos_sum double, pos_count bigint, batch_id bigint"
+)
 
 
 def hourly_mentions(spark: SparkSession, social: DataFrame, table_dir: str, checkpoint: str, once=True):
     """Hourly mention counts and mean positivity per topic.
 
     A mention counts when it arrives at most LATENESS after its hour ends.
-    The watermark trails the latest mention time by LATENESS plus an hour,
-    so an hour's state is dropped only once no counted row can still come,
-    and copies are dropped by (mention_id, time) within the same bound.
-    Updated counts are appended per batch; the table is the latest count
-    per (hour, topic).
+    The watermark follows the time a mention was seen: its own time, or its
+    arrival if it is dated later, so that a mention dated in the future does
+    not make the job forget hours that still get rows.  It trails that time by
+    LATENESS and a little over an hour, so an hour's state is dropped only once
+    no counted row can still come, and copies are dropped by (mention_id, time)
+    within the same bound.  Updated counts are appended per batch; the table is
+    the latest count per hour seen, hour and topic, added up per (hour, topic).
     """
+    date, arrived = (F.col(c).cast("timestamp") for c in ("date", "ingested_at"))
     rows = social.select(
         "mention_id",
-        F.col("date").cast("timestamp").alias("event_time"),
+        F.date_trunc("hour", date).alias("hour"),
+        F.least(date, arrived).alias("seen"),
         stripped_or_null("topic").alias("topic"),
         nan_to_null("pos_pct").alias("pos_pct"),
-        F.col("ingested_at").cast("timestamp").alias("arrived"),
-    ).where(F.col("event_time").isNotNull() & F.col("topic").isNotNull())
-    hour_end = F.date_trunc("hour", "event_time") + F.expr("INTERVAL 1 HOUR")
-    rows = rows.where(F.col("arrived") <= hour_end + F.expr(f"INTERVAL {LATENESS}"))
-    rows = rows.withWatermark("event_time", f"{LATENESS} 1 hour").dropDuplicates(["mention_id", "event_time"])
-    counts = rows.groupBy(F.window("event_time", "1 hour").alias("w"), "topic").agg(
-        F.count(F.lit(1)).alias("mentions"), F.avg("pos_pct").alias("pos_pct")
+        arrived.alias("arrived"),
+    ).where("hour is not null and topic is not null")
+    rows = rows.where(F.col("arrived") <= F.col("hour") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATENESS}"))
+    rows = rows.withWatermark("seen", f"{LATENESS} 61 minutes").dropDuplicates(["mention_id", "seen"])
+    counts = rows.groupBy(F.window("seen", "1 hour").alias("w"), "hour", "topic").agg(
+        F.count(F.lit(1)).alias("mentions"), F.sum("pos_pct").alias("pos_sum"), F.count("pos_pct").alias("pos_count")
     )
     out = BatchStore(spark, table_dir, HOURLY_SCHEMA)
 
@@ -105,10 +110,12 @@ def hourly_mentions(spark: SparkSession, social: DataFrame, table_dir: str, chec
         out.write(
             batch_id,
             batch.select(
-                F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                F.col("w.start").cast("timestamp_ntz").alias("seen_hour"),
+                F.col("hour").cast("timestamp_ntz").alias("window_start"),
                 "topic",
                 "mentions",
-                "pos_pct",
+                "pos_sum",
+                "pos_count",
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
             ),
         )
@@ -119,10 +126,10 @@ def hourly_mentions(spark: SparkSession, social: DataFrame, table_dir: str, chec
 def hourly_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest count per (hour, topic)."""
     parts = BatchStore(spark, table_dir, HOURLY_SCHEMA).read_all()
-    latest = parts.groupBy("window_start", "topic").agg(
-        F.max(F.struct("batch_id", "mentions", "pos_pct")).alias("_r")
+    latest = parts.groupBy("seen_hour", "window_start", "topic").agg(F.max(F.struct("batch_id", "mentions", "pos_sum", "pos_count")).alias("_r"))
+    return latest.groupBy("window_start", "topic").agg(
+        F.sum("_r.mentions").alias("mentions"), F.try_divide(F.sum("_r.pos_sum"), F.sum("_r.pos_count")).alias("pos_pct")
     )
-    return latest.select("window_start", "topic", F.col("_r.mentions").alias("mentions"), F.col("_r.pos_pct").alias("pos_pct"))
 
 
 # --- negative-sentiment alerts ----------------------------------------------

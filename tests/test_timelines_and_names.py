@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tifo.operators.distributions import pairwise_correlations
 from tifo.operators.names import names_in_texts
 from tifo.operators.timelines import minute_number, monthly_levels, rise_over_trailing, totals_around
 from tifo.plans import trends
@@ -91,3 +93,11 @@ def test_names_need_word_edges(spark):
     n = spark.createDataFrame([(x,) for x in names], "name string")
     out = sorted((r.id, r.name) for r in names_in_texts(t, n, "t", joined="-").collect())
     assert out == sorted((k, x) for k, text in enumerate(texts) for x in names if text and holds(text, x))
+
+
+def test_correlations_by_hand(spark):
+    rows = [(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, None, 5.0), (4.0, 9.0, float("nan")), (None, 1.0, 5.0)]
+    out = {(r.metric_a, r.metric_b): (r.rows, r.correlation) for r in pairwise_correlations(spark.createDataFrame(rows, "a double, b double, c double"), "abc").collect()}
+    assert out == {("a", "b"): (3, pytest.approx(np.corrcoef([1, 2, 4], [2, 4, 9])[0, 1])), ("a", "c"): (3, None), ("b", "c"): (3, None)}
+    none = pairwise_correlations(spark.createDataFrame([], "a double, b double, c double"), "abc").collect()
+    assert [(r.rows, r.correlation) for r in none] == [(0, None)] * 3

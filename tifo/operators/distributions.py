@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tifo.functions.numbers import nan_to_null
+
 # exp(x) is exactly 0.0 in double precision for x below about -745.13, so a
 # value adds nothing to a grid point further than sqrt(2 * 746) bandwidths
 # away.  Skipping those pairs leaves every sum unchanged.
@@ -81,3 +84,22 @@ def kernel_density(values: DataFrame, column: str, points: int = 200, bins: int
         (F.coalesce(F.col("_s"), F.lit(0.0)) * scale).alias("density"),
     )
     return out.where((n >= 2) & (h > 0))
+
+
+def pairwise_correlations(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Pearson's correlation of every two metrics over the rows that have both (NaN is null).
+
+    Columns: metric_a (the earlier one), metric_b, rows, and correlation, null
+    if a metric has one value only.  All pairs come from one pass over the rows:
+    Spark keeps the moments of each pair and merges those of all tasks.
+    """
+    pairs = [(a, b) for k, a in enumerate(metrics) for b in metrics[k + 1 :]]
+    values = df.select(*[nan_to_null(F.col(m).cast("double")).alias(m) for m in metrics])
+    found = []
+    for k, (a, b) in enumerate(pairs):
+        both = [F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), F.col(x)) for x, y in ((a, b), (b, a))]
+        varies = [F.min(v) < F.max(v) for v in both]
+        ratio = F.try_divide(F.covar_pop(*both), F.stddev_pop(both[0]) * F.stddev_pop(both[1]))
+        value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
+        found.append(F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), F.count(both[0]).alias("rows"), F.when(varies[0] & varies[1], value).alias("correlation")).alias(f"p{k}"))
+    return values.agg(*found).select(F.inline(F.array(*[f"p{k}" for k in range(len(pairs))])))

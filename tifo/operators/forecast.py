@@ -173,3 +173,44 @@ def forecast(series: DataFrame, key: str, periods: int = 30, min_days: int = 2)
         return out
 
     return kept.groupBy(key).applyInPandas(fit_group, schema)
+
+
+def backtest_series(ds: pd.Series, y: pd.Series, horizon: int) -> dict[str, float]:
+    """Forecasts the days later than the last one minus `horizon` from the earlier ones, and compares."""
+    ds = pd.to_datetime(ds)
+    test = ds > ds.max() - pd.Timedelta(days=horizon)
+    known, actual = y[~test].astype(float), y[test].astype(float)
+    # Series can have gaps, so the test days can lie further ahead than the horizon.
+    ahead = (ds.max() - ds[~test].max()).days
+    out = fit_series(ds[~test], known, ahead).iloc[-ahead:]
+    out.index = pd.to_datetime(out["ds"])
+    out = out.loc[ds[test]]
+    values = actual.to_numpy()
+    return {
+        "test_days": len(values),
+        "actual": values.sum(),
+        "naive_error": np.abs(values - known.mean()).mean(),
+        "forecast_error": np.abs(values - out["yhat"].to_numpy()).mean(),
+        "coverage": ((out["yhat_lower"].to_numpy() <= values) & (values <= out["yhat_upper"].to_numpy())).mean(),
+    }
+
+
+def backtest(series: DataFrame, key: str, horizon: int = 30, min_days: int = 2) -> DataFrame:
+    """How well every key's last days are forecast from its earlier ones.
+
+    Keys with fewer than `min_days` earlier days are skipped.  One row per key:
+    test_days, actual (the sum over them), naive_error (of the earlier days'
+    mean), forecast_error, and coverage, the share within the forecast's band.
+    """
+    last = series.groupBy(key).agg(F.max("ds").alias("_last"))
+    earlier = F.count_if(F.col("ds") <= F.date_sub("_last", horizon))
+    kept = series.join(last, key).groupBy(key).agg(earlier.alias("_days")).where(F.col("_days") >= min_days)
+    tested = series.join(kept, key, "left_semi").repartition(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+    def test_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([{key: pdf[key].iloc[0], **backtest_series(pdf["ds"], pdf["y"], horizon)}])
+
+    kind = dict(series.dtypes)[key]
+    return tested.groupBy(key).applyInPandas(
+        test_group, f"{key} {kind}, test_days bigint, actual double, naive_error double, forecast_error double, coverage double"
+    )

@@ -32,6 +32,12 @@ def forecast_topic_mentions(spark: SparkSession, data_dir: str, periods: int = 3
     return fc.forecast(topic_series(spark, data_dir), "topic", periods)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """How well each topic's last days of mentions are forecast from its earlier ones."""
+    tested = fc.backtest(topic_series(spark, data_dir), "topic", horizon)
+    return tested.withColumn("actual", tested["actual"].cast("bigint"))
+
+
 def forecast_platform_engagement(spark: SparkSession, data_dir: str, periods: int = 30) -> DataFrame:
     """Each platform's daily post engagement forecast with an 80% band."""
     return fc.forecast(platform_series(spark, data_dir), "platform", periods)

@@ -16,6 +16,7 @@ from tifo.plans import (
     matches,
     nested,
     players,
+    popularity,
     press,
     sentiment,
     streams,
@@ -103,6 +104,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "match_reaction": trends.match_reaction,
     "follower_growth": trends.follower_growth,
     "topic_velocity": trends.topic_velocity,
+    "forecast_backtest": forecasts.forecast_backtest,
+    "player_popularity": popularity.player_popularity,
+    "popularity_drivers": popularity.popularity_drivers,
     "press_coverage": press.press_coverage,
     "sponsor_exposure": press.sponsor_exposure,
 }

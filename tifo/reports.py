@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tifo.plans import (
+    audit,
     catalog,
     engagement,
     exports,
@@ -22,11 +23,12 @@ from tifo.plans import (
     streams,
     trends,
     typed_catalog,
+    written,
 )
 
 # Every report: a function of (spark, data folder) returning a DataFrame.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "player_index": index.player_index,
+    "player_index": written.player_index,
     "player_index_simple": index.player_index_simple,
     "approx_player_index": index.approx_player_index,
     "platform_player_index": index.platform_player_index,
@@ -54,8 +56,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "compare_players": players.compare_players,
     "compare_players_long": players.compare_players_long,
     "output_by_position": players.output_by_position,
-    "unify_posts": engagement.unify_posts_report,
-    "unify_comments": engagement.unify_comments_report,
+    "unify_posts": written.unified_posts,
+    "unify_comments": written.unified_comments,
     "unify_competitors": engagement.unify_competitors,
     "own_followers": engagement.own_followers,
     "engagement_efficiency": engagement.engagement_efficiency,
@@ -70,8 +72,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "engagement_heatmap": engagement.engagement_heatmap,
     "sponsorship_report": engagement.sponsorship_report,
     "reputation_report": engagement.reputation_report,
-    "flatten_twitter_posts": nested.flatten_twitter_posts,
-    "flatten_instagram_posts": nested.flatten_instagram_posts,
+    "flatten_twitter_posts": written.twitter_posts,
+    "flatten_instagram_posts": written.instagram_posts,
     "parse_tiktok_profiles": nested.parse_tiktok_profiles,
     "hashtag_edges": nested.hashtag_edges,
     "hashtag_degree": nested.hashtag_degree,
@@ -107,6 +109,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "forecast_backtest": forecasts.forecast_backtest,
     "player_popularity": popularity.player_popularity,
     "popularity_drivers": popularity.popularity_drivers,
+    "index_from_exports": written.index_from_exports,
+    "data_quality": audit.data_quality,
     "press_coverage": press.press_coverage,
     "sponsor_exposure": press.sponsor_exposure,
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import numpy as np
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from tifo.operators.distributions import pairwise_correlations
 from tifo.operators.names import names_in_texts
 from tifo.operators.timelines import minute_number, monthly_levels, rise_over_trailing, totals_around
-from tifo.plans import trends
+from tests.conftest import duck
+from tifo.plans import trends, weekly
+from tifo.plans.matches import latest_matches
 
 
 def test_points_near_several_events_count_for_each(spark):
@@ -101,3 +104,19 @@ def test_correlations_by_hand(spark):
     assert out == {("a", "b"): (3, pytest.approx(np.corrcoef([1, 2, 4], [2, 4, 9])[0, 1])), ("a", "c"): (3, None), ("b", "c"): (3, None)}
     none = pairwise_correlations(spark.createDataFrame([], "a double, b double, c double"), "abc").collect()
     assert [(r.rows, r.correlation) for r in none] == [(0, None)] * 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_weekly_report(spark, folder):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = weekly.weekly_report(spark, data).orderBy("week_start").collect()
+    weeks = [r.week_start for r in rows]
+    assert weeks == [weeks[0] + dt.timedelta(days=7 * k) for k in range(len(weeks))] and weeks[0].weekday() == 0
+    want = {r[0]: r[1:] for r in duck(data).sql(weekly.WEEKLY_TALK_SQL).fetchall()}
+    for r in rows:
+        assert r[1:8] == pytest.approx(want.pop(r.week_start, (0, None, None, None, 0, 0, None)))
+    assert not want
+    results = [m for m in latest_matches(spark.read.parquet(f"{data}/match_pages.parquet")).collect() if m.match_status != "TBD"]
+    for status, name in (("W", "won"), ("D", "drawn"), ("L", "lost")):
+        days = [dt.datetime.strptime(m.date, "%d-%m-%Y").date() for m in results if m.match_status == status]
+        assert [r[name] for r in rows] == [sum(w <= d < w + dt.timedelta(days=7) for d in days) for w in weeks]

@@ -27,18 +27,16 @@ def _side_avg(cond: Column, col: str) -> Column:
     return F.avg(F.when(cond, F.col(col)))
 
 
+def overall_side_mean(social: Column, news: Column) -> Column:
+    """Both sides' means weighted equally; a missing one counts as 0, null if both are missing."""
+    return F.when(social.isNotNull() | news.isNotNull(), (F.coalesce(social, F.lit(0.0)) + F.coalesce(news, F.lit(0.0))) / 2)
+
+
 def overall_sentiment(mentions: DataFrame) -> DataFrame:
     """Positive, negative and neutral sentiment with both sides weighted
     equally: (social mean + news mean) / 2, a missing mean counting as 0,
     null when both are missing.  Rows with null topics count too."""
-    aggs = []
-    for s in SCORES:
-        sm, nm = _side_avg(_social(), s), _side_avg(_news(), s)
-        both_missing = sm.isNull() & nm.isNull()
-        aggs.append(
-            F.when(~both_missing, (F.coalesce(sm, F.lit(0.0)) + F.coalesce(nm, F.lit(0.0))) / 2).alias(s)
-        )
-    return mentions.agg(*aggs)
+    return mentions.agg(*[overall_side_mean(_side_avg(_social(), s), _side_avg(_news(), s)).alias(s) for s in SCORES])
 
 
 def sentiment_by_platform(mentions: DataFrame) -> DataFrame:

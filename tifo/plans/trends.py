@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tifo.functions.labels import canonical_club
@@ -78,12 +78,17 @@ def competitor_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_day(date: str) -> Column:
+    """The day of a match's dd-mm-yyyy date; null if it is none."""
+    text = F.regexp_extract(date, r"^\d{2}-\d{2}-\d{4}$", 0)
+    return F.regexp_replace(text, r"(\d+)-(\d+)-(\d+)", "$3-$2-$1").try_cast("date")
+
+
 def match_reaction(spark: SparkSession, data_dir: str, hours: int = 48, club: str = "HVS") -> DataFrame:
     """Social mentions and their mean sentiment in the hours before and after the kick-off of each played match."""
     matches = latest_matches(read_table(spark, data_dir, "match_pages"), club).where(F.col("match_status").isin(*POINTS))
-    day = F.regexp_replace(F.regexp_extract("date", r"^\d{2}-\d{2}-\d{4}$", 0), r"(\d+)-(\d+)-(\d+)", "$3-$2-$1").try_cast("date")
     clock = F.regexp_extract("time", r"^([01]\d|2[0-3]):([0-5]\d)$", 1).try_cast("int") * 60 + F.substring("time", 4, 2).try_cast("int")
-    kick_off = F.date_diff(day, F.lit("1970-01-01").cast("date")).cast("long") * 1440 + clock
+    kick_off = F.date_diff(match_day("date"), F.lit("1970-01-01").cast("date")).cast("long") * 1440 + clock
     matches = matches.select("date", "match", "competition_type", "match_status", kick_off.alias("_at")).where("_at is not null")
     scores = ["pos_pct", "neg_pct"]
     mentions = common.mentions(spark, data_dir, news=False, keep=("date", *scores)).where("date is not null")

@@ -23,6 +23,7 @@ from tifo.plans import (
     streams,
     trends,
     typed_catalog,
+    weekly,
     written,
 )
 
@@ -111,6 +112,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "popularity_drivers": popularity.popularity_drivers,
     "index_from_exports": written.index_from_exports,
     "data_quality": audit.data_quality,
+    "weekly_report": weekly.weekly_report,
     "press_coverage": press.press_coverage,
     "sponsor_exposure": press.sponsor_exposure,
 }

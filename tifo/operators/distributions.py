@@ -90,16 +90,18 @@ def pairwise_correlations(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two metrics over the rows that have both (NaN is null).
 
     Columns: metric_a (the earlier one), metric_b, rows, and correlation, null
-    if a metric has one value only.  All pairs come from one pass over the rows:
-    Spark keeps the moments of each pair and merges those of all tasks.
+    if a metric has one value only.  Every row gives its values to all pairs, and
+    each task adds them up to moments before anything is shuffled.
     """
     pairs = [(a, b) for k, a in enumerate(metrics) for b in metrics[k + 1 :]]
     values = df.select(*[nan_to_null(F.col(m).cast("double")).alias(m) for m in metrics])
-    found = []
-    for k, (a, b) in enumerate(pairs):
-        both = [F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), F.col(x)) for x, y in ((a, b), (b, a))]
-        varies = [F.min(v) < F.max(v) for v in both]
-        ratio = F.try_divide(F.covar_pop(*both), F.stddev_pop(both[0]) * F.stddev_pop(both[1]))
-        value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
-        found.append(F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), F.count(both[0]).alias("rows"), F.when(varies[0] & varies[1], value).alias("correlation")).alias(f"p{k}"))
-    return values.agg(*found).select(F.inline(F.array(*[f"p{k}" for k in range(len(pairs))])))
+    # A row without values keeps the pairs of an empty table.
+    values = values.unionByName(df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(m) for m in metrics]))
+    cells = [F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs]
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    rows = values.select(F.inline(F.array(*cells))).select("metric_a", "metric_b", F.when(both, F.col("a")).alias("a"), F.when(both, F.col("b")).alias("b"))
+    ratio = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return rows.groupBy("metric_a", "metric_b").agg(
+        F.count("a").alias("rows"), F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))).alias("correlation")
+    )

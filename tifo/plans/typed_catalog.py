@@ -9,6 +9,7 @@ the order of rows nor their number per task matters.
 from __future__ import annotations
 
 import warnings
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,9 +107,10 @@ def load_typed_tables(spark: SparkSession, cleaned_dir: str, out_dir: str) -> Da
     kinds = {}
     for r in sorted(catalog.select("path", "schema", "dataset", "file_name").collect()):
         kinds.setdefault((r.path, r.schema, r.dataset), []).append(r.file_name)
-    found, paths = [], []
-    for (path, schema, dataset), names in kinds.items():
-        empty = exports.empty_cleaned(spark, schema)
+
+    def load_kind(kind: tuple) -> tuple[list[tuple], list[tuple]]:
+        (path, schema, dataset), names = kind
+        empty, paths = exports.empty_cleaned(spark, schema), []
         try:
             rows, files, table = typed_tables(as_text(exports.read_cleaned(spark, path, schema)))
         except Exception as exc:  # an unreadable table does not stop the others
@@ -124,7 +126,12 @@ def load_typed_tables(spark: SparkSession, cleaned_dir: str, out_dir: str) -> Da
             part = table.where(F.col("_file").isin(members)).select("_file", *read.values())
             written = store.write_version(part, f"{out_dir}/{dataset}", partition_by="_file")
             paths += [(name, written, part.schema.json()) for name in members]
-        found += rows
+        return rows, paths
+
+    # Kinds are independent, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=exports.KIND_THREADS) as pool:
+        loaded = list(pool.map(load_kind, kinds.items()))
+    found, paths = ([row for kind in loaded for row in kind[k]] for k in (0, 1))
     spark.createDataFrame(paths, PATHS_SCHEMA).coalesce(1).write.parquet(f"{out_dir}/_catalog")
     return spark.createDataFrame(found, TYPES_SCHEMA)
 

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -45,3 +46,27 @@ def test_odd_rows(spark):
     assert out[:2] == ["", ""]
     assert len(out[7]) == 20_000 * 27 - 1
     assert out[8] == out[9]
+
+
+def test_names_do_not_outweigh_the_article():
+    story = "A long story about nothing. " * 9
+    text = f"<p>{story}</p>"
+    side = "<div class=sidebar><p>More to read on other pages.</p></div>"
+    for page in (
+        f"<html><head><title>T</title><meta charset=utf-8><body><article>{text}</article>{side}",
+        f"<body><form action=/><article>{text}</article>{side}</form></body>",
+        f"<body><form action=/><div>{text}</div>{side}</form></body>",
+        f'<body><div class="content-sidebar-wrap"><main>{text}</main>{side}</div></body>',
+        f'<body><div class="has-sidebar">{text}{side}</div></body>',
+        f'<body><article>{text}</article><section class="comments"><p>{story * 5}</p></section></body>',
+        f'<body><div class="wrap menu"><article>{text}<div id="comments"><p>{story * 5}</p></div></article></div></body>',
+    ):
+        assert main_text(page) == story.strip(), page
+    assert main_text(f'<article><div class="article-header"><h1>The title</h1></div>{text}</article>') == "The title " + story.strip()
+
+
+def test_broken_markup_takes_time_in_proportion():
+    for part in ("<p", "<a href=", '<a b="', "<a b='\"", "<!", "</", "<script ", "<div class=x ", "<b>", "<li>x", "<div>x.", "<p>x<div><a>long"):
+        start = time.process_time()
+        main_text(part * (1_000_000 // len(part)))
+        assert time.process_time() - start < 10, part

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from tifo.sources.tables import read_table
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title|head(?=[\s>]))\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+# Attributes end at the next tag at the latest, so a tag that is never closed costs no scan of the whole page.
+_ATTRIBUTES = r"(?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+"
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)({_ATTRIBUTES})>|<[!?/][^<>]*+>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,10 +38,16 @@ ENDS = {
     **dict.fromkeys(("dt", "dd"), (("dt", "dd"), tuple(_SECTIONS))),
 }
 #: Elements that are never content, and those that mostly hold it.
-APART = frozenset("nav header footer aside form button select menu dialog iframe".split())
+APART = frozenset("nav header footer aside button select menu dialog iframe".split())
 MAIN = frozenset("article main".split())
-#: Words in class, id and role names that tell boilerplate.
+#: Words in class, id and role names that tell boilerplate, unless most of the page's prose is inside.
 NOISE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|side-?bar|aside|complementary|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommend\w*|comments?|replies|respond|disqus|login|search|form)(?=$|[\s_-])", re.I)
+#: Names of readers' comments, which may be longer than the text that they are on.
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?=$|[\s_-])", re.I)
+#: Names of the part of an article that holds its title.
+TITLE_NAMES = re.compile(r"(?:article|post|entry|story|content)[_-]+header(?=$|\s)", re.I)
+#: Share of the prose that must be inside an element for its name to tell nothing: of any name, and of comments.
+OUTWEIGHED, COMMENTS_OUTWEIGHED = 0.6, 0.95
 
 
 @dataclass
@@ -57,8 +65,10 @@ class TextBlock:
 def text_blocks(page: str) -> list[TextBlock]:
     """The blocks of a page in order, with white space and character references resolved."""
     out: list[TextBlock] = []
-    # Open elements: name, whether apart, whether in a main element, number of the element.
-    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    # Open elements: name, whether apart, whether in a main element, number of the element, innermost suspect around it.
+    stack: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]
+    suspects: list[tuple[int, float]] = [(0, 0.0)]  # elements apart by name only: the suspect around each, and the share of prose that clears it
+    inside: list[int] = []  # each block's innermost suspect
     places: defaultdict[str, list[int]] = defaultdict(lambda: [0])  # where in the stack elements of a name are, innermost last
     parts: list[str] = []
     linked = links = number = done = 0
@@ -67,8 +77,9 @@ def text_blocks(page: str) -> list[TextBlock]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            tag, apart, main, place = stack[-1]
+            tag, apart, main, place, suspect = stack[-1]
             out.append(TextBlock(text, min(linked, len(text)), apart, main, tag, place))
+            inside.append(suspect)
         parts.clear()
         linked = 0
 
@@ -100,17 +111,37 @@ def text_blocks(page: str) -> list[TextBlock]:
             elif stack[-1][0] == name and name in ("p", "option"):
                 close(len(stack) - 1)
             number += 1
-            _, apart, main, _ = stack[-1]
+            _, apart, main, _, suspect = stack[-1]
             names = " ".join(x or y or z for x, y, z in _NAMES.findall(m[4])) if "=" in m[4] else ""
-            # The header of an article holds its title.
-            own = name in APART and not (name == "header" and main) or bool(names and name not in ("html", "body", *MAIN) and NOISE_NAMES.search(names))
+            names = TITLE_NAMES.sub("", names)
+            if name == "form" or names and name not in ("html", "body", *MAIN) and NOISE_NAMES.search(names):
+                suspects.append((suspect, COMMENTS_OUTWEIGHED if COMMENT_NAMES.search(names) else OUTWEIGHED))
+                suspect = len(suspects) - 1
             places[name].append(len(stack))
-            stack.append((name, apart or own, main or name in MAIN, number))
+            # The header of an article holds its title.
+            stack.append((name, apart or name in APART and not (name == "header" and main), main or name in MAIN, number, suspect))
     parts.append(page[done:])
     end_block()
+    _weigh_names(out, inside, suspects)
     return out
 
 
+def _weigh_names(found: list[TextBlock], inside: list[int], suspects: list[tuple[int, float]]) -> None:
+    """Sets apart the blocks in elements with telling names, but for elements that hold most of the page's prose."""
+    has_main = any(b.main and not b.apart for b in found)
+    prose = [0] * len(suspects)
+    for b, suspect in zip(found, inside, strict=True):
+        if not b.apart and b.main == has_main:
+            prose[suspect] += len(b.text) - b.linked
+    for k in range(len(suspects) - 1, 0, -1):
+        prose[suspects[k][0]] += prose[k]
+    apart = [False] * len(suspects)
+    for k, (around, share) in enumerate(suspects[1:], 1):
+        apart[k] = apart[around] or prose[k] <= share * prose[0]
+    for b, suspect in zip(found, inside, strict=True):
+        b.apart |= apart[suspect]
+
+
 def _preference(block: TextBlock, has_main: bool) -> float:
     """What it costs more to call the block boilerplate than content."""
     if block.apart:

@@ -1,6 +1,9 @@
 """Listed rules against a plain reading of them, mined rules on made-up addresses."""
 
-from tifo.llm.url_rules import LISTED, judge_addresses
+import itertools
+import random
+
+from tifo.llm.url_rules import LISTED, judge_addresses, mine_rules
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -37,3 +40,21 @@ def test_mined_combinations_block_unlabelled_addresses(spark):
     out = judge_addresses(spark.createDataFrame(rows + fresh, "url string"), spark.createDataFrame(labels + [(None, 0, 1), (1, None, None)], LABELS))
     verdicts = {r.url: r.verdict for r in out.collect()}
     assert [verdicts[u] for (u,) in fresh] == ["block", "allow", "allow"]
+
+
+def test_mined_rules_equal_all_combinations(spark):
+    rng = random.Random(8)
+    rows = []
+    for _ in range(600):
+        tokens = [t for t in "abcde" if rng.random() < 0.5]
+        # "a" and "b" are ordinary alone and bad together.
+        rows.append((tokens, rng.random() < (0.9 if {"a", "b"} <= set(tokens) else 0.1)))
+    expected = set()
+    for size in range(1, 6):
+        for needs in itertools.combinations("abcde", size):
+            found = [bad for tokens, bad in rows if set(needs) <= set(tokens)]
+            if sum(found) >= 0.02 * len(rows) and sum(found) >= 0.6 * len(found):
+                expected.add(needs)
+    mined = mine_rules(spark.createDataFrame(rows, "tokens array<string>, bad boolean"), 0.02, 0.6)
+    assert {tuple(sorted(r.needs)) for r in mined.collect()} == expected
+    assert ("a", "b") in expected and ("a",) not in expected

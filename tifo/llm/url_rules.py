@@ -21,8 +21,6 @@ LISTED = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "a
 MIN_SUPPORT = 0.002
 #: Share of bad ones among the labelled addresses that have a combination.
 MIN_CONFIDENCE = 0.6
-#: How much likelier than any address one with a token must be bad for the token to be mined.
-MIN_LIFT = 1.2
 #: Up to so many mined rules, or kinds of matched addresses, are broadcast; more are joined by shuffle.
 BROADCAST_ROWS = 100_000
 
@@ -63,10 +61,10 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     total = labelled.agg(F.count("*").alias("n"), F.count_if("bad").alias("bad")).first()
     if not total.bad:
         return None
-    each = labelled.select(F.explode("tokens").alias("token"), "bad").groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("bad"))
-    telling = each.where((F.col("bad") >= min_support * total.n) & (F.col("bad") / F.col("n") >= MIN_LIFT * total.bad / total.n))
+    # A rule's support counts bad addresses only, so its tokens are each in as many of them.
+    each = labelled.where("bad").select(F.explode("tokens").alias("token")).groupBy("token").count()
     # Each address has few tokens, so only few tokens can be in a given share of all addresses.
-    known = [r.token for r in telling.select("token").collect()]
+    known = [r.token for r in each.where(F.col("count") >= min_support * total.n).select("token").collect()]
     if not known:
         return None
     baskets = labelled.select(F.concat(F.array_intersect("tokens", F.array(*map(F.lit, known))), F.when(F.col("bad"), F.array(F.lit(_BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))

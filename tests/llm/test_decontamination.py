@@ -12,8 +12,8 @@ ITEMS = [
 PLAIN = "There is nothing to see in this text of ordinary length about apples, pears and rivers. " * 3
 
 
-def leaks(spark, documents, items=ITEMS):
-    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+def leaks(spark, documents, items=ITEMS, **options):
+    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), **options)
     return sorted((r.doc_id, r.item_id, r.same_values) for r in found.collect())
 
 
@@ -32,6 +32,19 @@ def test_items_of_little_but_values_are_found_as_written(spark):
     assert leaks(spark, documents, items) == [(1, 1, True), (3, 2, True)]
 
 
+def test_values_of_another_number_of_words(spark):
+    question = ITEMS[0][1]
+    changed = [question.replace("12", "1,200"), question.replace("Clara", "Mary Ann"), question.replace("12", "3.5").replace("Clara", "Mary-Ann")]
+    documents = [(k, PLAIN + text + " " + PLAIN) for k, text in enumerate(changed)] + [(3, PLAIN + changed[1].lower()), (4, PLAIN + question.lower())]
+    reverse = [(1, changed[0]), (2, changed[1])]
+    assert leaks(spark, documents) == [(0, 1, False), (1, 1, False), (2, 1, False), (4, 1, True)]
+    assert leaks(spark, [(1, question)], reverse) == [(1, 1, False), (1, 2, False)]
+
+
+def test_short_items_on_request(spark):
+    assert leaks(spark, [(1, "so the end"), (2, "no end")], [(1, "the"), (2, "The end!")], least_words=1) == [(1, 1, True), (1, 2, True)]
+
+
 def test_empty_tables(spark):
     assert leaks(spark, [(1, PLAIN)], []) == []
     assert leaks(spark, []) == []

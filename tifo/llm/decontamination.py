@@ -1,16 +1,19 @@
 """Finds benchmark items in documents, also with other numbers, names or units.
 
 Texts are turned into templates: numbers, units and names (capitalised words
-inside a sentence) become typed placeholders. Windows of WINDOW template words
-are joined by hash. Windows that lie on one diagonal (same distance between the
-places in document and item) are one occurrence; it counts as a leak if it
-covers enough of the item and each value of the item's placeholders is replaced
-by one and the same value throughout.
+inside a sentence), of however many words, become typed placeholders. Windows
+of WINDOW words are joined by hash, those of templates and those of the words as
+written. Windows that lie on one diagonal (same distance between the places in
+document and item) are one occurrence; it counts as a leak if it covers enough
+of the item and each value of the item's placeholders is replaced by one and the
+same value throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from tifo.llm.blocks import PUNCTUATION, Block, explode_blocks, list_column, mix, window_sum
 from tifo.sources.tables import read_table
 
-#: Template words in a window; items with fewer are one window, those with fewer than LEAST_WORDS are left out.
+#: Words in a window; items with fewer are one window, those with fewer than LEAST_WORDS are left out unless asked for.
 WINDOW = 8
 LEAST_WORDS = 4
 #: Share of an item's windows that an occurrence must have.
@@ -31,6 +34,8 @@ FILTER_CELLS = 1 << 22
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "mg", "g", "kg", "lb", "pounds", "ml", "l", "litres", "liters", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "dollars", "euros", "cents", "percent", "degrees", "mph", "kmh")
 
 _NUMBER, _UNIT, _NAME = (np.uint64(k) for k in (1, 2, 3))
+#: What may stand between the words of one number (3.5, 1,200), and of one name.
+_IN_NUMBERS, _IN_NAMES = list(b".,"), list(b" -'\n")
 _MARKS = np.isin(np.arange(256), list(b".!?:;\n\"([*#"))
 
 
@@ -39,51 +44,81 @@ def _unit_hashes() -> np.ndarray:
     return Block(np.frombuffer(text, np.uint8), np.array([0, len(text)])).words.hash
 
 
-def templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: its hash in the template, its hash as written (without case), and whether it fills a placeholder; where each text's words begin."""
+class Template(NamedTuple):
+    """Pieces of texts in order: hash in the template, hash as written (without case), whether it fills a placeholder; and where each text's pieces begin."""
+
+    hash: np.ndarray
+    written: np.ndarray
+    slot: np.ndarray
+    first: np.ndarray
+
+
+def templates(block: Block) -> tuple[Template, Template]:
+    """The words of texts as written, and as templates where a number or name of several words is one piece."""
     words = block.split(PUNCTUATION)
     written = block.lower().slices(words.start, words.end)
-    first = block.data[words.start] if len(written) else np.zeros(0, np.uint8)
+    plain = Template(written, written, np.zeros(len(written), bool), words.first)
+    if not len(written):
+        return plain, plain
+    first = block.data[words.start]
     number = (first >= 48) & (first < 58)
     marks = np.concatenate(([0], np.cumsum(_MARKS[block.data])))
-    previous = np.concatenate(([0], words.end[:-1])) if len(written) else words.end
-    inside = marks[words.start] == marks[previous]  # no sentence ends between the word before and this one
-    inside[words.first[:-1][np.diff(words.first) > 0]] = False
+    previous = np.concatenate(([0], words.end[:-1]))
+    begins = np.zeros(len(written), bool)
+    begins[words.first[:-1][np.diff(words.first) > 0]] = True
+    inside = (marks[words.start] == marks[previous]) & ~begins  # no sentence ends between the word before and this one
     # Words wholly in capitals are emphasis, not names.
-    second = block.data[np.minimum(words.start + 1, len(block.data) - 1)] if len(written) else first
-    name = inside & (first >= 65) & (first < 91) & ((second < 65) | (second > 90)) & (words.end - words.start > 1)
-    unit = np.isin(written, _unit_hashes()) & np.concatenate(([False], number[:-1]))[: len(number)]
-    template = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], written)
-    return template, written, number | unit | name, words.first
-
-
-def _windows(block: Block, spans: Iterable[int], whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
-    """Text number, place, hash and length of each window, and what _values needs; whole: spans under WINDOW take whole texts only.
-
-    Windows with enough plain words go as templates, and those with placeholders as written.
-    """
-    template, written, slot, first = templates(block)
-    n, text = np.diff(first), np.repeat(np.arange(block.size), np.diff(first))
-    slots = np.concatenate(([0], np.cumsum(slot)))
+    second = block.data[np.minimum(words.start + 1, len(block.data) - 1)]
+    capital = (first >= 65) & (first < 91) & ((second < 65) | (second > 90)) & (words.end - words.start > 1)
+    name = inside & capital
+    unit = np.isin(written, _unit_hashes()) & np.concatenate(([False], number[:-1]))
+
+    between = np.where((words.start - previous == 1) & ~begins, block.data[previous], 0)
+    follows = name & np.isin(between, _IN_NAMES)
+    follows[1:] &= capital[:-1]
+    name[:-1] |= follows[1:]  # also the first word of a sentence, if the name goes on
+    follows[1:] |= number[1:] & number[:-1] & np.isin(between[1:], _IN_NUMBERS)
+    start = np.flatnonzero(~follows)
+    place = np.arange(len(written)) - np.repeat(start, np.diff(np.append(start, len(written))))
+    value = np.add.reduceat(written * (2 * place + 1).astype(np.uint64), start)
+    kind = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], np.uint64(0))[start]
+    return plain, Template(np.where(kind > 0, kind, value), value, kind > 0, np.searchsorted(start, words.first))
+
+
+class Windows(NamedTuple):
+    """Text number, place, hash, length and form (template or as written) of each window, and the values in its placeholders."""
+
+    text: np.ndarray
+    place: np.ndarray
+    hash: np.ndarray
+    size: np.ndarray
+    loose: np.ndarray
+    values: Callable[[np.ndarray], pa.Array]
+
+
+def _windows(block: Block, spans: Iterable[int], whole: bool) -> list[Windows]:
+    """All windows as written, then those of templates that have enough plain words; whole: spans under WINDOW take whole texts only."""
     found = []
-    for span in spans:
-        at = np.flatnonzero(np.arange(len(text)) + span <= first[1:][text]) if len(text) else np.zeros(0, np.int64)
-        if whole and span < WINDOW:
-            at = at[n[text[at]] == span]
-        filled = slots[at + span] - slots[at]
-        loose = at[2 * filled <= span]
-        found += [(text[loose], loose, mix(window_sum(template, span)[loose] + np.uint64(span)), np.full(len(loose), span), np.full(len(loose), span))]
-        # Names can't be told in texts all in small or capital letters, and windows of little but placeholders fit anything: these go without values.
-        at = at[filled > 0]
-        found += [(text[at], at, mix(window_sum(written, span)[at] + np.uint64(span)), np.full(len(at), span), np.zeros(len(at), np.int64))]
-    if not found:
-        found = [(text[:0], text[:0], written[:0], text[:0], text[:0])]
-    text, at, hashes, size, span = (np.concatenate(x) for x in zip(*found, strict=True))
-    return text, at - first[text], hashes, size, (at, span, slot, written)
-
-
-def _values(at: np.ndarray, span: np.ndarray, slot: np.ndarray, written: np.ndarray) -> pa.Array:
-    """Per window, the hashes of what fills its placeholders."""
+    for loose, form in enumerate(templates(block)):
+        text = np.repeat(np.arange(block.size), np.diff(form.first))
+        slots = np.concatenate(([0], np.cumsum(form.slot)))
+        parts = [(text[:0], text[:0].astype(np.uint64), text[:0])]
+        for span in spans:
+            at = np.flatnonzero(np.arange(len(text)) + span <= form.first[1:][text]) if len(text) else text
+            if whole and span < WINDOW:
+                at = at[np.diff(form.first)[text[at]] == span]
+            # Windows of little but placeholders fit anything.
+            at = at[2 * (slots[at + span] - slots[at]) <= span]
+            parts.append((at, mix(window_sum(form.hash, span)[at] + np.uint64(2 * span + loose)), np.full(len(at), span)))
+        at, hashes, size = (np.concatenate(x) for x in zip(*parts, strict=True))
+        values = partial(_values, at, size, form.slot, form.written)
+        found.append(Windows(text[at], at - form.first[text[at]], hashes, size, np.full(len(at), bool(loose)), values))
+    return found
+
+
+def _values(at: np.ndarray, span: np.ndarray, slot: np.ndarray, written: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """Per chosen window, the hashes of what fills its placeholders."""
+    at, span = at[chosen], span[chosen]
     if not slot.any() or not len(at):
         return list_column(np.zeros(0, np.int64), np.zeros(len(at) + 1, np.int64))
     inside = np.arange(WINDOW)[None, :] < span[:, None]
@@ -92,29 +127,25 @@ def _values(at: np.ndarray, span: np.ndarray, slot: np.ndarray, written: np.ndar
     return list_column(written[place][filled].view(np.int64), np.concatenate(([0], np.cumsum(filled.sum(axis=1)))))
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", least_words: int = LEAST_WORDS) -> DataFrame:
     """Rows (key, item_id, coverage, same_values): items of `benchmark` (item_id, text) found in `documents` (key, text).
 
-    coverage is the share of the item's windows found in one occurrence (of all,
-    or of those that also match with other values, whichever is more),
-    same_values tells whether its placeholders are filled as in the item. Null
-    and empty texts match nothing; items of fewer than WINDOW words must occur
-    as a whole. Repeated rows
-    give one result per pair. Rows with a null key are left out.
+    coverage is the share of the item's windows found in one occurrence (of its
+    template or of its words as written, whichever is more), same_values tells
+    whether its placeholders are filled as in the item. Null and empty texts
+    match nothing; items of fewer than WINDOW words must occur as a whole, and
+    those of fewer than `least_words` (1: none) are left out. Repeated rows give
+    one result per pair. Rows with a null key are left out.
     """
 
     def item_windows(rows: pa.RecordBatch, block: Block) -> dict:
-        text, place, hashes, size, where = _windows(block, range(LEAST_WORDS, WINDOW + 1), True)
-        at, span = where[:2]
-        loose = np.isin(at, at[span > 0])
-
-        def count(chosen: np.ndarray) -> np.ndarray:
-            return np.bincount(text[chosen][np.unique(at[chosen], return_index=True)[1]], minlength=block.size)[text]
-
-        numbers = {"at": place, "loose": loose, "windows": count(np.full(len(at), True)), "loose_windows": count(loose), "size": size}
-        return {"item_id": rows.column("item_id").take(pa.array(text)), "hash": hashes.view(np.int64), **numbers, "own": _values(*where)}
+        forms = _windows(block, range(least_words, WINDOW + 1), True)
+        text, place, hashes, size, loose = (np.concatenate(x) for x in list(zip(*forms, strict=True))[:5])
+        windows = np.concatenate([np.bincount(f.text, minlength=block.size)[f.text] for f in forms])
+        own = pa.concat_arrays([f.values(np.arange(len(f.text))) for f in forms])
+        return {"item_id": rows.column("item_id").take(pa.array(text)), "hash": hashes.view(np.int64), "at": place, "loose": loose, "windows": windows, "size": size, "own": own}
 
-    items = explode_blocks(benchmark.select("item_id", "text").where("item_id is not null"), item_windows, "item_id long, hash long, at int, loose boolean, windows int, loose_windows int, size int, own array<long>").distinct()
+    items = explode_blocks(benchmark.select("item_id", "text").where("item_id is not null"), item_windows, "item_id long, hash long, at int, loose boolean, windows int, size int, own array<long>").distinct()
     spans = [r.size for r in items.select("size").distinct().collect()]
     cells = items.select(F.pmod("hash", F.lit(FILTER_CELLS)).alias("cell")).distinct().toPandas()["cell"].to_numpy()
     known = np.zeros(FILTER_CELLS, bool)
@@ -122,23 +153,26 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id")
     packed = np.packbits(known)
 
     def likely_windows(rows: pa.RecordBatch, block: Block) -> dict:
-        text, place, hashes, _, (at, span, slot, written) = _windows(block, spans, False)
-        cell = hashes.view(np.int64) & (FILTER_CELLS - 1)
-        likely = np.flatnonzero(packed[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1)
-        return {key: rows.column(key).take(pa.array(text[likely])), "hash": hashes[likely].view(np.int64), "place": place[likely], "found": _values(at[likely], span[likely], slot, written)}
+        text, place, hashes, found = [], [], [], []
+        for form in _windows(block, spans, False):
+            cell = form.hash.view(np.int64) & (FILTER_CELLS - 1)
+            likely = np.flatnonzero(packed[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1)
+            text.append(form.text[likely])
+            place.append(form.place[likely])
+            hashes.append(form.hash[likely].view(np.int64))
+            found.append(form.values(likely))
+        return {key: rows.column(key).take(pa.array(np.concatenate(text))), "hash": np.concatenate(hashes), "place": np.concatenate(place), "found": pa.concat_arrays(found)}
 
     kind = documents.schema[key].dataType.simpleString()
     windows = explode_blocks(documents.select(key, "text").where(F.col(key).isNotNull()), likely_windows, f"`{key}` {kind}, hash long, place int, found array<long>")
     both = windows.join(items.drop("size"), "hash").withColumn("pairs", F.arrays_zip("own", "found"))
-    share = F.count_distinct("at") / F.max("windows")
-    loose_share = F.count_distinct(F.when(F.col("loose"), F.col("at"))) / F.nullif(F.max("loose_windows"), F.lit(0))
-    occurrence = both.groupBy(key, "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(
-        F.greatest(share, loose_share).alias("coverage"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
+    occurrence = both.groupBy(key, "item_id", "loose", (F.col("place") - F.col("at")).alias("shift")).agg(
+        (F.count_distinct("at") / F.max("windows")).alias("coverage"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
     )
     one_each = F.size(F.array_distinct(F.transform("pairs", lambda p: p["own"]))) == F.size("pairs")
-    same = F.forall("pairs", lambda p: p["own"] == p["found"])
-    leaks = occurrence.where((F.col("coverage") >= MIN_COVERAGE) & one_each)
-    return leaks.groupBy(key, "item_id").agg(F.max("coverage").alias("coverage"), F.bool_or(same).alias("same_values"))
+    leaks = occurrence.where((F.col("coverage") >= MIN_COVERAGE) & one_each).withColumn("same", F.forall("pairs", lambda p: p["own"] == p["found"]))
+    # Part of a changed item stands as written, too: the fuller occurrence tells.
+    return leaks.groupBy(key, "item_id").agg(F.max("coverage").alias("coverage"), F.max_by("same", F.struct("coverage", "same")).alias("same_values"))
 
 
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Counts against plain Python, perplexity of made-up junk, and likeness to a made-up target."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -66,3 +68,39 @@ def test_likeness_to_the_target(spark):
     assert min(scores[k] for k in range(0, 200, 4)) > max(scores[k] for k in range(200) if k % 4)
     assert scores[900] == scores[901] == 0
     assert {r.score for r in relevance(documents, documents.limit(0)).collect()} == {0.0}
+
+
+def plain_relevance(texts, target):
+    split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", t or "")
+    counts = []
+    for chosen in (target, texts):
+        words, pairs = Counter(), Counter()
+        for t in map(split, chosen):
+            words.update(t)
+            pairs.update(zip([None, *t], t))
+        counts.append((words, pairs))
+    vocabulary = len(counts[0][0] | counts[1][0])
+    less = lambda n: max(n - 1, 0)
+    out = []
+    for t in map(split, texts):
+        loss = []
+        for words, pairs in counts:
+            share = [(less(words[w]) + 0.5) / (words.total() + 0.5 * vocabulary) for w in t]
+            seen = [(min(less(pairs[a, b]), less(words[a])), less(words[a])) for a, b in zip([None, *t], t)]
+            loss.append(sum(-math.log((n + 50 * s) / (of + 50)) for (n, of), s in zip(seen, share)) / max(len(t), 1))
+        out.append(loss[1] - loss[0])
+    return out
+
+
+def test_relevance_equals_plain_counts(spark):
+    rng = random.Random(12)
+    texts = [" ".join(rng.choices(WORDS[k % 3 :: 3] + WORDS[:9], k=rng.randint(0, 60))) for k in range(120)]
+    texts += [None, "", " \n", texts[3], texts[3], "ri " * 50_000]
+    rows = [(k, t, "own", k) for k, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, part string, row long")
+    out = relevance(documents, documents.where("doc_id % 3 = 0")).collect()
+    expected = plain_relevance(texts, texts[::3])
+    assert len(out) == len(texts) and {(r.part, r.row - r.doc_id) for r in out} == {("own", 0)}
+    assert all(abs(r.score - expected[r.doc_id]) < 1e-9 for r in out)
+    assert relevance(documents.limit(0), documents).count() == 0
+    assert relevance(documents.select("text"), documents).columns == ["n_words", "target_loss", "corpus_loss", "score"]

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -78,3 +79,20 @@ def test_odd_rows(spark):
     assert counts == [[0, 0], [0, 0], [1, 0], [1, 0]]
     assert [r[0] for r in rows.select(redacted(F.col("text"))).collect()][:2] == [None, ""]
     assert set(KINDS) == {"email", "ip", "card", "phone"}
+
+
+def test_prose_before_an_address_is_no_mailbox():
+    for text in ("We looked at example dot com for help", "Find it at shop dot example dot org today"):
+        assert redact(text) == text
+
+
+def test_long_white_space_takes_time_in_proportion():
+    start = time.process_time()
+    for gap in (" ", "\n", " \t"):
+        for text in (f"x{gap * 200_000}one two three", f"a at{gap * 200_000}b dot c", f"jane{gap * 200_000}[at] example (dot) com", f"({gap * 200_000}at one two"):
+            find_spans(text)
+    assert time.process_time() - start < 10
+
+
+def test_no_rows(spark):
+    assert spark.createDataFrame([], "text string").select(personal_data(F.col("text")), redacted(F.col("text"))).count() == 0

@@ -40,11 +40,17 @@ LOOKALIKES = str.maketrans(
 )
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
+# Words that stand before a plain "at" in prose, so no mailbox is meant.
+NO_MAILBOXES = frozenset(
+    "am and are arrive arrived available based be been bought buy called find found get go hosted is it listed live located look looked looking looks me meet met more now online or order out page posted published read register registered see shop sign site sold start stay store this up us visit was website were work worked working you".split()
+)
+
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{_WORD}(?:[ .-]+(?:{_WORD}\b|[0-9]+)){{2,}}", re.I)
 _SPELLED_PART = re.compile(rf"plus[ -]+|{_WORD}|[ .-]+", re.I)
-_AT = re.compile(r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]))", re.I)
-_DOT = re.compile(r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.I)
+# White space is taken whole and from its beginning, so a long run of it is read once.
+_AT = re.compile(r"(?<!\s)\s*+[\[({<]\s*+(?:at|@)\s*+[\])}>]\s*+|(?<=[A-Za-z0-9])\s++at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]))", re.I)
+_DOT = re.compile(r"(?<!\s)\s*+[\[({<]\s*+(?:dot|\.)\s*+[\])}>]\s*+|(?<=[A-Za-z0-9])\s++dot\s+(?=[A-Za-z0-9])", re.I)
 _INVISIBLE = re.compile("[\u00ad\u200b-\u200f\u2060-\u2064\ufeff]+")
 # Characters that Unicode itself maps to ASCII (full-width, mathematical, circled), and digits of other scripts.
 _COMPATIBLE = re.compile("[\u0660-\u0669\u06f0-\u06f9\u0966-\u096f\u2070-\u209c\u2460-\u24ff\uff01-\uff5e\U0001d400-\U0001d7ff]")
@@ -154,7 +160,7 @@ def _undisguise(text: str) -> Rewritten | None:
         edits += [(m.start(), m.end(), "") for m in _INVISIBLE.finditer(text)]
         edits += [(m.start(), m.end(), new) for m in _COMPATIBLE.finditer(text) if (new := _compatible(m[0])).isascii()]
         text = text.translate(LOOKALIKES)  # one for one: offsets stay
-    edits += [(m.start(), m.end(), "@") for m in _AT.finditer(text)]
+    edits += [(m.start(), m.end(), "@") for m in _AT.finditer(text) if m[0].strip().lower() != "at" or _word_before(text, m.start()) not in NO_MAILBOXES]
     edits += [(m.start(), m.end(), ".") for m in _DOT.finditer(text)]
     for run in _SPELLED.finditer(text):
         for m in _SPELLED_PART.finditer(text, run.start(), run.end()):
@@ -163,6 +169,11 @@ def _undisguise(text: str) -> Rewritten | None:
     return Rewritten(text, edits)
 
 
+def _word_before(text: str, end: int) -> str:
+    """The last characters before a place up to white space, in lower case; 12 at most, more than any of NO_MAILBOXES has."""
+    return text[max(end - 12, 0) : end].split()[-1].lower()
+
+
 def _compatible(char: str) -> str:
     digit = unicodedata.digit(char, None)
     return unicodedata.normalize("NFKC", char) if digit is None else str(digit)

@@ -57,3 +57,10 @@ def test_trees_lose_no_pair():
     alike = {(i, j) for j in range(len(sets)) for i in range(j) if 100 * (both := len(np.intersect1d(sets[i], sets[j]))) >= 75 * (len(sets[i]) + len(sets[j]) - both)}
     assert alike and alike <= found
     assert len(found) < 0.7 * len(sets) * (len(sets) - 1) / 2
+
+
+def test_any_name_of_the_key(spark):
+    rows = [(k, f"the same {k // 2} words in both of these texts") for k in range(4)]
+    for name in ("class", "component", "id"):
+        out = near_duplicates(spark.createDataFrame(rows, f"{name} long, text string"), name)
+        assert sorted((r[name], r.component_id) for r in out.collect()) == [(0, 0), (1, 0), (2, 2), (3, 2)]

@@ -30,3 +30,13 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert docs.count() == len(left)
     assert left[202].startswith("write to [EMAIL] ")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(left)
+
+
+def test_empty_tables_and_own_columns(spark, tmp_path):
+    for name, schema in (("documents", "doc_id long, text string, key string, row int"), ("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    docs = spark.createDataFrame([(1, "a few words of text", "k", 5), (2, "a few words of text", "k", 6)], "doc_id long, text string, key string, row int")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert docs.collect() == [(1, "a few words of text", "k", 5)]

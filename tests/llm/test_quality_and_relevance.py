@@ -104,3 +104,10 @@ def test_relevance_equals_plain_counts(spark):
     assert all(abs(r.score - expected[r.doc_id]) < 1e-9 for r in out)
     assert relevance(documents.limit(0), documents).count() == 0
     assert relevance(documents.select("text"), documents).columns == ["n_words", "target_loss", "corpus_loss", "score"]
+
+
+def test_quality_keeps_own_columns(spark):
+    rows = [(k, "xx", " ".join(WORDS[k:]), k, "own") for k in range(9)]
+    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string, _group long, _low string")
+    assert {(r._group - r.doc_id, r._low) for r in judge_quality(documents).collect()} == {(0, "own")}
+    assert judge_quality(documents.limit(0)).count() == 0

@@ -36,3 +36,9 @@ def test_removed_bytes_equal_all_windows(spark):
     out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out), key=repr) == brute(rows)
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_own_columns_stay(spark):
+    rows = [(k, "x" * 60, k, "own") for k in range(2)]
+    out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, ranges long, text_id string")).collect()
+    assert sorted((r.doc_id, r.ranges, r.text_id, r.n_removed) for r in out) == [(0, 0, "own", 0), (1, 1, "own", 60)]

@@ -289,13 +289,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     MIN_PERCENT or more. Texts without words (null, empty, blank) link with
     nothing and keep their own key; null keys link, but give no id.
     """
+    name, key = key, "id"
+    documents = documents.select(F.col(f"`{name}`").alias(key), "text")
     found = members(documents, key)
     linked = components(similar_classes(documents)).select(F.col("node").alias("class"), "component")
     classes = found.where("n_shingles > 0").groupBy("class").agg(F.min(key).alias("least")).join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
     least = classes.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = classes.join(least, "component").select("class", "component_id")
     out = found.withColumn("class", F.when(F.col("n_shingles") > 0, F.col("class"))).join(ids, "class", "left")
-    return out.select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
+    return out.select(F.col(key).alias(name), "n_shingles", F.coalesce("component_id", key).alias("component_id"))
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

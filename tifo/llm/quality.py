@@ -172,10 +172,12 @@ def judge_quality(documents: DataFrame, good: DataFrame | None = None) -> DataFr
     their own.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "lang", "text", "base_failed", "kept", *MEASURES.names)]
+    documents = documents.select("doc_id", "lang", "text", *([F.struct(*others).alias("own")] if others else []))
     known = good is not None and not good.isEmpty()
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    measured = measure_all(documents.drop(*MEASURES.names), good.where(half) if known else None)
+    measured = measure_all(documents, good.where(half) if known else None)
     rows = measured.withColumn("base_failed", failed).withColumn("_lang", F.coalesce("lang", F.lit(""))).checkpoint()
     sets = rows.where("not base_failed")
     if known:
@@ -194,7 +196,8 @@ def judge_quality(documents: DataFrame, good: DataFrame | None = None) -> DataFr
         low, high = float("-inf"), float("inf")
     inside = F.col("loss").between(F.coalesce("_low", F.lit(low)) - room, F.coalesce("_high", F.lit(high)) + room)
     bands = F.broadcast(bands) if bands.count() < 10_000 else bands
-    return rows.join(bands, "_lang", "left").withColumn("kept", ~F.col("base_failed") & inside).drop("_lang", "_low", "_high", "n_bytes")
+    judged = rows.join(bands, "_lang", "left").withColumn("kept", ~F.col("base_failed") & inside)
+    return judged.select("doc_id", "lang", *(["own.*"] if others else []), *(c for c in MEASURES.names if c != "n_bytes"), "base_failed", "kept")
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:

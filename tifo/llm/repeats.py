@@ -201,7 +201,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Null texts are empty. Rows without an id lose nothing and take nothing from
     others; rows of one id don't count as repeats of one another.
     """
-    rows = documents.withColumn("text_id", F.hash("text"))
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept")]
+    rows = documents.select("doc_id", "text", F.hash("text").alias("text_id"), *([F.struct(*others).alias("own")] if others else []))
     ranges = repeated_ranges(rows.where("doc_id is not null")).groupBy("doc_id", "text_id").agg(F.array_distinct(F.collect_list(F.struct("start", "end"))).alias("ranges"))
 
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -220,7 +221,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     done = F.arrow_udf(cut, "n_bytes long, n_removed long, n_spans long, kept binary")("text", "ranges")
     joined = rows.join(ranges, ["doc_id", "text_id"], "left").withColumn("_cut", done)
-    return joined.drop("text", "text_id", "ranges", "n_bytes", "n_removed", "n_spans", "kept").select("*", "_cut.*").drop("_cut")
+    return joined.select("doc_id", *(["own.*"] if others else []), "_cut.*")
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,16 +33,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """The document of the smallest id in each group of near duplicates; of repeated rows of one id and text, one."""
     # Ids as text sort like numbers; documents without an id come last.
     number = F.lpad(F.col("doc_id").cast("string"), 20, "0")
-    keyed = docs.withColumn("_key", F.concat(F.coalesce(number, F.lit("~")), F.lit(":"), F.hex(F.xxhash64("text"))))
-    kept = near_duplicates(keyed, "_key").where("_key = component_id").select("_key").distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    key = F.concat(F.coalesce(number, F.lit("~")), F.lit(":"), F.hex(F.xxhash64("text")))
+    keyed = docs.select(F.struct("*").alias("row"), "text", key.alias("key"))
+    kept = near_duplicates(keyed, "key").where("key = component_id").select("key").distinct()
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without items of the folder's benchmark."""
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    leaks = find_leaks(keyed, read_table(spark, sf_dir, "benchmark"), "_text").select("_text").distinct()
-    return keyed.join(leaks, "_text", "left_anti").drop("_text")
+    keyed = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("text").alias("key"))
+    leaks = find_leaks(keyed, read_table(spark, sf_dir, "benchmark"), "key").select("key").distinct()
+    return keyed.join(leaks, "key", "left_anti").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -71,3 +71,18 @@ def test_unreadable_table_counts_as_empty(spark):
     with pytest.warns(UserWarning, match="cannot read"):
         out = typed_catalog.load_typed_tables(spark, base, f"{base}/typed").collect()
     assert sorted((r.column_name, r.rows, r.filled) for r in out) == [("goals", 0, 0), ("name", 0, 0)]
+
+
+def test_tables_have_one_part_per_file(spark):
+    """However many tasks share the rows, so that many exports don't make a part for each task and file."""
+    rows = [(f"{k}/players_export.csv", n, f"Player {n},{n}" if n else "Name,Goals") for k in range(6) for n in range(40)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    base, coalesce = tempfile.mkdtemp(prefix="tifo-typed-"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        exports.clean_export_files(spark, lines, f"{base}/cleaned")
+        typed_catalog.load_typed_tables(spark, f"{base}/cleaned", f"{base}/typed")
+    finally:
+        spark.conf.unset(coalesce)
+    parts = [len([n for n in names if n.endswith(".parquet")]) for folder, _, names in os.walk(base) if os.path.basename(folder).startswith("_file=")]
+    assert parts == [1] * 12

@@ -82,11 +82,20 @@ def _cleaned_parts(records: DataFrame, files: list[str], header: list[str], data
     return parts
 
 
+def write_by_file(table: DataFrame, table_dir: str) -> str:
+    """Writes the next version of a table with one folder per `_file`; returns its path.
+
+    The rows of a file are brought together first, as every task writes a part
+    for each file that it has rows of.  Very long files are still shared by some tasks.
+    """
+    return store.write_version(table.hint("rebalance", F.col("_file")), table_dir, partition_by="_file")
+
+
 def _clean_kind(spark, parsed, files, header, dataset, out_dir) -> list[tuple]:
     """Clean and write the files of one kind: their catalog rows."""
     found = []
     for covered, part in _cleaned_parts(parsed.where(F.col("file_name").isin(files)), files, header, dataset):
-        path = store.write_version(part, f"{out_dir}/{_file_key(dataset)}", partition_by="_file")
+        path = write_by_file(part, f"{out_dir}/{_file_key(dataset)}")
         written = spark.read.schema(part.schema).parquet(path)
         counts = {r["_file"]: r["n"] for r in written.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()}
         width = len(part.columns) - 1

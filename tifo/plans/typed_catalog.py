@@ -124,7 +124,7 @@ def load_typed_tables(spark: SparkSession, cleaned_dir: str, out_dir: str) -> Da
         for types, members in files.items():
             read = {c: _READERS.get(t, lambda v: v)(F.col(f"`{c}`")).alias(c) for c, t in zip(columns, types, strict=True)}
             part = table.where(F.col("_file").isin(members)).select("_file", *read.values())
-            written = store.write_version(part, f"{out_dir}/{dataset}", partition_by="_file")
+            written = exports.write_by_file(part, f"{out_dir}/{dataset}")
             paths += [(name, written, part.schema.json()) for name in members]
         return rows, paths
 

@@ -2,7 +2,9 @@
 
 import random
 
-from tifo.llm.repeats import LENGTH, remove_repeats
+import pyarrow as pa
+
+from tifo.llm.repeats import LENGTH, _settle, remove_repeats
 
 
 def brute(rows):
@@ -42,3 +44,12 @@ def test_own_columns_stay(spark):
     rows = [(k, "x" * 60, k, "own") for k in range(2)]
     out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, ranges long, text_id string")).collect()
     assert sorted((r.doc_id, r.ranges, r.text_id, r.n_removed) for r in out) == [(0, 0, "own", 0), (1, 1, "own", 60)]
+
+
+def test_stretches_to_compare_carry_no_end():
+    """Their bytes tell it; only ranges that are settled already have one."""
+    rows = [(5, 1, 0, 0, 60, b"a" * 60, 7), (5, 2, 0, 10, 70, b"a" * 60, 7), (6, 3, 0, 0, 55, b"b" * 55, 8)]
+    names = ["anchor", "doc_id", "text_id", "start", "end", "bytes", "content"]
+    held = pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows])
+    out = [r for batch in _settle([held]) for r in batch.to_pylist()]
+    assert [(r["doc_id"], r["start"], r["end"], r["bytes"]) for r in out] == [(1, 0, None, b"a" * 60), (3, 0, None, b"b" * 55), (2, 10, 70, None)]

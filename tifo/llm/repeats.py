@@ -30,6 +30,8 @@ FILTER_BITS, KEY_BITS = 27, 34
 SLICE_BITS = 17
 #: Anchors, and stretches, that a task holds before it sends them on.
 HELD_ANCHORS, HELD_STRETCHES = 1 << 21, 1 << 18
+#: Bits of an anchor that group stretches; their windows are compared by hashes of their own.
+GROUP_BITS = 40
 
 
 def _anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -122,7 +124,9 @@ def _settle(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     least = np.empty(len(doc), np.int64)
     least[order] = doc[order][new][np.cumsum(new) - 1]
     settled = doc > least
-    yield from rows.filter(pa.array(~settled)).drop_columns("content").to_batches()
+    others = rows.filter(pa.array(~settled)).drop_columns("content")
+    # Their bytes tell where they end.
+    yield from others.set_column(others.column_names.index("end"), "end", pa.nulls(len(others), pa.int64())).to_batches()
     k = np.flatnonzero(settled)
     k = k[np.lexsort((start[k], text[k], doc[k]))]
     doc, text, start, end = doc[k], text[k], start[k], end[k]
@@ -180,7 +184,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
                 k = np.flatnonzero(packed[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1)
                 text, first, end = text[k], first[k], last[k] + LENGTH
                 data, own, begin = block.data.tobytes(), pa.array(text + low), block.first[text]
-                each = [pa.array(anchor[k]), batch.column("doc_id").take(own), batch.column("text_id").take(own), pa.array(first - begin), pa.array(end - begin)]
+                each = [pa.array(anchor[k] & ((1 << GROUP_BITS) - 1)), batch.column("doc_id").take(own), batch.column("text_id").take(own), pa.array(first - begin), pa.array(end - begin)]
                 each += [pa.array([data[a:b] for a, b in zip(first, end, strict=True)], pa.binary()), pa.array(block.slices(first, end))]
                 held.append(pa.record_batch(each, ["anchor", "doc_id", "text_id", "start", "end", "bytes", "content"]))
                 size += len(k)

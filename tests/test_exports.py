@@ -6,6 +6,8 @@ import csv
 import io
 import os
 import random
+import re
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -92,3 +94,26 @@ def test_any_quotes_match_csv_module(spark):
         for r in sorted(out.collect()):
             got.setdefault(r.file_name, []).append(r.f)
         assert got == want
+
+
+def _writers(spark, rows: dict[str, int]) -> dict[str, set[str]]:
+    """The numbers of the tasks that wrote each file's part of a table with so many rows per file."""
+    table = spark.createDataFrame([(f, n) for f, count in rows.items() for n in range(count)], "_file string, n long")
+    out = {}
+    for folder, _, names in os.walk(exports.write_by_file(table, tempfile.mkdtemp(prefix="tifo-files-"), rows)):
+        if os.path.basename(folder).startswith("_file="):
+            out[os.path.basename(folder)[6:]] = {re.match(r"part-(\d+)", n)[1] for n in names if n.endswith(".parquet")}
+    return out
+
+
+def test_short_files_are_written_side_by_side(spark):
+    """Creating many files takes long, so one task must not get them all because they are small."""
+    writers = _writers(spark, {f"f{k}": 3 for k in range(64)})
+    assert len(writers) == 64 and {len(w) for w in writers.values()} == {1}
+    assert len(set.union(*writers.values())) >= 8
+
+
+def test_long_files_are_shared_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr(exports, "SHARE_ROWS", 100)
+    writers = _writers(spark, {"short": 5, "long": 1000})
+    assert len(writers["short"]) == 1 and len(writers["long"]) > 1

@@ -122,7 +122,9 @@ def records(lines: DataFrame, delimiter: Column | None = None, chunk_rows: int =
     delim = delimiter if delimiter is not None else export_delimiter()
     has_quote = F.col("line").contains('"')
     ends = _quoted_ends(F.when(has_quote, F.col("line")), delim)
-    q = lines.select("file_name", "line_no", "line", F.floor(F.col("line_no") / chunk_rows).alias("_chunk"), ends.alias("_ends"))
+    q = lines.select("file_name", "line_no", "line", F.floor(F.col("line_no") / chunk_rows).alias("_chunk"))
+    # Quotes are read after the shuffle, as a small Parquet file may come in one task.
+    q = q.repartition("file_name", "_chunk").select("*", ends.alias("_ends"))
     # A line without quotes keeps the state it begins in.
     q = q.select("*", F.coalesce("_ends.fresh", F.lit(False)).alias("_fresh"), F.coalesce("_ends.quoted", F.lit(True)).alias("_quoted")).drop("_ends")
     inner = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
@@ -140,7 +142,8 @@ def records(lines: DataFrame, delimiter: Column | None = None, chunk_rows: int =
     started = F.when(F.col("_open"), F.col("_total_quoted")).otherwise(F.col("_total_fresh"))
     before = F.sum(started).over(order.rowsBetween(Window.unboundedPreceding, -1))
     chunks = chunks.select("file_name", "_chunk", "_open", F.coalesce(before, F.lit(0)).alias("_before"))
-    q = q.join(chunks, ["file_name", "_chunk"])
+    # The lines are sorted by chunk already; broadcasting them would put them all in each task.
+    q = q.join(chunks.hint("merge"), ["file_name", "_chunk"])
     rec = F.col("_before") + F.when(F.col("_open"), F.col("_n_quoted")).otherwise(F.col("_n_fresh"))
     grouped = q.groupBy("file_name", (rec - 1).alias("rec_idx")).agg(
         F.min("line_no").alias("first_line"),

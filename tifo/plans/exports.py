@@ -36,6 +36,10 @@ STATUS_COLUMNS = ("file_name", "dataset", "rows", "columns", "status")
 CATALOG_SCHEMA = "file_name string, dataset string, rows bigint, columns int, status string, path string, schema string"
 # Export kinds cleaned at the same time.
 KIND_THREADS = 4
+# Rows of one file that a task writes, about.
+SHARE_ROWS = 1 << 20
+# Files that a task writes at most, about.
+FILES_PER_TASK = 200
 
 
 def _file_key(name: str) -> str:
@@ -82,20 +86,28 @@ def _cleaned_parts(records: DataFrame, files: list[str], header: list[str], data
     return parts
 
 
-def write_by_file(table: DataFrame, table_dir: str) -> str:
+def write_by_file(table: DataFrame, table_dir: str, rows: dict[str, int]) -> str:
     """Writes the next version of a table with one folder per `_file`; returns its path.
 
-    The rows of a file are brought together first, as every task writes a part
-    for each file that it has rows of.  Very long files are still shared by some tasks.
+    `rows` is about how many rows each file has.  Creating a file takes much
+    longer than writing a short one, so the files are spread over all cores,
+    however small they are; each is written by one task, and long ones by several.
     """
-    return store.write_version(table.hint("rebalance", F.col("_file")), table_dir, partition_by="_file")
-
-
-def _clean_kind(spark, parsed, files, header, dataset, out_dir) -> list[tuple]:
-    """Clean and write the files of one kind: their catalog rows."""
+    parts = {f: n // SHARE_ROWS + 1 for f, n in rows.items()}
+    share = F.lit(0).cast("bigint")
+    row_hash = F.xxhash64(F.struct(*[F.col(f"`{c}`") for c in table.columns]).cast("string"))
+    for k in sorted(set(parts.values()) - {1}):
+        share = F.when(F.col("_file").isin([f for f, n in parts.items() if n == k]), F.pmod(row_hash, F.lit(k))).otherwise(share)
+    total = sum(parts.values())
+    tasks = max(min(total, 4 * table.sparkSession.sparkContext.defaultParallelism), total // FILES_PER_TASK, 1)
+    return store.write_version(table.repartition(tasks, "_file", share), table_dir, partition_by="_file")
+
+
+def _clean_kind(spark, parsed, files, header, dataset, out_dir, sizes) -> list[tuple]:
+    """Clean and write the files of one kind, of `sizes` records: their catalog rows."""
     found = []
     for covered, part in _cleaned_parts(parsed.where(F.col("file_name").isin(files)), files, header, dataset):
-        path = write_by_file(part, f"{out_dir}/{_file_key(dataset)}")
+        path = write_by_file(part, f"{out_dir}/{_file_key(dataset)}", {f: sizes[f] for f in covered})
         written = spark.read.schema(part.schema).parquet(path)
         counts = {r["_file"]: r["n"] for r in written.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()}
         width = len(part.columns) - 1
@@ -135,6 +147,7 @@ def clean_export_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> D
     done = read_catalog(spark, out_dir).select("file_name")
     # One row per file: the file list and headers are metadata, not data.
     left = parsed.where("record_no = -1").select("file_name", "header").join(done, "file_name", "left_anti")
+    sizes = dict(parsed.groupBy("file_name").count().collect())
     kinds = {}
     for r in sorted(left.collect()):
         kinds.setdefault((_dataset(r.file_name), tuple(r.header)), []).append(r.file_name)
@@ -143,12 +156,12 @@ def clean_export_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> D
         (dataset, header), files = kind
         records = parsed.where((F.col("_dataset") == dataset) & (F.col("record_no") >= 0))
         try:
-            return _clean_kind(spark, records, files, list(header), dataset, out_dir)
+            return _clean_kind(spark, records, files, list(header), dataset, out_dir, sizes)
         except Exception:  # retry the kind file by file to isolate the failure
             found = []
             for f in files:
                 try:
-                    found += _clean_kind(spark, records, [f], list(header), dataset, out_dir)
+                    found += _clean_kind(spark, records, [f], list(header), dataset, out_dir, sizes)
                 except Exception:  # this file fails; the others go on
                     found.append((f, dataset, 0, 0, "failed", None, None))
             return found

@@ -121,10 +121,11 @@ def load_typed_tables(spark: SparkSession, cleaned_dir: str, out_dir: str) -> Da
             types = tuple(_fixed_type(c) or "string" for c in columns)
             rows += [(name, c, t, 0, 0) for c, t in zip(columns, types, strict=True)]
             files.setdefault(types, []).append(name)
+        sizes = {name: n for name, _, _, n, _ in rows}
         for types, members in files.items():
             read = {c: _READERS.get(t, lambda v: v)(F.col(f"`{c}`")).alias(c) for c, t in zip(columns, types, strict=True)}
             part = table.where(F.col("_file").isin(members)).select("_file", *read.values())
-            written = exports.write_by_file(part, f"{out_dir}/{dataset}")
+            written = exports.write_by_file(part, f"{out_dir}/{dataset}", {name: sizes.get(name, 0) for name in members})
             paths += [(name, written, part.schema.json()) for name in members]
         return rows, paths
 

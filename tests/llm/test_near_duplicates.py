@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+import tifo.llm.near_duplicates as near_duplicates_module
 from tifo.llm.near_duplicates import SignatureTree, near_duplicates
 
 
@@ -59,6 +60,36 @@ def test_trees_lose_no_pair():
     assert len(found) < 0.7 * len(sets) * (len(sets) - 1) / 2
 
 
+def test_trees_join_a_large_group_by_few_pairs():
+    rng = np.random.default_rng(2)
+    bits = rng.integers(0, 2**63, 8, np.uint64) | np.uint64(1) << rng.integers(0, 63, (300, 8), np.uint64)
+    n = np.sort(np.bitwise_count(bits).sum(axis=1).astype(np.int64) + 5)
+    tree = SignatureTree(bits, n, np.arange(300))
+    every = sum(len(i) for i, _ in tree.pairs())
+    joins = list(tree.joins(lambda i, j: True))
+    assert every > 40_000 and len(joins) == 299 and len(set(tree.group.tolist())) == 1
+
+
+def test_candidate_pairs_grow_with_the_texts(spark, monkeypatch):
+    """A group of texts that are alike, but not similar enough, leaves fewer pairs than texts."""
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(3000)]
+    common = rng.choices(words, k=80)
+    rows = [(k, " ".join(common + rng.choices(words, k=24))) for k in range(120)]
+    found = []
+    search = near_duplicates_module._tree_pairs
+
+    def counted(*args, **more):
+        pairs = search(*args, **more)
+        found.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates_module, "_tree_pairs", counted)
+    out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, out), key=repr) == brute(rows)
+    assert found and sum(found) < 2 * len(rows)
+
+
 def test_any_name_of_the_key(spark):
     rows = [(k, f"the same {k // 2} words in both of these texts") for k in range(4)]
     for name in ("class", "component", "id"):

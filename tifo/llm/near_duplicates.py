@@ -4,14 +4,16 @@
 2. Two sets of similarity MIN_PERCENT or more share one of the first quarter of
    their shingles in any common order. The order is by hash, with shingles that
    very many texts have last, so common passages rarely bring texts together.
-3. Each class is compared with the one it shares most of these shingles with;
-   that links most groups of copies.
-4. What shares a shingle but is in different groups yet is searched with
-   signature trees: nodes hold the combined token bitmap and the range of sizes
-   of the sets below. Two trees' nodes are visited together, and left as soon
-   as the overlap they could have at most is too small.
-
-Every link that counts is verified on the sets themselves.
+3. Classes that share a shingle are searched with signature trees: nodes hold
+   the combined token bitmap and the range of sizes of the sets below. Two
+   trees' nodes are visited together, and left as soon as the overlap they could
+   have at most is too small.
+4. Sets that bitmaps can't tell apart make families. The sets themselves of each
+   family are brought together once, searched likewise and compared.
+
+Searches give no more pairs than it takes to connect what belongs together, so
+their number grows with the texts, however many copies a group has. Every link
+that counts is verified on the sets themselves.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ COMMON_CELLS = 1 << 18
 #: Sets that one tree holds at most; larger groups are compared part by part.
 TREE_SETS = 2048
 LEAF_SETS = 16
+#: Where whole sets are at hand, bitmaps are so many times wider, so that they tell more sets apart.
+WIDER = 8
 _SHINGLE = np.uint64(2**48 - 1)
 
 
@@ -125,28 +129,18 @@ def _sets(documents: DataFrame, wanted: DataFrame, form: Callable[[np.ndarray],
     return found.join(wanted, "class", "left_semi").groupBy("class").agg(F.first("n").alias("n"), F.first("data").alias("data")).checkpoint()
 
 
+def _whole(shingles: np.ndarray) -> bytes:
+    return np.sort(shingles).tobytes()
+
+
 def _cells(wanted: DataFrame, cells: int) -> np.ndarray:
     """The different cells (class modulo a fixed number) of the wanted classes."""
     return wanted.select(F.pmod("class", F.lit(cells)).cast("int").alias("cell")).distinct().toPandas()["cell"].to_numpy()
 
 
-def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes that are similar enough, by the lower halves of their shingles' hashes."""
-    pairs = pairs.checkpoint()
-    wanted = pairs.select(F.col("a").alias("class")).unionByName(pairs.select(F.col("b").alias("class"))).distinct()
-    sets = _sets(documents, wanted, lambda s: np.sort(s).tobytes())
-
-    def similar(x: pa.Array, y: pa.Array) -> pa.Array:
-        out = []
-        for p, q in zip(x, y, strict=True):
-            p, q = (np.frombuffer(s.as_buffer(), np.uint32) for s in (p, q))
-            both = len(np.intersect1d(p, q, assume_unique=True))
-            out.append(100 * both >= MIN_PERCENT * (len(p) + len(q) - both))
-        return pa.array(out, pa.bool_())
-
-    left = sets.select(F.col("class").alias("a"), F.col("data").alias("x"))
-    right = sets.select(F.col("class").alias("b"), F.col("data").alias("y"))
-    return pairs.join(left, "a").join(right, "b").where(F.arrow_udf(similar, "boolean")("x", "y")).select("a", "b")
+def _similar(p: np.ndarray, q: np.ndarray) -> bool:
+    both = len(np.intersect1d(p, q, assume_unique=True))
+    return 100 * both >= MIN_PERCENT * (len(p) + len(q) - both)
 
 
 def _width(step: np.ndarray | int) -> np.ndarray:
@@ -156,29 +150,20 @@ def _width(step: np.ndarray | int) -> np.ndarray:
 
 def _signature(shingles: np.ndarray) -> bytes:
     """The token bitmap of a set, wide enough for the size step after its own."""
-    width = int(_width(int(np.log(len(shingles)) / np.log(4 / 3)) + 1))
-    bits = np.zeros(width, bool)
-    bits[shingles & np.uint32(width - 1)] = True
-    return np.packbits(bits).tobytes()
+    return _bitmap(shingles, int(_width(int(np.log(len(shingles)) / np.log(4 / 3)) + 1))).tobytes()
 
 
-def _may_match(na: pa.Array, nb: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether two sets' sizes and signatures leave room for enough overlap."""
-    out = []
-    for n, m, x, y in zip(na.to_pylist(), nb.to_pylist(), a, b, strict=True):
-        x, y = (np.frombuffer(bits.as_buffer(), np.uint64) for bits in (x, y))
-        width = min(len(x), len(y))
-        x, y = (np.bitwise_or.reduce(bits.reshape(-1, width), axis=0) for bits in (x, y))
-        both = int(np.bitwise_count(x & y).sum()) + min(n - int(np.bitwise_count(x).sum()), m - int(np.bitwise_count(y).sum()))
-        out.append((100 + MIN_PERCENT) * min(both, n, m) >= MIN_PERCENT * (n + m))
-    return pa.array(out, pa.bool_())
+def _bitmap(shingles: np.ndarray, width: int) -> np.ndarray:
+    bits = np.zeros(width, bool)
+    bits[shingles & np.uint32(width - 1)] = True
+    return np.packbits(bits).view(np.uint64)
 
 
 class SignatureTree:
     """Sets in order of size under nodes that combine LEAF_SETS, then twice as many each: bitmap, sizes, groups."""
 
     def __init__(self, bits: np.ndarray, n: np.ndarray, group: np.ndarray) -> None:
-        self.bits, self.n, self.group = bits, n, group
+        self.bits, self.n, self.group = bits, n, group.copy()
         self.slack = n - np.bitwise_count(bits).sum(axis=1)  # shingles whose bit another one has too
         self.levels = []
         edge = np.arange(0, len(n), LEAF_SETS)
@@ -207,13 +192,26 @@ class SignatureTree:
             i, j = (x.ravel() for x in np.meshgrid(p * LEAF_SETS + inside, q * LEAF_SETS + inside))
             keep = (i < j) & (j < len(self.n))
             i, j = i[keep], j[keep]
+            keep = self.group[i] != self.group[j]
+            i, j = i[keep], j[keep]
             overlap = np.bitwise_count(self.bits[i] & self.bits[j]).sum(axis=1) + np.minimum(self.slack[i], self.slack[j])
-            keep = ((100 + MIN_PERCENT) * np.minimum(overlap, np.minimum(self.n[i], self.n[j])) >= MIN_PERCENT * (self.n[i] + self.n[j])) & (self.group[i] != self.group[j])
+            keep = (100 + MIN_PERCENT) * np.minimum(overlap, np.minimum(self.n[i], self.n[j])) >= MIN_PERCENT * (self.n[i] + self.n[j])
             yield i[keep], j[keep]
 
+    def joins(self, similar: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+        """As few of these pairs as connect the same sets; each makes its groups one, which spares the search what they have in common."""
+        for pairs in self.pairs():
+            for i, j in zip(*(x.tolist() for x in pairs), strict=True):
+                if self.group[i] != self.group[j] and similar(i, j):
+                    self.group[self.group == self.group[j]] = self.group[i]
+                    yield i, j
 
-def _tree_pairs(blocks: DataFrame) -> DataFrame:
-    """Pairs that the signature trees of the blocks (block, step, part, class, n, group, bits) leave over."""
+
+def _tree_pairs(blocks: DataFrame, whole: bool) -> DataFrame:
+    """Pairs that connect the sets in the signature trees of the blocks (block, step, part, class, n, data).
+
+    If data are whole sets, the pairs are similar; if signatures, they may be.
+    """
 
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -221,14 +219,17 @@ def _tree_pairs(blocks: DataFrame) -> DataFrame:
         """The pairs of some whole blocks."""
         keys = np.stack([rows[c].to_numpy() for c in ("block", "step", "part")])
         edge = np.concatenate(([0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [rows.num_rows]))
-        n, group, ids, bits = rows["n"].to_numpy().astype(np.int64), rows["group"].to_numpy(), rows["class"].to_numpy(), rows["bits"].to_pylist()
+        n, ids, data = rows["n"].to_numpy().astype(np.int64), rows["class"].to_numpy(), rows["data"]
         found = [np.zeros((2, 0), np.int64)]
         for low, high in zip(edge, edge[1:]):
-            if (group[low:high] == group[low]).all():
-                continue
-            width = int(_width(keys[1, low])) // 64
-            signatures = np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width), axis=0) for b in bits[low:high]])
-            found += [ids[low + np.stack(pair)] for pair in SignatureTree(signatures, n[low:high], group[low:high]).pairs()]
+            width = int(_width(keys[1, low]))
+            sets = [np.frombuffer(x.as_buffer(), np.uint32 if whole else np.uint64) for x in data[low:high]]
+            if whole:
+                bits = [_bitmap(x, WIDER * width) for x in sets]
+            else:
+                bits = [np.bitwise_or.reduce(x.reshape(-1, width // 64), axis=0) for x in sets]
+            joins = list(SignatureTree(np.stack(bits), n[low:high], np.arange(high - low)).joins(lambda i, j: not whole or _similar(sets[i], sets[j])))
+            found.append(ids[low + np.array(joins, np.int64).reshape(-1, 2).T])
         pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
         return pa.record_batch(list(pairs), schema=schema)
 
@@ -255,31 +256,26 @@ def similar_classes(documents: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     same = Window.partitionBy("token")
     rows = _first_shingles(documents).withColumns({"first": F.min("class").over(same), "last": F.max("class").over(same)})
-    shared = rows.where("first < last").select("token", "class", "first").distinct().checkpoint()
+    shared = rows.where("first < last").select("token", "class").distinct().checkpoint()
     signed = _sets(documents, shared.select("class").distinct(), _signature)
 
-    best = shared.where("class > first").groupBy("class", "first").count().groupBy("class").agg(F.max(F.struct("count", "first")).alias("best"))
-    sides = [signed.select(F.col("class").alias(c), F.col("n").alias(f"n{c}"), F.col("data").alias(f"bits{c}")) for c in "ab"]
-    best = best.select(F.col("class").alias("a"), F.col("best.first").alias("b")).join(sides[0], "a").join(sides[1], "b")
-    best = best.where(F.arrow_udf(_may_match, "boolean")("na", "nb", "bitsa", "bitsb")).select("a", "b")
-    links = _verified(best, documents).checkpoint()
-    groups = components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
-
-    grouped = shared.join(groups, "class", "left").select("token", "class", F.coalesce("group", "class").alias("group"))
     # Tokens that the same classes share make one block.
-    told = grouped.withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same), "block": F.sum(F.shiftright(F.xxhash64("class"), 20)).over(same)})
-    left = told.where("low < high").select("block", "class", "group").distinct()
+    told = shared.withColumn("block", F.sum(F.shiftright(F.xxhash64("class"), 20)).over(same)).select("block", "class").distinct()
+    alike = _tree_pairs(_blocks(told, signed), whole=False).checkpoint()
+    families = components(alike).select(F.col("component").alias("block"), F.col("node").alias("class")).checkpoint()
+    return _tree_pairs(_blocks(families, _sets(documents, families.select("class"), _whole)), whole=True)
+
 
+def _blocks(told: DataFrame, sets: DataFrame) -> DataFrame:
+    """Blocks (block, class) cut by size into what one tree holds, with the data of `sets`; any two similar sets of a block meet in a tree."""
     # Similar sets are in the same size step or in neighbouring ones; each set goes to its own and the next.
     step = F.floor(F.log("n") / F.log(F.lit(4 / 3))).cast("int")
-    stepped = left.join(signed.select("class", "n"), "class").withColumn("step", F.explode(F.array(step, step + 1)))
-    sizes = stepped.groupBy("block", "step").agg(F.ceil(F.count("*") * 2 / TREE_SETS).cast("int").alias("parts"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    stepped = told.join(sets.select("class", "n"), "class").withColumn("step", F.explode(F.array(step, step + 1)))
+    sizes = stepped.groupBy("block", "step").agg(F.count("*").alias("size")).where("size > 1").withColumn("parts", F.ceil(F.col("size") * 2 / TREE_SETS).cast("int"))
     own = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
-    parted = stepped.join(sizes.drop("low", "high"), ["block", "step"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    parted = stepped.join(sizes.drop("size"), ["block", "step"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     blocks = parted.withColumn("part", F.least("own", "other") * F.col("parts") + F.greatest("own", "other"))
-    blocks = blocks.join(signed.select("class", F.col("data").alias("bits")), "class")
-    more = _verified(_tree_pairs(blocks.select("block", "step", "part", "class", "n", "group", "bits")), documents)
-    return links.unionByName(more)
+    return blocks.join(sets.select("class", "data"), "class").select("block", "step", "part", "class", "n", "data")
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:

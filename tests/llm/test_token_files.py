@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 from uuid import uuid4
 
 import numpy as np
@@ -57,3 +59,18 @@ def test_one_document_is_read_alone(spark):
 
 def test_empty_table(spark):
     assert read_token_files(spark, written(spark, [])).count() == 0
+
+
+def test_workers_start_no_threads_of_their_own():
+    code = """
+import os, sys
+import numpy as np
+from tifo.llm.blocks import Block
+from tifo.llm.packing import WordTokens
+encoder, text = WordTokens(sys.argv[1]), " ".join(map(str, range(5000))).encode()
+before = len(os.listdir("/proc/self/task"))
+encoder.encode(Block(np.frombuffer(text, np.uint8), np.array([0, len(text)])))
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    assert subprocess.run([sys.executable, "-c", code, VOCABULARY], env=env, capture_output=True, text=True, check=True).stdout.strip() == "0"

@@ -38,6 +38,8 @@ class WordTokens:
     """Token ids by word. White space never joins into a token of this vocabulary, so each word is encoded once and then looked up."""
 
     def __init__(self, path: str) -> None:
+        # Spark runs a task per core; threads of the tokenizer's own would only add memory to each worker.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.forget()
 

@@ -37,11 +37,15 @@ from tifo.sources.tables import read_table
 
 MAGIC = b"TOKENS01"
 FOOTER = "<QQQB32s8s"
-#: Compressed bytes that a file should hold. Readers hold some whole files at once.
-FILE_BYTES = 1 << 24
+#: Compressed bytes that a file should hold. Readers hold some whole files at once, in the JVM and in Python.
+FILE_BYTES = 1 << 22
+#: Documents that go from Python to the JVM together.
+SENT_DOCUMENTS = 500
 #: The dictionary is trained on about so many documents, on so many bytes of each at most.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 2000, 1 << 14
 DICTIONARY_BYTES = 1 << 16
+#: Bytes of text that are encoded together; new words are sorted into all known ones each time.
+ENCODED_BYTES = 1 << 19
 #: Token ids that a worker remembers for the words it has seen.
 REMEMBERED_IDS = 1 << 25
 
@@ -73,7 +77,7 @@ def _tokens(path: str) -> WordTokens:
 def _encoded(texts: pa.Array, tokenizer: str) -> Iterator[np.ndarray]:
     """The token ids of each text and an end mark."""
     encoder = _tokens(tokenizer)
-    for _, block in blocks(texts):
+    for _, block in blocks(texts, ENCODED_BYTES):
         if len(encoder.ids) > REMEMBERED_IDS:
             encoder.forget()
         ids, first = encoder.encode(_SpacedWords(block.data, block.first))
@@ -119,11 +123,13 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, file_by
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in batches:
-            sizes, frames = [], []
-            for ids in _encoded(batch.column("text"), tokenizer):
-                sizes.append(len(ids))
-                frames.append(packer.compress(ids.astype(f"<u{width}").tobytes()))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_tokens": pa.array(sizes, pa.int64()), "frame": pa.array(frames, pa.binary())})
+            for low in range(0, batch.num_rows, SENT_DOCUMENTS):
+                part = batch.slice(low, SENT_DOCUMENTS)
+                sizes, frames = [], []
+                for ids in _encoded(part.column("text"), tokenizer):
+                    sizes.append(len(ids))
+                    frames.append(packer.compress(ids.astype(f"<u{width}").tobytes()))
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "n_tokens": pa.array(sizes, pa.int64()), "frame": pa.array(frames, pa.binary())})
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, lengths, sizes = [], [], []
@@ -200,10 +206,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 unpacker, index = file.unpacker(dictionary), file.index
                 sizes = index["n_tokens"].to_numpy()
                 starts = first.as_py() + np.cumsum(sizes) - sizes
-                for low in range(0, len(index), 1000):
-                    part = index.slice(low, 1000)
+                for low in range(0, len(index), SENT_DOCUMENTS):
+                    part = index.slice(low, SENT_DOCUMENTS)
                     ids = [file.ids(k, unpacker).tobytes() for k in range(low, low + len(part))]
-                    columns = [part["doc_id"].combine_chunks(), pa.array(starts[low : low + 1000]), pa.array(sizes[low : low + 1000]), pa.array(ids, pa.binary())]
+                    columns = [part["doc_id"].combine_chunks(), pa.array(starts[low : low + SENT_DOCUMENTS]), pa.array(sizes[low : low + SENT_DOCUMENTS]), pa.array(ids, pa.binary())]
                     yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
     manifest = spark.read.parquet(os.path.join(folder, "manifest")).select("file", "first_token")

@@ -103,6 +103,14 @@ def test_relevance_equals_plain_counts(spark):
     assert len(out) == len(texts) and {(r.part, r.row - r.doc_id) for r in out} == {("own", 0)}
     assert all(abs(r.score - expected[r.doc_id]) < 1e-9 for r in out)
     assert relevance(documents.limit(0), documents).count() == 0
+    # The target named by keys, some of them null, repeated or unknown.
+    documents = documents.unionByName(documents.where("doc_id = 0").withColumn("doc_id", F.lit(None).cast("long")))
+    keys = spark.createDataFrame([(k,) for k in [*range(0, len(texts), 3), 3, None, 9999]], "doc_id int")
+    named = relevance(documents, keys, "doc_id").collect()
+    expected = plain_relevance([*texts, texts[0]], texts[::3])
+    assert len(named) == len(expected) and all(abs(r.score - expected[-1 if r.doc_id is None else r.doc_id]) < 1e-9 for r in named)
+    assert relevance(documents.limit(0), keys, "doc_id").count() == 0
+    assert {r.score for r in relevance(documents, keys.limit(0), "doc_id").collect()} == {0.0}
     assert relevance(documents.select("text"), documents).columns == ["n_words", "target_loss", "corpus_loss", "score"]
 
 
